@@ -12,9 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traction.operators import scoring
+from traction.functions.dates import to_date
+from traction.operators import accounts, assets, items, listings, mentions, posts, scoring, sentiment
+from traction.plans import jobs
+from traction.session import scratch_path
+from traction.sources import serving
 from traction.sources.landed import read_landed
 from traction.sources.warehouse import Warehouse
+from traction.streaming import messages
+from traction.streaming import posts as post_streams
+
+# The run number given to profile snapshots written by this run.
+RUN_ID = 92
+# Mentions on or after this date are selected by the SQL-source example.
+SQL_SOURCE_SINCE = "2024-01-24"
 
 AS_OF = scoring.AS_OF
 
@@ -96,3 +107,348 @@ def row_count(spark: SparkSession, base: str) -> DataFrame:
     from traction.sources.warehouse import row_count as _row_count
 
     return _row_count({t: _t(spark, base, t) for t in ("nft_items", "profiles", "mentions", "statuses")})
+
+
+# ---------------------------------------------------------------- listing discovery
+
+
+def _listings(spark: SparkSession, base: str) -> DataFrame:
+    return listings.listing_extract(_t(spark, base, "listing_pages"))
+
+
+def listing_extract(spark: SparkSession, base: str) -> DataFrame:
+    return _listings(spark, base)
+
+
+def listing_links(spark: SparkSession, base: str) -> DataFrame:
+    return listings.listing_links(_listings(spark, base))
+
+
+def link_carry_forward(spark: SparkSession, base: str) -> DataFrame:
+    return listings.link_carry_forward(listings.listing_links(_listings(spark, base)))
+
+
+def listing_handles_clean(spark: SparkSession, base: str) -> DataFrame:
+    return listings.listing_handles_clean(listings.listing_links(_listings(spark, base)))
+
+
+def listing_items(spark: SparkSession, base: str) -> DataFrame:
+    return listings.listing_items(_listings(spark, base))
+
+
+def assign_item_ids(spark: SparkSession, base: str) -> DataFrame:
+    rows = _listings(spark, base).select("page_id", "pos")
+    return items.assign_item_ids(rows, items.LISTING_SOURCE)
+
+
+# ---------------------------------------------------------------- marketplace discovery
+
+
+def _parsed_assets(spark: SparkSession, base: str) -> DataFrame:
+    return assets.parse_bodies(_t(spark, base, "asset_pages"))
+
+
+def _passing_assets(spark: SparkSession, base: str) -> DataFrame:
+    flat = assets.asset_flatten(assets.asset_extract(_parsed_assets(spark, base)))
+    return assets.asset_filter(flat)
+
+
+def asset_extract(spark: SparkSession, base: str) -> DataFrame:
+    return assets.asset_extract(_parsed_assets(spark, base))
+
+
+def asset_flatten(spark: SparkSession, base: str) -> DataFrame:
+    return assets.asset_flatten(assets.asset_extract(_parsed_assets(spark, base)))
+
+
+def asset_filter(spark: SparkSession, base: str) -> DataFrame:
+    return _passing_assets(spark, base)
+
+
+def asset_age_filter(spark: SparkSession, base: str) -> DataFrame:
+    return assets.asset_age_filter(_passing_assets(spark, base), AS_OF, 120)
+
+
+def asset_page_quota(spark: SparkSession, base: str) -> DataFrame:
+    parsed = _parsed_assets(spark, base)
+    passing = assets.asset_filter(assets.asset_flatten(assets.asset_extract(parsed)))
+    kept = assets.asset_page_quota(parsed, passing, 100)
+    return kept.select(
+        "crawl_id", "page_no", "page_id", "pos", "name", "description", "permalink",
+        "twitter", "item_token", "project_reg_date",
+    )
+
+
+def asset_items(spark: SparkSession, base: str) -> DataFrame:
+    return assets.asset_items(_passing_assets(spark, base))
+
+
+def asset_page_repeats(spark: SparkSession, base: str) -> DataFrame:
+    return assets.asset_page_repeats(_t(spark, base, "asset_pages"))
+
+
+def items_union(spark: SparkSession, base: str) -> DataFrame:
+    return items.items_union(
+        listings.listing_items(_listings(spark, base)), assets.asset_items(_passing_assets(spark, base))
+    )
+
+
+# ---------------------------------------------------------------- stored items
+
+
+def item_handles(spark: SparkSession, base: str) -> DataFrame:
+    return items.item_handles(_t(spark, base, "nft_items"))
+
+
+def item_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """The stored mentions of the listed projects (items of type '1')."""
+    listed = _t(spark, base, "nft_items").where(F.col("item_type") == "1")
+    return items.item_lookup(_t(spark, base, "mentions"), listed)
+
+
+def shared_handle_items(spark: SparkSession, base: str) -> DataFrame:
+    return items.shared_handle_items(_t(spark, base, "nft_items"))
+
+
+def rerun_duplicate_items(spark: SparkSession, base: str) -> DataFrame:
+    return items.rerun_duplicate_items(_t(spark, base, "nft_items"))
+
+
+# ---------------------------------------------------------------- accounts
+
+
+def profile_lookup(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.profile_lookup(_t(spark, base, "nft_items"), _t(spark, base, "accounts"))
+
+
+def failed_handle_lookups(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.failed_handle_lookups(_t(spark, base, "nft_items"), _t(spark, base, "accounts"))
+
+
+def profile_age(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.profile_age(_t(spark, base, "accounts"), AS_OF)
+
+
+def account_growth(spark: SparkSession, base: str) -> DataFrame:
+    return accounts.account_growth(_t(spark, base, "accounts"))
+
+
+# ---------------------------------------------------------------- posts
+
+
+def post_dates(spark: SparkSession, base: str) -> DataFrame:
+    return posts.post_dates(_t(spark, base, "posts"))
+
+
+def post_date_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    return posts.post_date_quarantine(_t(spark, base, "posts"))
+
+
+def item_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return posts.item_accounts(_t(spark, base, "nft_items"), _t(spark, base, "profiles"))
+
+
+def _item_accounts_and_posts(spark: SparkSession, base: str):
+    acc = posts.item_accounts(_t(spark, base, "nft_items"), _t(spark, base, "profiles"))
+    return acc, posts.latest_posts(_t(spark, base, "posts"))
+
+
+def enrich_timelines(spark: SparkSession, base: str) -> DataFrame:
+    return posts.enrich_timelines(*_item_accounts_and_posts(spark, base), per_account=20)
+
+
+def search_mentions(spark: SparkSession, base: str) -> DataFrame:
+    return posts.search_mentions(*_item_accounts_and_posts(spark, base), per_query=15)
+
+
+def score_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    scored = sentiment.score_sentiment(_t(spark, base, "posts"), _t(spark, base, "opinion_words"))
+    return scored.select("post_id", "pos_count", "neg_count", "sentiment")
+
+
+# ---------------------------------------------------------------- mention analytics
+
+
+def mentions_dedup(spark: SparkSession, base: str) -> DataFrame:
+    return mentions.mentions_dedup(_t(spark, base, "mentions"))
+
+
+def mention_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    return mentions.mention_daily_counts(_t(spark, base, "mentions"))
+
+
+def sentiment_daily_avg(spark: SparkSession, base: str) -> DataFrame:
+    return mentions.sentiment_daily_avg(_t(spark, base, "mentions"))
+
+
+def item_new_posts(spark: SparkSession, base: str) -> DataFrame:
+    return mentions.item_new_posts(_t(spark, base, "nft_items"), _t(spark, base, "statuses"), AS_OF)
+
+
+def distinct_mentions_approx(spark: SparkSession, base: str) -> DataFrame:
+    return mentions.distinct_mentions_approx(_t(spark, base, "mentions"))
+
+
+def sentiment_median_approx(spark: SparkSession, base: str) -> DataFrame:
+    return mentions.sentiment_median_approx(_t(spark, base, "mentions"))
+
+
+def top_mentioned_handles_approx(spark: SparkSession, base: str) -> DataFrame:
+    return mentions.top_mentioned_handles_approx(_t(spark, base, "posts"), _t(spark, base, "nft_items"))
+
+
+# ---------------------------------------------------------------- warehouse jobs
+
+
+def _warehouse(spark: SparkSession, name: str) -> Warehouse:
+    return Warehouse(spark, scratch_path(spark, name))
+
+
+def table_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Load the whole items table and register it as the view ``nft_items``."""
+    _t(spark, base, "nft_items").createOrReplaceTempView("nft_items")
+    return spark.table("nft_items")
+
+
+def sql_source(spark: SparkSession, base: str) -> DataFrame:
+    """Mentions since a date, selected by SQL text with the date bound by name."""
+    _t(spark, base, "mentions").createOrReplaceTempView("mentions")
+    return spark.sql(
+        "SELECT * FROM mentions WHERE twit_creation_date >= :since",
+        args={"since": to_date(SQL_SOURCE_SINCE)},
+    )
+
+
+def append_validated(spark: SparkSession, base: str) -> DataFrame:
+    """Validate every stored item against a fresh items table; append the valid ones."""
+    wh = _warehouse(spark, "append_validated").init(["nft_items"])
+    return wh.append_validated("nft_items", _t(spark, base, "nft_items"))
+
+
+def discover_listing_items(spark: SparkSession, base: str) -> DataFrame:
+    accepted, _ = jobs.discover_listing_items(_warehouse(spark, "discover_listing_items"), _t(spark, base, "listing_pages"))
+    return accepted
+
+
+def discover_asset_items(spark: SparkSession, base: str) -> DataFrame:
+    accepted, _ = jobs.discover_asset_items(_warehouse(spark, "discover_asset_items"), _t(spark, base, "asset_pages"))
+    return accepted
+
+
+def _enrich(spark: SparkSession, base: str, reg_from: str) -> DataFrame:
+    wh = _warehouse(spark, f"enrich_profiles_{reg_from}")
+    jobs.enrich_item_profiles(
+        wh, _t(spark, base, "nft_items"), _t(spark, base, "accounts"), RUN_ID, AS_OF, reg_from
+    )
+    return wh.table("profiles")
+
+
+def enrich_item_profiles(spark: SparkSession, base: str) -> DataFrame:
+    return _enrich(spark, base, "status")
+
+
+def enrich_profiles_account_reg(spark: SparkSession, base: str) -> DataFrame:
+    return _enrich(spark, base, "account")
+
+
+def land_posts(spark: SparkSession, base: str) -> DataFrame:
+    wh = _warehouse(spark, "land_posts")
+    landed = jobs.land_posts(wh, _t(spark, base, "posts"))
+    return landed.drop("created_at")
+
+
+def accounts_current_upsert(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.accounts_current_upsert(_warehouse(spark, "accounts_current"), _t(spark, base, "accounts"))
+
+
+def _collect(spark: SparkSession, base: str, which: str) -> DataFrame:
+    wh = _warehouse(spark, f"collect_{which}")
+    landed = jobs.land_posts(wh, _t(spark, base, "posts"))
+    args = (wh, _t(spark, base, "nft_items"), _t(spark, base, "profiles"), landed, _t(spark, base, "opinion_words"))
+    if which == "statuses":
+        jobs.collect_item_statuses(*args)
+    else:
+        jobs.collect_item_mentions(*args)
+    return wh.table(which)
+
+
+def collect_item_statuses(spark: SparkSession, base: str) -> DataFrame:
+    return _collect(spark, base, "statuses")
+
+
+def collect_item_mentions(spark: SparkSession, base: str) -> DataFrame:
+    return _collect(spark, base, "mentions")
+
+
+# ---------------------------------------------------------------- serving and the topic
+
+
+def _ratings_for_serving(spark: SparkSession, base: str) -> DataFrame:
+    return scoring.rate_items(*_ipm(spark, base), as_of=AS_OF).withColumnRenamed("project_url", "url")
+
+
+def ratings_sink(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "ratings_sink")
+    serving.ratings_sink(spark, _ratings_for_serving(spark, base), f"{root}/ratings", f"{root}/ratings_rejects")
+    return spark.read.schema(serving.RATINGS).parquet(f"{root}/ratings")
+
+
+def publish_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Publish ratings as messages, then read the messages back and decode them."""
+    root = scratch_path(spark, "publish_ratings")
+    messages.publish_ratings(_ratings_for_serving(spark, base), f"{root}/messages")
+    sent = spark.read.parquet(f"{root}/messages")
+    decoded = messages.decode_messages(sent)
+    return decoded.select("uuid", "item_name", "twitter", "url", "rating")
+
+
+def _topic(spark: SparkSession, base: str) -> DataFrame:
+    return _t(spark, base, "rating_messages")
+
+
+def consume_ratings(spark: SparkSession, base: str) -> DataFrame:
+    accepted, _ = messages.consume_ratings(_topic(spark, base))
+    return accepted.select("msg_partition", "msg_offset", "uuid", "item_name", "twitter", "url", "rating")
+
+
+def message_rejects(spark: SparkSession, base: str) -> DataFrame:
+    _, rejected = messages.consume_ratings(_topic(spark, base))
+    return rejected
+
+
+def serving_latest_rating(spark: SparkSession, base: str) -> DataFrame:
+    """Upsert consumed ratings by uuid into a serving table and read it back."""
+    accepted, _ = messages.consume_ratings(_topic(spark, base))
+    latest = messages.serving_latest_rating(accepted)
+    wh = _warehouse(spark, "serving_latest")
+    wh.schemas["serving_latest"] = latest.schema
+    return wh.merge_latest("serving_latest", latest, ["uuid"], ["msg_time"])
+
+
+def stream_ratings_to_table(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "stream_ratings")
+    stream = messages.read_topic_stream(spark, base, glob="rating_messages.parquet")
+    query = messages.stream_ratings_to_table(stream, f"{root}/serving", f"{root}/rejects", f"{root}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/serving").drop("batch_id")
+
+
+def stream_mention_counts(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "stream_mention_counts")
+    stream = post_streams.read_posts_stream(spark, base, glob="posts.parquet")
+    query = post_streams.stream_mention_counts(
+        stream, _t(spark, base, "nft_items"), f"{root}/counts", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/counts")
+
+
+def stream_post_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    root = scratch_path(spark, "stream_post_sentiment")
+    lexicon = sentiment.load_inline(_t(spark, base, "opinion_words"))
+    if lexicon is None:
+        raise ValueError("the opinion lexicon is too large to score in a stream")
+    stream = post_streams.read_posts_stream(spark, base, glob="posts.parquet")
+    query = post_streams.stream_post_sentiment(stream, lexicon, f"{root}/scores", f"{root}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/scores")
