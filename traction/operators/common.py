@@ -51,3 +51,18 @@ def first_failing(checks: Sequence[tuple[Column, str]]) -> Column:
     for failed, reason in reversed(list(checks)):
         expr = F.when(failed, F.lit(reason)) if expr is None else F.when(failed, F.lit(reason)).otherwise(expr)
     return expr if expr is not None else F.lit(None).cast("string")
+
+
+def spread(df: DataFrame, keys: Sequence[str] = (), min_partitions: int | None = None) -> DataFrame:
+    """Hash-partition ``df`` when it has fewer partitions than the cluster has cores.
+
+    Per-row work that is CPU-heavy (tokenising, scoring) runs one task per
+    input split; a small or unsplittable input would leave cores idle. On a
+    large input (at least one split per core) this is a no-op, so no shuffle
+    is added where the scan already spreads the work. Partitioning by
+    ``keys`` keeps the assignment deterministic across task retries.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -13,7 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traction.functions.dates import to_date
-from traction.operators import accounts, assets, items, listings, mentions, posts, scoring, sentiment
+from traction.operators import (
+    accounts,
+    assets,
+    influence,
+    items,
+    listings,
+    mentions,
+    posts,
+    scoring,
+    sentiment,
+    sentiment_model,
+)
+from traction.operators.common import spread
 from traction.plans import jobs
 from traction.session import scratch_path
 from traction.sources import serving
@@ -262,7 +274,8 @@ def search_mentions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_sentiment(spark: SparkSession, base: str) -> DataFrame:
-    scored = sentiment.score_sentiment(_t(spark, base, "posts"), _t(spark, base, "opinion_words"))
+    landed = spread(_t(spark, base, "posts"), ["post_id"])
+    scored = sentiment.score_sentiment(landed, _t(spark, base, "opinion_words"))
     return scored.select("post_id", "pos_count", "neg_count", "sentiment")
 
 
@@ -452,3 +465,36 @@ def stream_post_sentiment(spark: SparkSession, base: str) -> DataFrame:
     query = post_streams.stream_post_sentiment(stream, lexicon, f"{root}/scores", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/scores")
+
+
+# ---------------------------------------------------------------- models and graphs
+
+
+def sentiment_model_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Fit the text sentiment model on stored mentions; predict every stored status post."""
+    root = scratch_path(spark, "sentiment_model")
+    model, report = sentiment_model.fit_and_report(_t(spark, base, "mentions"), f"{root}/model")
+    report.write.mode("overwrite").json(f"{root}/report")
+    return sentiment_model.status_predictions(model, _t(spark, base, "statuses"))
+
+
+def influence_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts ranked by PageRank over who names whom in landed posts."""
+    landed = posts.latest_posts(_t(spark, base, "posts"))
+    return influence.influence_rank(landed, _t(spark, base, "accounts"))
+
+
+def rating_run(spark: SparkSession, base: str) -> DataFrame:
+    """The whole scheduled run over a warehouse seeded with the stored history."""
+    wh = _warehouse(spark, "rating_run")
+    for table in ("nft_items", "profiles", "statuses", "mentions"):
+        wh.create_if_missing(table)
+        wh.append(table, _t(spark, base, table))
+    inputs = jobs.RunInputs(
+        listing_pages=_t(spark, base, "listing_pages"),
+        asset_pages=_t(spark, base, "asset_pages"),
+        accounts=_t(spark, base, "accounts"),
+        posts=_t(spark, base, "posts"),
+        opinion_words=_t(spark, base, "opinion_words"),
+    )
+    return jobs.rating_run(spark, wh, inputs, RUN_ID, AS_OF, message_path=wh.path("rating_topic"))
