@@ -435,7 +435,8 @@ def serving_latest_rating(spark: SparkSession, base: str) -> DataFrame:
     latest = messages.serving_latest_rating(accepted)
     wh = _warehouse(spark, "serving_latest")
     wh.schemas["serving_latest"] = latest.schema
-    return wh.merge_latest("serving_latest", latest, ["uuid"], ["msg_time"])
+    merged = wh.merge_latest("serving_latest", latest, ["uuid"], messages.SERVING_ORDER)
+    return merged.select("uuid", "item_name", "twitter", "url", "rating", "msg_time")
 
 
 def stream_ratings_to_table(spark: SparkSession, base: str) -> DataFrame:

@@ -142,19 +142,25 @@ def consume_ratings(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+SERVING_ORDER = ("msg_time", *MESSAGE_KEY)
+
+
 def serving_latest_rating(accepted: DataFrame) -> DataFrame:
-    """The newest consumed rating per uuid (latest msg_time, then partition, then offset)."""
-    cols = accepted.select("uuid", "item_name", "twitter", "url", "rating", "msg_time", *MESSAGE_KEY)
-    latest = latest_by_key(cols, ["uuid"], ["msg_time", *MESSAGE_KEY])
-    return latest.select("uuid", "item_name", "twitter", "url", "rating", "msg_time")
+    """The newest consumed rating per uuid (latest msg_time, then partition, then offset).
+
+    The key columns are kept so that later batches can be upserted with the
+    same rule; applying batches in any order or split gives the same table.
+    """
+    cols = accepted.select("uuid", "item_name", "twitter", "url", "rating", *SERVING_ORDER)
+    return latest_by_key(cols, ["uuid"], SERVING_ORDER)
 
 
 # ---------------------------------------------------------------- stream to the serving table
 
 
-def _serving_batch(checkpoint_table: str, serving_path: str, rejects_path: str):
+def _serving_batch(serving_path: str, rejects_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch)
+        decoded = decode_messages(batch).persist()
         checked = serving.check_ratings(
             decoded.where(F.col("reason").isNull()).drop("reason")
         )
@@ -172,6 +178,7 @@ def _serving_batch(checkpoint_table: str, serving_path: str, rejects_path: str):
                 .partitionBy("batch_id")
                 .parquet(path)
             )
+        decoded.unpersist()
 
     return write
 
@@ -189,7 +196,7 @@ def stream_ratings_to_table(
     """
     deduped = messages.dropDuplicates(list(MESSAGE_KEY))
     writer = (
-        deduped.writeStream.foreachBatch(_serving_batch(checkpoint, serving_path, rejects_path))
+        deduped.writeStream.foreachBatch(_serving_batch(serving_path, rejects_path))
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
