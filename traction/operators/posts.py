@@ -51,6 +51,13 @@ def post_date_quarantine(posts: DataFrame) -> DataFrame:
     )
 
 
+def with_creation_time(posts: DataFrame) -> DataFrame:
+    """Add ``created_ts`` (the social timestamp, NULL when unreadable) and its UTC ``created_date``."""
+    return posts.withColumn("created_ts", social_timestamp(F.col("created_at"))).withColumn(
+        "created_date", utc_date(F.col("created_ts"))
+    )
+
+
 def latest_posts(posts: DataFrame) -> DataFrame:
     """One row per post_id (the preferred copy), with parsed ``created_ts`` and ``created_date``."""
     one = latest_by_key(
@@ -58,8 +65,7 @@ def latest_posts(posts: DataFrame) -> DataFrame:
         ["post_id"],
         POST_COPY_ORDER,
     )
-    ts = social_timestamp(F.col("created_at"))
-    return one.withColumn("created_ts", ts).withColumn("created_date", utc_date(F.col("created_ts")))
+    return with_creation_time(one)
 
 
 def _newest_first() -> list[Column]:

@@ -15,8 +15,10 @@ Two execution paths give identical results:
 
 * a lexicon of at most ``max_inline`` entries (the usual case: a few dozen to
   a few thousand words) is read once, size-checked, and embedded in the
-  expression as two constant maps, so scoring is a pure per-row expression:
-  no join, no shuffle, and it works unchanged on streaming DataFrames;
+  expression as one lookahead regular expression per polarity and phrase
+  length, whose matches are the occurrences; scoring is then a pure per-row
+  expression: no join, no shuffle, and it works unchanged on streaming
+  DataFrames;
 * a larger lexicon stays a table: the posts' n-grams are exploded and joined
   to it on the phrase, then counted back per row.
 """
@@ -70,25 +72,39 @@ def load_inline(opinion_words: DataFrame, max_entries: int = MAX_INLINE_ENTRIES)
     return InlineLexicon(pos, neg)
 
 
-def _phrase_set(phrases: tuple[str, ...]) -> Column:
-    if not phrases:
-        return F.create_map().cast("map<string,boolean>")
-    return F.map_from_arrays(
-        F.array(*[F.lit(p) for p in phrases]), F.array_repeat(F.lit(True), len(phrases))
-    )
+WORD_CHARS = r"\p{L}\p{Nd}_"
+
 
+def phrase_pattern(phrases: tuple[str, ...]) -> str:
+    """A regex matching, at each token start, any of ``phrases`` (all of one token count).
+
+    Phrase words must be whole tokens (no word character before or after),
+    and any run of non-word characters separates them, exactly as the
+    tokenizer splits a text. The match is a zero-width lookahead, so
+    overlapping occurrences are all found; two distinct phrases of the same
+    token count cannot both match at one position, so the number of matches
+    is the number of occurrences.
+    """
+    separator = f"[^{WORD_CHARS}]+"
+    alternatives = "|".join(p.replace(" ", separator) for p in sorted(phrases, key=len, reverse=True))
+    return f"(?<![{WORD_CHARS}])(?=(?:{alternatives})(?![{WORD_CHARS}]))"
 
-def inline_counts(toks: Column, lexicon: InlineLexicon) -> tuple[Column, Column]:
-    """``(pos_count, neg_count)`` of a word-token array column as pure expressions."""
-    lengths = lexicon.lengths or (1,)
-    grams = F.concat(*[ngrams(toks, n) for n in lengths]) if len(lengths) > 1 else ngrams(toks, lengths[0])
-    pos_set, neg_set = _phrase_set(lexicon.positive), _phrase_set(lexicon.negative)
 
-    def count(s: Column) -> Column:
-        hits = F.size(F.filter(grams, lambda g: F.map_contains_key(s, g)))
-        return F.coalesce(hits.cast("bigint"), F.lit(0).cast("bigint"))
+def _count(lowered: Column, phrases: tuple[str, ...]) -> Column:
+    by_length: dict[int, list[str]] = {}
+    for p in phrases:
+        by_length.setdefault(len(p.split(" ")), []).append(p)
+    total = F.lit(0).cast("bigint")
+    for n in sorted(by_length):
+        hits = F.size(F.regexp_extract_all(lowered, F.lit(phrase_pattern(tuple(by_length[n]))), 0))
+        total = total + F.coalesce(hits, F.lit(0)).cast("bigint")
+    return total
 
-    return count(pos_set), count(neg_set)
+
+def inline_counts(text: Column, lexicon: InlineLexicon) -> tuple[Column, Column]:
+    """``(pos_count, neg_count)`` of a text column as pure expressions (0 for NULL text)."""
+    lowered = F.lower(text)
+    return _count(lowered, lexicon.positive), _count(lowered, lexicon.negative)
 
 
 def sentiment_from_counts(pos: Column, neg: Column) -> Column:
@@ -98,12 +114,9 @@ def sentiment_from_counts(pos: Column, neg: Column) -> Column:
 
 def score_inline(df: DataFrame, lexicon: InlineLexicon, text_col: str = "text") -> DataFrame:
     """Add ``pos_count, neg_count, sentiment`` per row without any join."""
-    pos, neg = inline_counts(F.col("_tokens"), lexicon)
-    return (
-        df.withColumn("_tokens", word_tokens(F.col(text_col)))
-        .withColumns({"pos_count": pos, "neg_count": neg})
-        .drop("_tokens")
-        .withColumn("sentiment", sentiment_from_counts(F.col("pos_count"), F.col("neg_count")))
+    pos, neg = inline_counts(F.col(text_col), lexicon)
+    return df.withColumns({"pos_count": pos, "neg_count": neg}).withColumn(
+        "sentiment", sentiment_from_counts(F.col("pos_count"), F.col("neg_count"))
     )
 
 

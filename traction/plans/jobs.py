@@ -129,16 +129,15 @@ def land_posts(warehouse: Warehouse, posts: DataFrame) -> DataFrame:
     One row per post_id (the newest copy); rerunning over the same input
     leaves both tables unchanged.
     """
-    latest = post_ops.latest_posts(posts)
-    landed = latest.select(
-        "post_id", "user_id", "text", "created_at", "created_ts", "created_date", "lang", "fetched_at"
+    parsed = post_ops.with_creation_time(
+        posts.select("post_id", "user_id", "text", "created_at", "lang", "fetched_at")
     )
-    warehouse.merge_latest("posts_landed", landed, ["post_id"], post_ops.POST_COPY_ORDER)
-    quarantine = latest.where(F.col("created_ts").isNull()).select(
+    landed = warehouse.merge_latest("posts_landed", parsed, ["post_id"], post_ops.POST_COPY_ORDER)
+    quarantine = landed.where(F.col("created_ts").isNull()).select(
         "post_id", "user_id", "created_at", post_ops.quarantine_reason(F.col("created_at")).alias("reason"), "fetched_at"
     )
     warehouse.schemas.setdefault("posts_quarantine", quarantine.schema)
-    warehouse.merge_latest("posts_quarantine", quarantine, ["post_id"], ["fetched_at", "created_at"])
+    warehouse.overwrite("posts_quarantine", quarantine)
     return warehouse.table("posts_landed")
 
 
