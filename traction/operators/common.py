@@ -66,3 +66,19 @@ def spread(df: DataFrame, keys: Sequence[str] = (), min_partitions: int | None =
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+# Largest dimension (rows) broadcast to every task by an explicit hint.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. Above the bound the frame is
+    returned unmarked and the join stays a shuffle join (adaptive execution
+    may still broadcast it if its measured size turns out small).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from traction.functions.text import handle_tokens
 from traction.operators.accounts import accounts_by_handle
+from traction.operators.common import broadcast_if_small
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -32,7 +33,7 @@ def mention_edges(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     named = posts.select(
         "post_id", F.col("user_id").alias("src"), F.explode(handle_tokens(F.col("text"))).alias("handle")
     ).where(F.col("src").isNotNull())
-    pairs = named.join(handles, "handle").where(F.col("src") != F.col("dst"))
+    pairs = named.join(broadcast_if_small(handles), "handle").where(F.col("src") != F.col("dst"))
     return pairs.groupBy("src", "dst").agg(F.count_distinct("post_id").alias("weight"))
 
 

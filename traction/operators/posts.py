@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from traction.functions.dates import SENTINEL_TEXT, sentinel_date, social_timestamp, utc_date
 from traction.functions.text import handle_tokens
-from traction.operators.common import latest_by_key, top_k_per_group
+from traction.operators.common import broadcast_if_small, latest_by_key, top_k_per_group
 
 # Order in which a repeated post's copies are preferred: newest fetch first,
 # then the greater text, then the greater creation text.
@@ -92,7 +92,7 @@ def enrich_timelines(item_accounts: DataFrame, posts: DataFrame, per_account: in
         "uuid", "twitter_user_id", F.col("twitter_user_id").try_cast("bigint").alias("account_id")
     )
     wanted = acc.select(F.col("account_id").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
-    own = posts.join(wanted, "user_id", "left_semi")
+    own = posts.join(broadcast_if_small(wanted), "user_id", "left_semi")
     newest = top_k_per_group(own, ["user_id"], _newest_first(), per_account)
     return acc.join(newest, acc.account_id == newest.user_id).select(
         "uuid",
@@ -104,9 +104,14 @@ def enrich_timelines(item_accounts: DataFrame, posts: DataFrame, per_account: in
 
 
 def handle_hits(posts: DataFrame, handles: DataFrame) -> DataFrame:
-    """``(handle, post_id, created_ts)`` for every post naming one of ``handles``."""
+    """``(handle, post_id, created_ts)`` for every post naming one of ``handles``.
+
+    The distinct handles are broadcast when their count is within the
+    broadcast bound, so the exploded tokens are matched in the scan stage and
+    only hits leave it; beyond the bound it is a shuffle join on the token.
+    """
     tokens = posts.select("post_id", "created_ts", F.explode(handle_tokens(F.col("text"))).alias("handle"))
-    return tokens.join(handles.select("handle").distinct(), "handle")
+    return tokens.join(broadcast_if_small(handles.select("handle").distinct()), "handle")
 
 
 def search_mentions(item_accounts: DataFrame, posts: DataFrame, per_query: int = 15) -> DataFrame:
@@ -135,7 +140,7 @@ def handle_post_pairs(posts: DataFrame, items: DataFrame) -> DataFrame:
         .distinct()
     )
     pairs = posts.select("post_id", F.explode(handle_tokens(F.col("text"))).alias("handle"))
-    return pairs.join(handles, "handle").select("handle", "post_id").distinct()
+    return pairs.join(broadcast_if_small(handles), "handle").select("handle", "post_id").distinct()
 
 
 # ---------------------------------------------------------------- oracle SQL (DuckDB)

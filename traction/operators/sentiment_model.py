@@ -15,7 +15,8 @@ model has two stages:
 Tokens are the lower-cased, whitespace-separated words of a text, so words
 in any script and emoji are features too. Predictions are clipped to
 [-1, 1]. Fitting is deterministic: the held-out split is by a hash of the
-post id, and the regressions use the exact normal-equation solver.
+post id, and the regressions are solved exactly (normal equations) when
+the features number at most 4096, else by L-BFGS over a fixed partitioning.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ def _tokenizer() -> RegexTokenizer:
 
 
 def _regression(settings: ModelSettings) -> LinearRegression:
-    return LinearRegression(featuresCol="features", labelCol="label", regParam=settings.reg_param, solver="normal")
+    # The exact normal-equation solver for up to 4096 features, L-BFGS beyond.
+    return LinearRegression(featuresCol="features", labelCol="label", regParam=settings.reg_param, solver="auto")
 
 
 def fit_sentiment_model(train: DataFrame, settings: ModelSettings = ModelSettings()) -> PipelineModel:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traction.functions.text import handle_tokens
+from traction.operators.common import broadcast_if_small
 from traction.operators.sentiment import InlineLexicon, score_inline
 from traction.schemas import POSTS
 
@@ -47,7 +48,7 @@ def stream_mention_counts(
     so a restart from the checkpoint never double counts.
     """
     pairs = posts.select("post_id", F.explode(handle_tokens(F.col("text"))).alias("handle"))
-    named = pairs.join(item_handles_table(items), "handle").dropDuplicates(["handle", "post_id"])
+    named = pairs.join(broadcast_if_small(item_handles_table(items)), "handle").dropDuplicates(["handle", "post_id"])
     counts = named.groupBy("handle").agg(F.count(F.lit(1)).alias("posts"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
