@@ -9,19 +9,20 @@ that are named by accounts that are themselves named often.
 
 Each iteration is one join of edges to ranks on the source account and one
 grouped sum on the destination, both plain DataFrame operations; ranks are
-checkpointed every iteration so the lineage stays one step long and a lost
-executor recomputes a single iteration. Rank mass of accounts that name no
+cached per iteration and checkpointed every few iterations, so the lineage
+stays short and a lost executor recomputes only a few iterations. Rank mass of accounts that name no
 one is spread evenly, so ranks always sum to 1.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traction.functions.text import handle_tokens
 from traction.operators.accounts import accounts_by_handle
-from traction.operators.common import broadcast_if_small
+from traction.operators.common import broadcast_if_small, cut_lineage
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -37,34 +38,46 @@ def mention_edges(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     return pairs.groupBy("src", "dst").agg(F.count_distinct("post_id").alias("weight"))
 
 
-def pagerank(edges: DataFrame, damping: float = DAMPING, iterations: int = ITERATIONS) -> DataFrame:
-    """``id, rank`` for every node of the weighted edge list."""
+def pagerank(
+    edges: DataFrame, damping: float = DAMPING, iterations: int = ITERATIONS, checkpoint_every: int = 3
+) -> DataFrame:
+    """``id, rank`` for every node of the weighted edge list.
+
+    Each iteration's ranks are cached; every ``checkpoint_every`` iterations
+    (and at the end) they are checkpointed, so a lost executor recomputes at
+    most that many iterations.
+    """
     nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    nodes = nodes.checkpoint(eager=True)
+    nodes = cut_lineage(nodes)
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    links = (
-        edges.join(out, "src")
-        .select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
-        .checkpoint(eager=True)
+    links = cut_lineage(
+        edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("share"))
     )
     ranks = nodes.withColumn("rank", F.lit(1.0 / n))
-    for _ in range(iterations):
+    for step in range(1, iterations + 1):
         contrib = (
             links.join(ranks.withColumnRenamed("id", "src"), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("share")).alias("inflow"))
         )
-        passed = contrib.agg(F.sum("inflow")).first()[0] or 0.0
-        dangling = 1.0 - passed
-        base = (1.0 - damping) / n + damping * dangling / n
-        ranks = (
-            nodes.join(contrib.withColumnRenamed("dst", "id"), "id", "left")
-            .select("id", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"))
-            .checkpoint(eager=True)
+        # Mass that reached no one this round (from accounts naming no one) is
+        # spread evenly; the total is a scalar subquery inside the same plan.
+        passed = F.coalesce(contrib.agg(F.sum("inflow")).scalar(), F.lit(0.0))
+        base = F.lit((1.0 - damping) / n) + F.lit(damping / n) * (F.lit(1.0) - passed)
+        nxt = nodes.join(contrib.withColumnRenamed("dst", "id"), "id", "left").select(
+            "id", (base + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank")
         )
+        previous = ranks
+        if step % checkpoint_every == 0 or step == iterations:
+            ranks = cut_lineage(nxt)
+        else:
+            ranks = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+            ranks.count()
+        if previous.is_cached:
+            previous.unpersist()
     return ranks
 
 
@@ -75,7 +88,7 @@ def influence_rank(posts: DataFrame, accounts: DataFrame, damping: float = DAMPI
     the distinct posts naming it. The order is a distributed range sort; no
     single task ever holds all accounts.
     """
-    edges = mention_edges(posts, accounts).checkpoint(eager=True)
+    edges = cut_lineage(mention_edges(posts, accounts))
     ranks = pagerank(edges, damping, iterations)
     inbound = edges.groupBy(F.col("dst").alias("id")).agg(
         F.count(F.lit(1)).alias("mentioned_by"), F.sum("weight").alias("mentions")

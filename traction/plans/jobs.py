@@ -21,6 +21,7 @@ from traction.operators import items as item_ops
 from traction.operators import listings as listing_ops
 from traction.operators import posts as post_ops
 from traction.operators import scoring
+from traction.operators.common import cut_lineage
 from traction.operators.sentiment import score_sentiment
 from traction.sources import serving
 from traction.sources.warehouse import Warehouse, validate, write_rejects
@@ -37,7 +38,7 @@ ASSET_RESULT_COLUMNS = (
 
 def _stage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once in the shared checkpoint folder (cuts lineage)."""
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 # ---------------------------------------------------------------- discovery
