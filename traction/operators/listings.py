@@ -134,8 +134,10 @@ def listing_items(listings: DataFrame, carry_links: bool = False, clean_handles:
         site.alias("project_url"),
     )
     if carry_links:
-        filled = link_carry_forward(shaped.select("page_id", "pos", "discord", "twitter", "project_url"))
-        shaped = shaped.drop("discord", "twitter", "project_url").join(filled, ["page_id", "pos"])
+        w = Window.partitionBy("page_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+        shaped = shaped.withColumns(
+            {c: F.last(c, ignorenulls=True).over(w) for c in ("discord", "twitter", "project_url")}
+        )
     if clean_handles:
         shaped = shaped.withColumn("twitter", clean_handle(F.col("twitter")))
     return shaped.select(

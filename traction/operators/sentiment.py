@@ -53,10 +53,6 @@ class InlineLexicon:
     positive: tuple[str, ...]
     negative: tuple[str, ...]
 
-    @property
-    def lengths(self) -> tuple[int, ...]:
-        return tuple(sorted({len(p.split(" ")) for p in self.positive + self.negative}))
-
 
 def load_inline(opinion_words: DataFrame, max_entries: int = MAX_INLINE_ENTRIES) -> InlineLexicon | None:
     """Read the lexicon if it has at most ``max_entries`` entries, else ``None``.
