@@ -107,12 +107,18 @@ def test_stream_ratings_resumes_without_loss_or_repeats(spark, odd, tmp_path):
     for i in range(4):
         os.link(staged / f"part-{i}.parquet", landing / f"part-{i}.parquet")
         stream = messages.read_topic_stream(spark, str(landing), max_files=1)
-        messages.stream_ratings_to_table(stream, out, rej, ckpt).awaitTermination()
-    got = sorted(map(tuple, spark.read.parquet(out).drop("batch_id").collect()), key=str)
+        for query in messages.stream_ratings_to_table(stream, out, rej, ckpt):
+            query.awaitTermination()
+    got = sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
     accepted, _ = messages.consume_ratings(queries._t(spark, odd, "rating_messages"))
     checked = serving.check_ratings(accepted)
     want = sorted(map(tuple, serving.to_serving_rows(checked, extra=messages.MESSAGE_KEY).collect()), key=str)
     assert got == want
+    rejected = {(r.msg_partition, r.msg_offset): r.reason for r in spark.read.parquet(rej).collect()}
+    routed = messages.route_messages(messages.distinct_messages(queries._t(spark, odd, "rating_messages")))
+    assert rejected == {
+        (r.msg_partition, r.msg_offset): r.reason for r in routed.where("reason IS NOT NULL").collect()
+    }
 
 
 def test_stream_post_sentiment_matches_batch(spark, odd, tmp_path):
@@ -140,8 +146,8 @@ def test_stream_mention_counts_match_exact_counts(spark, odd, tmp_path):
     out, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
     for _ in range(2):
         stream = post_streams.read_posts_stream(spark, str(staged), max_files=2)
-        post_streams.stream_mention_counts(stream, items, out, ckpt).awaitTermination()
-    got = {r.handle: r.posts for r in spark.read.parquet(out).collect()}
+        post_streams.stream_mention_pairs(stream, items, out, ckpt).awaitTermination()
+    got = {r.handle: r.posts for r in post_streams.mention_counts(spark.read.parquet(out)).collect()}
     pairs = post_ops.handle_post_pairs(queries._t(spark, odd, "posts"), items)
     want = {r.handle: r.posts for r in exact_mention_counts(pairs).collect()}
     assert got == want

@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from traction.functions.dates import SENTINEL_TEXT, sentinel_date, social_timestamp, utc_date
 from traction.functions.text import handle_tokens
 from traction.operators.common import broadcast_if_small, latest_by_key, top_k_per_group
+from traction.schemas import KEYED_TABLES
 
 # Order in which a repeated post's copies are preferred: newest fetch first,
 # then the greater text, then the greater creation text.
-POST_COPY_ORDER = ("fetched_at", "text", "created_at")
+POST_COPY_ORDER = KEYED_TABLES["posts_landed"][1]
 
 
 def post_dates(posts: DataFrame) -> DataFrame:
@@ -58,13 +59,14 @@ def with_creation_time(posts: DataFrame) -> DataFrame:
     )
 
 
+def latest_posts_from(posts: DataFrame) -> DataFrame:
+    """One row per post_id: the preferred copy (all columns kept)."""
+    return latest_by_key(posts, ["post_id"], POST_COPY_ORDER)
+
+
 def latest_posts(posts: DataFrame) -> DataFrame:
     """One row per post_id (the preferred copy), with parsed ``created_ts`` and ``created_date``."""
-    one = latest_by_key(
-        posts.select("post_id", "user_id", "text", "created_at", "lang", "fetched_at"),
-        ["post_id"],
-        POST_COPY_ORDER,
-    )
+    one = latest_posts_from(posts.select("post_id", "user_id", "text", "created_at", "lang", "fetched_at"))
     return with_creation_time(one)
 
 

@@ -96,7 +96,7 @@ def holdout_split(rows: DataFrame, pct: int) -> tuple[DataFrame, DataFrame]:
 def fit_and_report(
     mentions: DataFrame, model_path: str, settings: ModelSettings = ModelSettings()
 ) -> tuple[PipelineModel, DataFrame]:
-    """Fit on all scored mentions, save the model, and report the held-out error.
+    """Fit on all scored mentions, save the model to a new ``model_path``, and report the held-out error.
 
     The report (``mae, rows, baseline_mae``) comes from a model fitted without
     the held-out fifth of the posts; ``baseline_mae`` is the error of always
@@ -113,7 +113,7 @@ def fit_and_report(
         F.count(F.lit(1)).alias("rows"),
     )
     model = fit_sentiment_model(rows, settings)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     return model, report
 
 

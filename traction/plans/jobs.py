@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,19 +128,23 @@ def enrich_item_profiles(
 def land_posts(warehouse: Warehouse, posts: DataFrame) -> DataFrame:
     """Merge raw posts into the deduplicated ``posts_landed`` table; quarantine unreadable dates.
 
-    One row per post_id (the newest copy); rerunning over the same input
-    leaves both tables unchanged.
+    One row per post_id (the preferred copy: newest fetch, then greater text,
+    then greater creation text); rerunning over the same input leaves both
+    tables unchanged. Posts whose preferred copy has no readable creation
+    time also go to ``posts_quarantine`` with their raw ``created_at``.
     """
     parsed = post_ops.with_creation_time(
         posts.select("post_id", "user_id", "text", "created_at", "lang", "fetched_at")
     )
-    landed = warehouse.merge_latest("posts_landed", parsed, ["post_id"], post_ops.POST_COPY_ORDER)
-    quarantine = landed.where(F.col("created_ts").isNull()).select(
+    winners = post_ops.latest_posts_from(parsed).persist(StorageLevel.MEMORY_AND_DISK)
+    landed = warehouse.merge_latest("posts_landed", winners, ["post_id"], post_ops.POST_COPY_ORDER)
+    quarantine = winners.where(F.col("created_ts").isNull()).select(
         "post_id", "user_id", "created_at", post_ops.quarantine_reason(F.col("created_at")).alias("reason"), "fetched_at"
     )
-    warehouse.schemas.setdefault("posts_quarantine", quarantine.schema)
-    warehouse.overwrite("posts_quarantine", quarantine)
-    return warehouse.table("posts_landed")
+    keys, order = warehouse.keyed["posts_quarantine"]
+    warehouse.merge_latest("posts_quarantine", quarantine, keys, order)
+    winners.unpersist()
+    return landed
 
 
 def accounts_current_upsert(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:

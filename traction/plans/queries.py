@@ -253,7 +253,10 @@ def post_dates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def post_date_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return posts.post_date_quarantine(_t(spark, base, "posts"))
+    """Posts whose creation time cannot be read, written to their own table and read back."""
+    path = f"{scratch_path(spark, 'post_date_quarantine')}/quarantine"
+    posts.post_date_quarantine(_t(spark, base, "posts")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def item_accounts(spark: SparkSession, base: str) -> DataFrame:
@@ -442,18 +445,20 @@ def serving_latest_rating(spark: SparkSession, base: str) -> DataFrame:
 def stream_ratings_to_table(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "stream_ratings")
     stream = messages.read_topic_stream(spark, base, glob="rating_messages.parquet")
-    query = messages.stream_ratings_to_table(stream, f"{root}/serving", f"{root}/rejects", f"{root}/checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/serving").drop("batch_id")
+    for query in messages.stream_ratings_to_table(stream, f"{root}/serving", f"{root}/rejects", f"{root}/checkpoint"):
+        query.awaitTermination()
+    return spark.read.parquet(f"{root}/serving")
 
 
 def stream_mention_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Stream posts into naming pairs, then write the per-handle counts to a table."""
     root = scratch_path(spark, "stream_mention_counts")
     stream = post_streams.read_posts_stream(spark, base, glob="posts.parquet")
-    query = post_streams.stream_mention_counts(
-        stream, _t(spark, base, "nft_items"), f"{root}/counts", f"{root}/checkpoint"
+    query = post_streams.stream_mention_pairs(
+        stream, _t(spark, base, "nft_items"), f"{root}/pairs", f"{root}/checkpoint"
     )
     query.awaitTermination()
+    post_streams.mention_counts(spark.read.parquet(f"{root}/pairs")).write.parquet(f"{root}/counts")
     return spark.read.parquet(f"{root}/counts")
 
 
@@ -475,7 +480,7 @@ def sentiment_model_fit(spark: SparkSession, base: str) -> DataFrame:
     """Fit the text sentiment model on stored mentions; predict every stored status post."""
     root = scratch_path(spark, "sentiment_model")
     model, report = sentiment_model.fit_and_report(_t(spark, base, "mentions"), f"{root}/model")
-    report.write.mode("overwrite").json(f"{root}/report")
+    report.write.json(f"{root}/report")
     return sentiment_model.status_predictions(model, _t(spark, base, "statuses"))
 
 

@@ -203,6 +203,25 @@ CURRENT_ACCOUNTS = T.StructType(
     ]
 )
 
+# Keyed tables: key columns, and the order whose greatest row is a key's current
+# row (NULL lowest). Such tables are logs of merged batches read through that rule.
+KEYED_TABLES = {
+    "posts_landed": (("post_id",), ("fetched_at", "text", "created_at")),
+    "posts_quarantine": (("post_id",), ("fetched_at", "created_at")),
+    "accounts_current": (("id",), ("fetched_at", "followers_count", "statuses_count", "screen_name")),
+}
+
+# Landed posts whose creation time cannot be read, kept for inspection and replay.
+POSTS_QUARANTINE = T.StructType(
+    [
+        _f("post_id", L, False),
+        _f("user_id", L),
+        _f("created_at", S),
+        _f("reason", S),
+        _f("fetched_at", TS),
+    ]
+)
+
 # Required (NOT NULL) columns per warehouse table, checked before every append.
 REQUIRED = {
     "nft_items": ("uuid", "item_name", "item_type"),

@@ -158,47 +158,35 @@ def serving_latest_rating(accepted: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- stream to the serving table
 
 
-def _serving_batch(serving_path: str, rejects_path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_messages(batch).persist()
-        checked = serving.check_ratings(
-            decoded.where(F.col("reason").isNull()).drop("reason")
-        )
-        good = serving.to_serving_rows(checked, extra=MESSAGE_KEY)
-        bad = decoded.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason").unionByName(
-            checked.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason")
-        )
-        # Each micro-batch owns one partition, replaced on replay: a batch
-        # re-run after a failure rewrites its own rows instead of adding them.
-        for frame, path in ((good, serving_path), (bad, rejects_path)):
-            (
-                frame.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(path)
-            )
-        decoded.unpersist()
-
-    return write
+def route_messages(messages: DataFrame) -> DataFrame:
+    """Decoded messages with one ``reason``: the first failing decode or serving check."""
+    decoded = decode_messages(messages)
+    return decoded.withColumn("reason", F.coalesce(F.col("reason"), first_failing(serving.ratings_checks())))
+
+
+def _file_stream(df: DataFrame, path: str, checkpoint: str, available_now: bool):
+    writer = df.writeStream.format("parquet").outputMode("append").option("path", path).option(
+        "checkpointLocation", checkpoint
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def stream_ratings_to_table(
     messages: DataFrame, serving_path: str, rejects_path: str, checkpoint: str, available_now: bool = True
 ):
-    """Continuously append consumed ratings to the serving table; returns the ``StreamingQuery``.
+    """Continuously append consumed ratings to the serving table; returns the two ``StreamingQuery``s.
 
     Redelivered offsets are dropped by streaming deduplication on the message
-    key (state kept in the checkpoint). Every micro-batch writes its own
-    partition of the serving and rejects tables with overwrite semantics, so
-    a batch replayed after a crash replaces its output: stopping and
-    restarting at any point neither loses nor repeats a row.
+    key (state kept in the checkpoint). Accepted rows go to the serving table
+    and rejected messages, with their reason, to the rejects table, each
+    through Spark's file sink, which commits every micro-batch exactly once:
+    stopping and restarting at any point neither loses nor repeats a row.
     """
-    deduped = messages.dropDuplicates(list(MESSAGE_KEY))
-    writer = (
-        deduped.writeStream.foreachBatch(_serving_batch(serving_path, rejects_path))
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    routed = route_messages(messages.dropDuplicates(list(MESSAGE_KEY)))
+    accepted = serving.to_serving_rows(routed, extra=MESSAGE_KEY)
+    rejected = routed.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason")
+    return [
+        _file_stream(accepted, serving_path, f"{checkpoint}/serving", available_now),
+        _file_stream(rejected, rejects_path, f"{checkpoint}/rejects", available_now),
+    ]

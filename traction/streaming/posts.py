@@ -36,33 +36,35 @@ def item_handles_table(items: DataFrame) -> DataFrame:
     )
 
 
-def stream_mention_counts(
-    posts: DataFrame, items: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+def stream_mention_pairs(
+    posts: DataFrame, items: DataFrame, pairs_path: str, checkpoint: str, available_now: bool = True
 ):
-    """Keep a running count of distinct posts naming each item handle; returns the query.
+    """Append each new ``(handle, post_id)`` naming to a table as posts land; returns the query.
 
     Posts are joined to the static handle set on their tokens (a stream-static
-    equi-join), ``(handle, post_id)`` pairs are deduplicated in streaming state
-    (a post landed twice or naming a handle twice counts once), and the
-    per-handle counts are rewritten as a whole table after every micro-batch,
-    so a restart from the checkpoint never double counts.
+    equi-join) and the pairs are deduplicated in streaming state, so a post
+    landed twice, or naming a handle twice, adds one pair. The file sink
+    commits each micro-batch exactly once, so a restart from the checkpoint
+    never double counts. ``mention_counts`` turns the pairs into counts.
     """
     pairs = posts.select("post_id", F.explode(handle_tokens(F.col("text"))).alias("handle"))
-    named = pairs.join(broadcast_if_small(item_handles_table(items)), "handle").dropDuplicates(["handle", "post_id"])
-    counts = named.groupBy("handle").agg(F.count(F.lit(1)).alias("posts"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
-
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
+    named = (
+        pairs.join(broadcast_if_small(item_handles_table(items)), "handle")
+        .dropDuplicates(["handle", "post_id"])
+        .select("handle", "post_id")
+    )
+    writer = named.writeStream.format("parquet").outputMode("append").option("path", pairs_path).option(
+        "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def mention_counts(pairs: DataFrame) -> DataFrame:
+    """The running count of distinct posts per handle, over the appended pairs."""
+    return pairs.groupBy("handle").agg(F.count(F.lit(1)).alias("posts"))
+
+
 def stream_post_sentiment(
     posts: DataFrame, lexicon: InlineLexicon, table_path: str, checkpoint: str, available_now: bool = True
 ):
