@@ -10,7 +10,7 @@ from traction.plans import queries
 
 
 def test_distinct_mentions_approx_within_bounds(spark, sf001):
-    m = queries._t(spark, sf001, "mentions")
+    m = queries.load(spark, sf001, "mentions")
     exact = {r.uuid: r.n for r in m.groupBy("uuid").agg(F.count_distinct("post_id").alias("n")).collect()}
     est = {r.uuid: r.est_posts for r in queries.distinct_mentions_approx(spark, sf001).collect()}
     assert est.keys() == exact.keys()
@@ -21,7 +21,7 @@ def test_distinct_mentions_approx_within_bounds(spark, sf001):
 
 
 def test_sentiment_median_approx_is_a_near_median(spark, odd):
-    m = queries._t(spark, odd, "mentions").where("twit_sentiment IS NOT NULL")
+    m = queries.load(spark, odd, "mentions").where("twit_sentiment IS NOT NULL")
     values = {}
     for r in m.select("uuid", "twit_sentiment").collect():
         values.setdefault(r.uuid, []).append(r.twit_sentiment)
@@ -39,8 +39,8 @@ def test_sentiment_median_approx_is_a_near_median(spark, odd):
 
 
 def test_top_mentioned_handles_approx(spark, odd):
-    items = queries._t(spark, odd, "nft_items")
-    posts = queries._t(spark, odd, "posts")
+    items = queries.load(spark, odd, "nft_items")
+    posts = queries.load(spark, odd, "posts")
     exact = {r.handle: r.posts for r in mentions.exact_mention_counts(post_ops.handle_post_pairs(posts, items)).collect()}
     n_posts = posts.select("post_id").distinct().count()
     top = queries.top_mentioned_handles_approx(spark, odd).collect()
@@ -57,10 +57,10 @@ def test_top_mentioned_handles_approx(spark, odd):
 
 def test_sentiment_model_quality(spark, sf001):
     preds = queries.sentiment_model_fit(spark, sf001)
-    statuses = queries._t(spark, sf001, "statuses")
+    statuses = queries.load(spark, sf001, "statuses")
     assert preds.count() == statuses.select("post_id").distinct().count()
     joined = statuses.where("status_sentiment IS NOT NULL").join(preds, "post_id")
-    mean_label = queries._t(spark, sf001, "mentions").agg(F.avg("twit_sentiment")).first()[0]
+    mean_label = queries.load(spark, sf001, "mentions").agg(F.avg("twit_sentiment")).first()[0]
     row = joined.agg(
         F.avg(F.abs(F.col("predicted") - F.col("status_sentiment"))).alias("mae"),
         F.avg(F.abs(F.lit(mean_label) - F.col("status_sentiment"))).alias("base"),

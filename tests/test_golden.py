@@ -91,3 +91,17 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf0001, name, c
     assert "Physical Plan" in plan
     for node in FORBIDDEN:
         assert node not in plan, f"{name} plans {node}"
+
+
+def test_broadcast_and_spread_helpers(spark):
+    from traction.operators.common import broadcast_if_small, spread
+
+    small = spark.range(10)
+    big = spark.range(100)
+    joined = spark.range(1000).join(broadcast_if_small(small, max_rows=10), "id")
+    assert joined.count() == 10
+    assert spark.range(1000).join(broadcast_if_small(big, max_rows=10), "id").count() == 100
+    one = spark.range(100).coalesce(1)
+    assert spread(one, ["id"], min_partitions=4).rdd.getNumPartitions() == 4
+    many = spark.range(100).repartition(6)
+    assert spread(many, ["id"], min_partitions=4).rdd.getNumPartitions() == 6

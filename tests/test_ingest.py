@@ -200,7 +200,7 @@ def test_asset_extract_and_rejects(spark, request, which):
         for r in queries.asset_extract(spark, base).collect()
     }
     assert got == want
-    parsed = asset_ops.parse_bodies(queries._t(spark, base, "asset_pages"))
+    parsed = asset_ops.parse_bodies(queries.load(spark, base, "asset_pages"))
     assert {r.page_id for r in asset_ops.body_rejects(parsed).collect()} == rejected
 
 

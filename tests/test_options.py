@@ -10,7 +10,7 @@ from traction.sources.warehouse import Warehouse
 
 
 def test_listing_items_can_inherit_links_and_clean_handles(spark, odd):
-    extracted = listings.listing_extract(queries._t(spark, odd, "listing_pages"))
+    extracted = listings.listing_extract(queries.load(spark, odd, "listing_pages"))
     plain = {(r.page_id, r.pos): r for r in listings.listing_items(extracted).collect()}
     carried = {(r.page_id, r.pos): r for r in queries.link_carry_forward(spark, odd).collect()}
     inherited = listings.listing_items(extracted, carry_links=True, clean_handles=True).collect()
@@ -26,7 +26,7 @@ def test_listing_items_can_inherit_links_and_clean_handles(spark, odd):
 
 
 def test_discover_assets_with_quota_and_age(spark, odd, tmp_path):
-    pages = queries._t(spark, odd, "asset_pages")
+    pages = queries.load(spark, odd, "asset_pages")
     plain, _ = jobs.discover_asset_items(Warehouse(spark, str(tmp_path / "a")), pages)
     quota, _ = jobs.discover_asset_items(Warehouse(spark, str(tmp_path / "b")), pages, quota=100)
     young, _ = jobs.discover_asset_items(
@@ -42,23 +42,23 @@ def test_discover_assets_with_quota_and_age(spark, odd, tmp_path):
 def test_catalogued_warehouse_creates_once_and_appends(spark, sf0001, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"), database="traction_test")
     wh.init()
-    wh.append("nft_items", queries._t(spark, sf0001, "nft_items"))
+    wh.append("nft_items", queries.load(spark, sf0001, "nft_items"))
     wh.init()  # existing tables are left alone
-    n = queries._t(spark, sf0001, "nft_items").count()
+    n = queries.load(spark, sf0001, "nft_items").count()
     assert spark.sql("SELECT COUNT(*) AS n FROM traction_test.nft_items").first().n == n
     wh.register_views(["nft_items", "mentions"])
     since = datetime.date(2024, 1, 24)
     got = wh.sql("SELECT COUNT(*) AS n FROM mentions WHERE twit_creation_date >= :since", since=since).first().n
     assert got == 0
-    report = wh.append_validated("nft_items", queries._t(spark, sf0001, "nft_items"))
+    report = wh.append_validated("nft_items", queries.load(spark, sf0001, "nft_items"))
     assert report.where(~F.col("accepted")).count() == 0
     assert wh.row_count(["nft_items"]).first().row_count == 2 * n
 
 
 def test_enrichment_rerun_appends_again(spark, sf0001, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    items = queries._t(spark, sf0001, "nft_items")
-    accounts = queries._t(spark, sf0001, "accounts")
+    items = queries.load(spark, sf0001, "nft_items")
+    accounts = queries.load(spark, sf0001, "accounts")
     first, failed = jobs.enrich_item_profiles(wh, items, accounts, run_id=92)
     jobs.enrich_item_profiles(wh, items, accounts, run_id=92)
     assert wh.table("profiles").count() == 2 * first.count()

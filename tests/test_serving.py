@@ -55,7 +55,7 @@ def test_consume_and_rejects(spark, odd):
 
 
 def test_publish_round_trip(spark, odd):
-    ratings = scoring.rate_items(*queries._ipm(spark, odd)).withColumnRenamed("project_url", "url")
+    ratings = scoring.rate_items(*queries.stored_tables(spark, odd)).withColumnRenamed("project_url", "url")
     encoded, rejected = messages.encode_ratings(ratings)
     decoded = messages.decode_messages(encoded)
     assert decoded.where("reason IS NOT NULL").count() == 0
@@ -110,12 +110,12 @@ def test_stream_ratings_resumes_without_loss_or_repeats(spark, odd, tmp_path):
         for query in messages.stream_ratings_to_table(stream, out, rej, ckpt):
             query.awaitTermination()
     got = sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
-    accepted, _ = messages.consume_ratings(queries._t(spark, odd, "rating_messages"))
+    accepted, _ = messages.consume_ratings(queries.load(spark, odd, "rating_messages"))
     checked = serving.check_ratings(accepted)
     want = sorted(map(tuple, serving.to_serving_rows(checked, extra=messages.MESSAGE_KEY).collect()), key=str)
     assert got == want
     rejected = {(r.msg_partition, r.msg_offset): r.reason for r in spark.read.parquet(rej).collect()}
-    routed = messages.route_messages(messages.distinct_messages(queries._t(spark, odd, "rating_messages")))
+    routed = messages.route_messages(messages.distinct_messages(queries.load(spark, odd, "rating_messages")))
     assert rejected == {
         (r.msg_partition, r.msg_offset): r.reason for r in routed.where("reason IS NOT NULL").collect()
     }
@@ -126,7 +126,7 @@ def test_stream_post_sentiment_matches_batch(spark, odd, tmp_path):
 
     staged = tmp_path / "posts"
     _split_parquet(os.path.join(odd, "posts.parquet"), str(staged), 3)
-    lexicon = sentiment.load_inline(queries._t(spark, odd, "opinion_words"))
+    lexicon = sentiment.load_inline(queries.load(spark, odd, "opinion_words"))
     out, ckpt = str(tmp_path / "scores"), str(tmp_path / "ckpt")
     for _ in range(2):
         stream = post_streams.read_posts_stream(spark, str(staged), max_files=1)
@@ -142,13 +142,13 @@ def test_stream_mention_counts_match_exact_counts(spark, odd, tmp_path):
 
     staged = tmp_path / "posts"
     _split_parquet(os.path.join(odd, "posts.parquet"), str(staged), 3)
-    items = queries._t(spark, odd, "nft_items")
+    items = queries.load(spark, odd, "nft_items")
     out, ckpt = str(tmp_path / "counts"), str(tmp_path / "ckpt")
     for _ in range(2):
         stream = post_streams.read_posts_stream(spark, str(staged), max_files=2)
         post_streams.stream_mention_pairs(stream, items, out, ckpt).awaitTermination()
     got = {r.handle: r.posts for r in post_streams.mention_counts(spark.read.parquet(out)).collect()}
-    pairs = post_ops.handle_post_pairs(queries._t(spark, odd, "posts"), items)
+    pairs = post_ops.handle_post_pairs(queries.load(spark, odd, "posts"), items)
     want = {r.handle: r.posts for r in exact_mention_counts(pairs).collect()}
     assert got == want
 
@@ -156,7 +156,7 @@ def test_stream_mention_counts_match_exact_counts(spark, odd, tmp_path):
 def test_serving_latest_is_order_independent(spark, odd, tmp_path):
     from traction.sources.warehouse import Warehouse
 
-    accepted, _ = messages.consume_ratings(queries._t(spark, odd, "rating_messages"))
+    accepted, _ = messages.consume_ratings(queries.load(spark, odd, "rating_messages"))
     whole = sorted(map(tuple, messages.serving_latest_rating(accepted).collect()), key=str)
     assert len(whole) == accepted.select("uuid").distinct().count()
     wh = Warehouse(spark, str(tmp_path / "wh"))
@@ -166,3 +166,24 @@ def test_serving_latest_is_order_independent(spark, odd, tmp_path):
     for batch in (second, first, second):
         merged = wh.merge_latest("serving", messages.serving_latest_rating(batch), ["uuid"], messages.SERVING_ORDER)
     assert sorted(map(tuple, merged.collect()), key=str) == whole
+
+
+def test_messages_reject_separators_and_missing_fields(spark):
+    # Made-up ratings for the test: a pipe, a line break, a missing url, a NULL handle.
+    rows = [
+        ("a", "Pipe | Punks", "h", "https://a.example/", 1.5),
+        ("b", "Line\nBreak", "h", "https://b.example/", 1.5),
+        ("c", "No Url", "h", None, 1.5),
+        ("d", "Fine's", None, "https://d.example/", None),
+        ("e", "Ünïcode ✨", "h", "https://e.example/", 1e-4),
+    ]
+    df = spark.createDataFrame(rows, "uuid string, item_name string, twitter string, url string, rating double")
+    encoded, rejected = messages.encode_ratings(df)
+    assert {r.uuid: r.reason for r in rejected.collect()} == {
+        "a": "item_name has a separator", "b": "item_name has a separator", "c": "missing url"
+    }
+    texts = sorted(bytes(r.value).decode("utf-8") for r in encoded.collect())
+    assert texts[0] == "d|Fine's||https://d.example/|"
+    decoded = {r.uuid: r for r in messages.decode_messages(encoded).collect()}
+    assert decoded["d"].twitter is None and decoded["d"].rating is None
+    assert decoded["e"].item_name == "Ünïcode ✨" and decoded["e"].rating == 1e-4

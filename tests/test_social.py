@@ -135,8 +135,8 @@ def test_phrases_overlap_and_repeat():
 def test_inline_and_joined_scoring_agree(spark, odd):
     from traction.operators import sentiment
 
-    posts = queries._t(spark, odd, "posts").select("post_id", "text")
-    words = queries._t(spark, odd, "opinion_words")
+    posts = queries.load(spark, odd, "posts").select("post_id", "text")
+    words = queries.load(spark, odd, "opinion_words")
     inline = sentiment.score_sentiment(posts, words)
     joined = sentiment.score_sentiment(posts, words, max_inline=0)
     cols = ["post_id", "text", "pos_count", "neg_count", "sentiment"]
@@ -150,7 +150,7 @@ def test_land_posts_is_idempotent(spark, odd, tmp_path):
     from traction.sources.warehouse import Warehouse
 
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    posts = queries._t(spark, odd, "posts")
+    posts = queries.load(spark, odd, "posts")
     first = sorted(map(tuple, jobs.land_posts(wh, posts).collect()), key=str)
     again = sorted(map(tuple, jobs.land_posts(wh, posts).collect()), key=str)
     assert first == again

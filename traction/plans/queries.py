@@ -42,12 +42,14 @@ SQL_SOURCE_SINCE = "2024-01-24"
 AS_OF = scoring.AS_OF
 
 
-def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
+def load(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The table ``name`` of the folder, with its declared schema."""
     return read_landed(spark, base, name)
 
 
-def _ipm(spark: SparkSession, base: str):
-    return _t(spark, base, "nft_items"), _t(spark, base, "profiles"), _t(spark, base, "mentions")
+def stored_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored items, profiles and mentions of the folder."""
+    return load(spark, base, "nft_items"), load(spark, base, "profiles"), load(spark, base, "mentions")
 
 
 # ---------------------------------------------------------------- rating
@@ -55,77 +57,77 @@ def _ipm(spark: SparkSession, base: str):
 
 def rate_items(spark: SparkSession, base: str) -> DataFrame:
     """One traction rating per stored item."""
-    return scoring.rate_items(*_ipm(spark, base), as_of=AS_OF)
+    return scoring.rate_items(*stored_tables(spark, base), as_of=AS_OF)
 
 
 def rating_features(spark: SparkSession, base: str) -> DataFrame:
     """The six inputs of the rating for every stored item."""
-    f = scoring.rating_features(*_ipm(spark, base), as_of=AS_OF)
+    f = scoring.rating_features(*stored_tables(spark, base), as_of=AS_OF)
     return f.drop("_has_mentions", "_has_profile")
 
 
 def profile_first(spark: SparkSession, base: str) -> DataFrame:
-    return scoring.profile_first(_t(spark, base, "profiles"))
+    return scoring.profile_first(load(spark, base, "profiles"))
 
 
 def statuses_sum(spark: SparkSession, base: str) -> DataFrame:
-    return scoring.statuses_sum(_t(spark, base, "profiles"))
+    return scoring.statuses_sum(load(spark, base, "profiles"))
 
 
 def sentiment_avg(spark: SparkSession, base: str) -> DataFrame:
-    return scoring.sentiment_avg(_t(spark, base, "mentions"))
+    return scoring.sentiment_avg(load(spark, base, "mentions"))
 
 
 def mention_count(spark: SparkSession, base: str) -> DataFrame:
-    return scoring.mention_count(_t(spark, base, "mentions"))
+    return scoring.mention_count(load(spark, base, "mentions"))
 
 
 def mention_count_recent(spark: SparkSession, base: str) -> DataFrame:
-    return scoring.mention_count_recent(_t(spark, base, "mentions"), AS_OF)
+    return scoring.mention_count_recent(load(spark, base, "mentions"), AS_OF)
 
 
 def mentions_limit(spark: SparkSession, base: str) -> DataFrame:
-    return scoring.mentions_limit(_t(spark, base, "mentions"), 1000)
+    return scoring.mentions_limit(load(spark, base, "mentions"), 1000)
 
 
 def rate_items_capped_mentions(spark: SparkSession, base: str) -> DataFrame:
     """Ratings scored on only the first 1,000 mention rows of the whole table."""
-    items, profiles, mentions = _ipm(spark, base)
+    items, profiles, mentions = stored_tables(spark, base)
     return scoring.rate_items(items, profiles, scoring.mentions_limit(mentions, 1000), as_of=AS_OF)
 
 
 def rate_items_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    return scoring.rate_items(*_ipm(spark, base), as_of=AS_OF, snapshot="latest")
+    return scoring.rate_items(*stored_tables(spark, base), as_of=AS_OF, snapshot="latest")
 
 
 def rate_items_missing_sentiment_zero(spark: SparkSession, base: str) -> DataFrame:
-    return scoring.rate_items(*_ipm(spark, base), as_of=AS_OF, missing_sentiment=0.0)
+    return scoring.rate_items(*stored_tables(spark, base), as_of=AS_OF, missing_sentiment=0.0)
 
 
 def top_rated_items(spark: SparkSession, base: str) -> DataFrame:
-    return scoring.top_rated_items(scoring.rate_items(*_ipm(spark, base), as_of=AS_OF), 100)
+    return scoring.top_rated_items(scoring.rate_items(*stored_tables(spark, base), as_of=AS_OF), 100)
 
 
 def item_coverage_report(spark: SparkSession, base: str) -> DataFrame:
-    return scoring.item_coverage_report(*_ipm(spark, base), as_of=AS_OF)
+    return scoring.item_coverage_report(*stored_tables(spark, base), as_of=AS_OF)
 
 
 def ratings_by_item_type(spark: SparkSession, base: str) -> DataFrame:
-    rated = scoring.rate_items(*_ipm(spark, base), as_of=AS_OF, extra_item_columns=("item_type",))
+    rated = scoring.rate_items(*stored_tables(spark, base), as_of=AS_OF, extra_item_columns=("item_type",))
     return scoring.ratings_by_item_type(rated)
 
 
 def row_count(spark: SparkSession, base: str) -> DataFrame:
     from traction.sources.warehouse import row_count as _row_count
 
-    return _row_count({t: _t(spark, base, t) for t in ("nft_items", "profiles", "mentions", "statuses")})
+    return _row_count({t: load(spark, base, t) for t in ("nft_items", "profiles", "mentions", "statuses")})
 
 
 # ---------------------------------------------------------------- listing discovery
 
 
 def _listings(spark: SparkSession, base: str) -> DataFrame:
-    return listings.listing_extract(_t(spark, base, "listing_pages"))
+    return listings.listing_extract(load(spark, base, "listing_pages"))
 
 
 def listing_extract(spark: SparkSession, base: str) -> DataFrame:
@@ -157,7 +159,7 @@ def assign_item_ids(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _parsed_assets(spark: SparkSession, base: str) -> DataFrame:
-    return assets.parse_bodies(_t(spark, base, "asset_pages"))
+    return assets.parse_bodies(load(spark, base, "asset_pages"))
 
 
 def _passing_assets(spark: SparkSession, base: str) -> DataFrame:
@@ -196,7 +198,7 @@ def asset_items(spark: SparkSession, base: str) -> DataFrame:
 
 
 def asset_page_repeats(spark: SparkSession, base: str) -> DataFrame:
-    return assets.asset_page_repeats(_t(spark, base, "asset_pages"))
+    return assets.asset_page_repeats(load(spark, base, "asset_pages"))
 
 
 def items_union(spark: SparkSession, base: str) -> DataFrame:
@@ -209,63 +211,63 @@ def items_union(spark: SparkSession, base: str) -> DataFrame:
 
 
 def item_handles(spark: SparkSession, base: str) -> DataFrame:
-    return items.item_handles(_t(spark, base, "nft_items"))
+    return items.item_handles(load(spark, base, "nft_items"))
 
 
 def item_lookup(spark: SparkSession, base: str) -> DataFrame:
     """The stored mentions of the listed projects (items of type '1')."""
-    listed = _t(spark, base, "nft_items").where(F.col("item_type") == "1")
-    return items.item_lookup(_t(spark, base, "mentions"), listed)
+    listed = load(spark, base, "nft_items").where(F.col("item_type") == "1")
+    return items.item_lookup(load(spark, base, "mentions"), listed)
 
 
 def shared_handle_items(spark: SparkSession, base: str) -> DataFrame:
-    return items.shared_handle_items(_t(spark, base, "nft_items"))
+    return items.shared_handle_items(load(spark, base, "nft_items"))
 
 
 def rerun_duplicate_items(spark: SparkSession, base: str) -> DataFrame:
-    return items.rerun_duplicate_items(_t(spark, base, "nft_items"))
+    return items.rerun_duplicate_items(load(spark, base, "nft_items"))
 
 
 # ---------------------------------------------------------------- accounts
 
 
 def profile_lookup(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.profile_lookup(_t(spark, base, "nft_items"), _t(spark, base, "accounts"))
+    return accounts.profile_lookup(load(spark, base, "nft_items"), load(spark, base, "accounts"))
 
 
 def failed_handle_lookups(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.failed_handle_lookups(_t(spark, base, "nft_items"), _t(spark, base, "accounts"))
+    return accounts.failed_handle_lookups(load(spark, base, "nft_items"), load(spark, base, "accounts"))
 
 
 def profile_age(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.profile_age(_t(spark, base, "accounts"), AS_OF)
+    return accounts.profile_age(load(spark, base, "accounts"), AS_OF)
 
 
 def account_growth(spark: SparkSession, base: str) -> DataFrame:
-    return accounts.account_growth(_t(spark, base, "accounts"))
+    return accounts.account_growth(load(spark, base, "accounts"))
 
 
 # ---------------------------------------------------------------- posts
 
 
 def post_dates(spark: SparkSession, base: str) -> DataFrame:
-    return posts.post_dates(_t(spark, base, "posts"))
+    return posts.post_dates(load(spark, base, "posts"))
 
 
 def post_date_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Posts whose creation time cannot be read, written to their own table and read back."""
     path = f"{scratch_path(spark, 'post_date_quarantine')}/quarantine"
-    posts.post_date_quarantine(_t(spark, base, "posts")).write.parquet(path)
+    posts.post_date_quarantine(load(spark, base, "posts")).write.parquet(path)
     return spark.read.parquet(path)
 
 
 def item_accounts(spark: SparkSession, base: str) -> DataFrame:
-    return posts.item_accounts(_t(spark, base, "nft_items"), _t(spark, base, "profiles"))
+    return posts.item_accounts(load(spark, base, "nft_items"), load(spark, base, "profiles"))
 
 
 def _item_accounts_and_posts(spark: SparkSession, base: str):
-    acc = posts.item_accounts(_t(spark, base, "nft_items"), _t(spark, base, "profiles"))
-    return acc, posts.latest_posts(_t(spark, base, "posts"))
+    acc = posts.item_accounts(load(spark, base, "nft_items"), load(spark, base, "profiles"))
+    return acc, posts.latest_posts(load(spark, base, "posts"))
 
 
 def enrich_timelines(spark: SparkSession, base: str) -> DataFrame:
@@ -277,8 +279,8 @@ def search_mentions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_sentiment(spark: SparkSession, base: str) -> DataFrame:
-    landed = spread(_t(spark, base, "posts"), ["post_id"])
-    scored = sentiment.score_sentiment(landed, _t(spark, base, "opinion_words"))
+    landed = spread(load(spark, base, "posts"), ["post_id"])
+    scored = sentiment.score_sentiment(landed, load(spark, base, "opinion_words"))
     return scored.select("post_id", "pos_count", "neg_count", "sentiment")
 
 
@@ -286,31 +288,31 @@ def score_sentiment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mentions_dedup(spark: SparkSession, base: str) -> DataFrame:
-    return mentions.mentions_dedup(_t(spark, base, "mentions"))
+    return mentions.mentions_dedup(load(spark, base, "mentions"))
 
 
 def mention_daily_counts(spark: SparkSession, base: str) -> DataFrame:
-    return mentions.mention_daily_counts(_t(spark, base, "mentions"))
+    return mentions.mention_daily_counts(load(spark, base, "mentions"))
 
 
 def sentiment_daily_avg(spark: SparkSession, base: str) -> DataFrame:
-    return mentions.sentiment_daily_avg(_t(spark, base, "mentions"))
+    return mentions.sentiment_daily_avg(load(spark, base, "mentions"))
 
 
 def item_new_posts(spark: SparkSession, base: str) -> DataFrame:
-    return mentions.item_new_posts(_t(spark, base, "nft_items"), _t(spark, base, "statuses"), AS_OF)
+    return mentions.item_new_posts(load(spark, base, "nft_items"), load(spark, base, "statuses"), AS_OF)
 
 
 def distinct_mentions_approx(spark: SparkSession, base: str) -> DataFrame:
-    return mentions.distinct_mentions_approx(_t(spark, base, "mentions"))
+    return mentions.distinct_mentions_approx(load(spark, base, "mentions"))
 
 
 def sentiment_median_approx(spark: SparkSession, base: str) -> DataFrame:
-    return mentions.sentiment_median_approx(_t(spark, base, "mentions"))
+    return mentions.sentiment_median_approx(load(spark, base, "mentions"))
 
 
 def top_mentioned_handles_approx(spark: SparkSession, base: str) -> DataFrame:
-    return mentions.top_mentioned_handles_approx(_t(spark, base, "posts"), _t(spark, base, "nft_items"))
+    return mentions.top_mentioned_handles_approx(load(spark, base, "posts"), load(spark, base, "nft_items"))
 
 
 # ---------------------------------------------------------------- warehouse jobs
@@ -322,13 +324,13 @@ def _warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 def table_scan(spark: SparkSession, base: str) -> DataFrame:
     """Load the whole items table and register it as the view ``nft_items``."""
-    _t(spark, base, "nft_items").createOrReplaceTempView("nft_items")
+    load(spark, base, "nft_items").createOrReplaceTempView("nft_items")
     return spark.table("nft_items")
 
 
 def sql_source(spark: SparkSession, base: str) -> DataFrame:
     """Mentions since a date, selected by SQL text with the date bound by name."""
-    _t(spark, base, "mentions").createOrReplaceTempView("mentions")
+    load(spark, base, "mentions").createOrReplaceTempView("mentions")
     return spark.sql(
         "SELECT * FROM mentions WHERE twit_creation_date >= :since",
         args={"since": to_date(SQL_SOURCE_SINCE)},
@@ -338,23 +340,23 @@ def sql_source(spark: SparkSession, base: str) -> DataFrame:
 def append_validated(spark: SparkSession, base: str) -> DataFrame:
     """Validate every stored item against a fresh items table; append the valid ones."""
     wh = _warehouse(spark, "append_validated").init(["nft_items"])
-    return wh.append_validated("nft_items", _t(spark, base, "nft_items"))
+    return wh.append_validated("nft_items", load(spark, base, "nft_items"))
 
 
 def discover_listing_items(spark: SparkSession, base: str) -> DataFrame:
-    accepted, _ = jobs.discover_listing_items(_warehouse(spark, "discover_listing_items"), _t(spark, base, "listing_pages"))
+    accepted, _ = jobs.discover_listing_items(_warehouse(spark, "discover_listing_items"), load(spark, base, "listing_pages"))
     return accepted
 
 
 def discover_asset_items(spark: SparkSession, base: str) -> DataFrame:
-    accepted, _ = jobs.discover_asset_items(_warehouse(spark, "discover_asset_items"), _t(spark, base, "asset_pages"))
+    accepted, _ = jobs.discover_asset_items(_warehouse(spark, "discover_asset_items"), load(spark, base, "asset_pages"))
     return accepted
 
 
 def _enrich(spark: SparkSession, base: str, reg_from: str) -> DataFrame:
     wh = _warehouse(spark, f"enrich_profiles_{reg_from}")
     jobs.enrich_item_profiles(
-        wh, _t(spark, base, "nft_items"), _t(spark, base, "accounts"), RUN_ID, AS_OF, reg_from
+        wh, load(spark, base, "nft_items"), load(spark, base, "accounts"), RUN_ID, AS_OF, reg_from
     )
     return wh.table("profiles")
 
@@ -369,18 +371,18 @@ def enrich_profiles_account_reg(spark: SparkSession, base: str) -> DataFrame:
 
 def land_posts(spark: SparkSession, base: str) -> DataFrame:
     wh = _warehouse(spark, "land_posts")
-    landed = jobs.land_posts(wh, _t(spark, base, "posts"))
+    landed = jobs.land_posts(wh, load(spark, base, "posts"))
     return landed.drop("created_at")
 
 
 def accounts_current_upsert(spark: SparkSession, base: str) -> DataFrame:
-    return jobs.accounts_current_upsert(_warehouse(spark, "accounts_current"), _t(spark, base, "accounts"))
+    return jobs.accounts_current_upsert(_warehouse(spark, "accounts_current"), load(spark, base, "accounts"))
 
 
 def _collect(spark: SparkSession, base: str, which: str) -> DataFrame:
     wh = _warehouse(spark, f"collect_{which}")
-    landed = jobs.land_posts(wh, _t(spark, base, "posts"))
-    args = (wh, _t(spark, base, "nft_items"), _t(spark, base, "profiles"), landed, _t(spark, base, "opinion_words"))
+    landed = jobs.land_posts(wh, load(spark, base, "posts"))
+    args = (wh, load(spark, base, "nft_items"), load(spark, base, "profiles"), landed, load(spark, base, "opinion_words"))
     if which == "statuses":
         jobs.collect_item_statuses(*args)
     else:
@@ -400,7 +402,7 @@ def collect_item_mentions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _ratings_for_serving(spark: SparkSession, base: str) -> DataFrame:
-    return scoring.rate_items(*_ipm(spark, base), as_of=AS_OF).withColumnRenamed("project_url", "url")
+    return scoring.rate_items(*stored_tables(spark, base), as_of=AS_OF).withColumnRenamed("project_url", "url")
 
 
 def ratings_sink(spark: SparkSession, base: str) -> DataFrame:
@@ -419,7 +421,7 @@ def publish_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _topic(spark: SparkSession, base: str) -> DataFrame:
-    return _t(spark, base, "rating_messages")
+    return load(spark, base, "rating_messages")
 
 
 def consume_ratings(spark: SparkSession, base: str) -> DataFrame:
@@ -455,7 +457,7 @@ def stream_mention_counts(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "stream_mention_counts")
     stream = post_streams.read_posts_stream(spark, base, glob="posts.parquet")
     query = post_streams.stream_mention_pairs(
-        stream, _t(spark, base, "nft_items"), f"{root}/pairs", f"{root}/checkpoint"
+        stream, load(spark, base, "nft_items"), f"{root}/pairs", f"{root}/checkpoint"
     )
     query.awaitTermination()
     post_streams.mention_counts(spark.read.parquet(f"{root}/pairs")).write.parquet(f"{root}/counts")
@@ -464,7 +466,7 @@ def stream_mention_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_post_sentiment(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "stream_post_sentiment")
-    lexicon = sentiment.load_inline(_t(spark, base, "opinion_words"))
+    lexicon = sentiment.load_inline(load(spark, base, "opinion_words"))
     if lexicon is None:
         raise ValueError("the opinion lexicon is too large to score in a stream")
     stream = post_streams.read_posts_stream(spark, base, glob="posts.parquet")
@@ -479,15 +481,15 @@ def stream_post_sentiment(spark: SparkSession, base: str) -> DataFrame:
 def sentiment_model_fit(spark: SparkSession, base: str) -> DataFrame:
     """Fit the text sentiment model on stored mentions; predict every stored status post."""
     root = scratch_path(spark, "sentiment_model")
-    model, report = sentiment_model.fit_and_report(_t(spark, base, "mentions"), f"{root}/model")
+    model, report = sentiment_model.fit_and_report(load(spark, base, "mentions"), f"{root}/model")
     report.write.json(f"{root}/report")
-    return sentiment_model.status_predictions(model, _t(spark, base, "statuses"))
+    return sentiment_model.status_predictions(model, load(spark, base, "statuses"))
 
 
 def influence_rank(spark: SparkSession, base: str) -> DataFrame:
     """Accounts ranked by PageRank over who names whom in landed posts."""
-    landed = posts.latest_posts(_t(spark, base, "posts"))
-    return influence.influence_rank(landed, _t(spark, base, "accounts"))
+    landed = posts.latest_posts(load(spark, base, "posts"))
+    return influence.influence_rank(landed, load(spark, base, "accounts"))
 
 
 def rating_run(spark: SparkSession, base: str) -> DataFrame:
@@ -495,12 +497,12 @@ def rating_run(spark: SparkSession, base: str) -> DataFrame:
     wh = _warehouse(spark, "rating_run")
     for table in ("nft_items", "profiles", "statuses", "mentions"):
         wh.create_if_missing(table)
-        wh.append(table, _t(spark, base, table))
+        wh.append(table, load(spark, base, table))
     inputs = jobs.RunInputs(
-        listing_pages=_t(spark, base, "listing_pages"),
-        asset_pages=_t(spark, base, "asset_pages"),
-        accounts=_t(spark, base, "accounts"),
-        posts=_t(spark, base, "posts"),
-        opinion_words=_t(spark, base, "opinion_words"),
+        listing_pages=load(spark, base, "listing_pages"),
+        asset_pages=load(spark, base, "asset_pages"),
+        accounts=load(spark, base, "accounts"),
+        posts=load(spark, base, "posts"),
+        opinion_words=load(spark, base, "opinion_words"),
     )
     return jobs.rating_run(spark, wh, inputs, RUN_ID, AS_OF, message_path=wh.path("rating_topic"))
