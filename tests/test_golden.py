@@ -105,3 +105,16 @@ def test_broadcast_and_spread_helpers(spark):
     assert spread(one, ["id"], min_partitions=4).rdd.getNumPartitions() == 4
     many = spark.range(100).repartition(6)
     assert spread(many, ["id"], min_partitions=4).rdd.getNumPartitions() == 6
+
+
+@pytest.mark.parametrize("name", ["rate_items", "item_coverage_report", "search_mentions"])
+def test_job_count_does_not_grow_with_items(spark, sf0001, sf001, name):
+    tracker = spark.sparkContext.statusTracker()
+    counts = []
+    for i, base in enumerate((sf0001, sf001)):
+        group = f"jobs-{name}-{i}"
+        spark.sparkContext.setJobGroup(group, "count jobs")
+        getattr(queries, name)(spark, base).write.format("noop").mode("overwrite").save()
+        counts.append(len(tracker.getJobIdsForGroup(group)))
+    spark.sparkContext.setJobGroup("", "")
+    assert counts[0] == counts[1]

@@ -228,7 +228,8 @@ def rating_run(
     # Like every scheduled run, enrichment covers all stored items, old ones included.
     items = warehouse.table("nft_items")
     enrich_item_profiles(warehouse, items, inputs.accounts, run_id, as_of)
-    landed = land_posts(warehouse, inputs.posts)
+    # Both collection jobs read the landed posts: resolve the keyed log once.
+    landed = _stage(land_posts(warehouse, inputs.posts))
     profiles = warehouse.table("profiles")
     collect_item_statuses(warehouse, items, profiles, landed, inputs.opinion_words)
     collect_item_mentions(warehouse, items, profiles, landed, inputs.opinion_words)
