@@ -118,3 +118,25 @@ def test_job_count_does_not_grow_with_items(spark, sf0001, sf001, name):
         counts.append(len(tracker.getJobIdsForGroup(group)))
     spark.sparkContext.setJobGroup("", "")
     assert counts[0] == counts[1]
+
+
+def test_blocked_windows_match_plain_windows(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from traction.operators.windows import fill_forward, running_sum_before
+
+    # Made-up rows for the test: two groups, values and gaps spanning block edges.
+    rows = [(g, i, (i * 7) % 5, None if i % 3 else f"v{i}") for g in (1, 2) for i in range(50)]
+    df = spark.createDataFrame(rows, "g long, pos long, x long, s string")
+    w = Window.partitionBy("g").orderBy("pos")
+    want_sum = {(r.g, r.pos): r.e for r in df.select(
+        "g", "pos", F.coalesce(F.sum("x").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("e")
+    ).collect()}
+    got_sum = {(r.g, r.pos): r.e for r in running_sum_before(df, ["g"], "pos", [], "x", "e", block=4).collect()}
+    assert got_sum == want_sum
+    want_fill = {(r.g, r.pos): r.s for r in df.select(
+        "g", "pos", F.last("s", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s")
+    ).collect()}
+    got_fill = {(r.g, r.pos): r.s for r in fill_forward(df, ["g"], "pos", ["s"], block=4).collect()}
+    assert got_fill == want_fill

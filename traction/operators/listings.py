@@ -8,16 +8,19 @@ entities, apostrophes and trailing blanks exactly as captured.
 
 Every step is a column expression over the page (``regexp_extract_all`` and
 ``posexplode``), so pages are cut in parallel with no shuffle; only the
-optional link inheritance (``link_carry_forward``) shuffles, by page.
+optional link inheritance (``link_carry_forward``) shuffles, by page and
+block of rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from traction.operators.windows import fill_forward
+
 
 @dataclass(frozen=True)
 class ListingMarkup:
@@ -38,6 +41,7 @@ class ListingMarkup:
 
 
 MARKUP = ListingMarkup()
+LINK_COLUMNS = ("discord", "twitter", "project_url")
 
 
 def _extract_or_null(text: Column, pattern: str) -> Column:
@@ -94,14 +98,14 @@ def listing_links(listings: DataFrame) -> DataFrame:
 def link_carry_forward(links: DataFrame) -> DataFrame:
     """Fill a row's missing link with the nearest one above it on the same page.
 
-    Each page is one window partition of a few dozen rows, so the shuffle is by
-    page and no partition grows with the table.
+    Values never cross pages. The fill runs in blocks of consecutive rows, so
+    even a page holding a large share of all listings is filled in parallel.
     """
-    w = Window.partitionBy("page_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    return links.select(
-        "page_id",
+    return fill_forward(
+        links.select("page_id", "pos", "discord", "twitter", "project_url"),
+        ["page_id"],
         "pos",
-        *[F.last(c, ignorenulls=True).over(w).alias(c) for c in ("discord", "twitter", "project_url")],
+        LINK_COLUMNS,
     )
 
 
@@ -134,10 +138,7 @@ def listing_items(listings: DataFrame, carry_links: bool = False, clean_handles:
         site.alias("project_url"),
     )
     if carry_links:
-        w = Window.partitionBy("page_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-        shaped = shaped.withColumns(
-            {c: F.last(c, ignorenulls=True).over(w) for c in ("discord", "twitter", "project_url")}
-        )
+        shaped = fill_forward(shaped, ["page_id"], "pos", LINK_COLUMNS)
     if clean_handles:
         shaped = shaped.withColumn("twitter", clean_handle(F.col("twitter")))
     return shaped.select(
