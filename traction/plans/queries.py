@@ -168,7 +168,10 @@ def _passing_assets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def asset_extract(spark: SparkSession, base: str) -> DataFrame:
-    return assets.asset_extract(_parsed_assets(spark, base))
+    """Assets of every usable response; unusable responses are written to a rejects table."""
+    parsed = _parsed_assets(spark, base)
+    assets.body_rejects(parsed).write.parquet(f"{scratch_path(spark, 'asset_extract')}/rejects")
+    return assets.asset_extract(parsed)
 
 
 def asset_flatten(spark: SparkSession, base: str) -> DataFrame:
@@ -330,7 +333,8 @@ def table_scan(spark: SparkSession, base: str) -> DataFrame:
 
 def sql_source(spark: SparkSession, base: str) -> DataFrame:
     """Mentions since a date, selected by SQL text with the date bound by name."""
-    load(spark, base, "mentions").createOrReplaceTempView("mentions")
+    for table in ("nft_items", "profiles", "mentions", "statuses"):
+        load(spark, base, table).createOrReplaceTempView(table)
     return spark.sql(
         "SELECT * FROM mentions WHERE twit_creation_date >= :since",
         args={"since": to_date(SQL_SOURCE_SINCE)},
@@ -414,7 +418,8 @@ def ratings_sink(spark: SparkSession, base: str) -> DataFrame:
 def publish_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Publish ratings as messages, then read the messages back and decode them."""
     root = scratch_path(spark, "publish_ratings")
-    messages.publish_ratings(_ratings_for_serving(spark, base), f"{root}/messages")
+    rejected = messages.publish_ratings(_ratings_for_serving(spark, base), f"{root}/messages")
+    rejected.write.parquet(f"{root}/rejects")
     sent = spark.read.parquet(f"{root}/messages")
     decoded = messages.decode_messages(sent)
     return decoded.select("uuid", "item_name", "twitter", "url", "rating")
@@ -425,7 +430,9 @@ def _topic(spark: SparkSession, base: str) -> DataFrame:
 
 
 def consume_ratings(spark: SparkSession, base: str) -> DataFrame:
-    accepted, _ = messages.consume_ratings(_topic(spark, base))
+    """Accepted rating messages; rejected ones are routed to their own table."""
+    accepted, rejected = messages.consume_ratings(_topic(spark, base))
+    rejected.write.parquet(f"{scratch_path(spark, 'consume_ratings')}/message_rejects")
     return accepted.select("msg_partition", "msg_offset", "uuid", "item_name", "twitter", "url", "rating")
 
 
