@@ -108,3 +108,23 @@ def test_influence_rank_orders_accounts(spark, sf0001):
     scores = [r.rank for r in ranked]
     assert scores == sorted(scores, reverse=True)
     assert sum(scores) == pytest.approx(1.0)
+
+
+def test_influencer_mentions_counts_posts_by_top_accounts(spark, sf0001):
+    import re
+
+    got = {r.uuid: r.influencer_posts for r in queries.influencer_mentions(spark, sf0001).collect()}
+    items = queries.load(spark, sf0001, "nft_items").collect()
+    assert set(got) == {r.uuid for r in items}
+    ranked = queries.influence_rank(spark, sf0001).collect()
+    leaders = {r.id for r in ranked[:100]}
+    posts = post_ops.latest_posts(queries.load(spark, sf0001, "posts")).collect()
+    for item in items:
+        handle = (item.twitter or "").lower()
+        want = 0
+        if handle:
+            want = len({
+                p.post_id for p in posts
+                if p.user_id in leaders and handle in set(re.findall(r"[a-z0-9_]+", p.text.lower()))
+            })
+        assert got[item.uuid] == want, item.uuid

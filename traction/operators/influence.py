@@ -102,3 +102,41 @@ def influence_rank(posts: DataFrame, accounts: DataFrame, damping: float = DAMPI
         F.coalesce("mentioned_by", F.lit(0)).cast("bigint").alias("mentioned_by"),
         F.coalesce("mentions", F.lit(0)).cast("bigint").alias("mentions"),
     ).orderBy(F.col("rank").desc(), F.col("id").asc())
+
+
+# Accounts counted as influencers: the most influential by rank.
+TOP_INFLUENCERS = 100
+
+
+def influencer_mentions(
+    items: DataFrame,
+    posts: DataFrame,
+    accounts: DataFrame,
+    top: int = TOP_INFLUENCERS,
+    damping: float = DAMPING,
+    iterations: int = ITERATIONS,
+) -> DataFrame:
+    """Per stored item: distinct landed posts naming its handle written by a top influencer.
+
+    Influencers are the ``top`` accounts by PageRank over who names whom. The
+    influencer set is a top-n (bounded by ``top``), so it is broadcast; the
+    handle set is broadcast behind the usual row bound. Items without such
+    posts get 0. This fills the stored ``twitter_popular_followers``-style
+    signal with a measured value.
+    """
+    edges = cut_lineage(mention_edges(posts, accounts))
+    ranks = pagerank(edges, damping, iterations)
+    leaders = ranks.orderBy(F.col("rank").desc(), F.col("id").asc()).limit(top).select(F.col("id").alias("user_id"))
+    handles = (
+        items.where(F.col("twitter").isNotNull() & (F.col("twitter") != ""))
+        .select(F.lower("twitter").alias("handle"))
+        .distinct()
+    )
+    named = posts.select("post_id", "user_id", F.explode(handle_tokens(F.col("text"))).alias("handle"))
+    by_leaders = named.join(F.broadcast(leaders), "user_id", "left_semi").join(broadcast_if_small(handles), "handle")
+    counts = by_leaders.groupBy("handle").agg(F.count_distinct("post_id").alias("influencer_posts"))
+    return (
+        items.select("uuid", "twitter", F.lower("twitter").alias("handle"))
+        .join(counts, "handle", "left")
+        .select("uuid", "twitter", F.coalesce("influencer_posts", F.lit(0)).cast("bigint").alias("influencer_posts"))
+    )

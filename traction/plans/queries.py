@@ -499,6 +499,12 @@ def influence_rank(spark: SparkSession, base: str) -> DataFrame:
     return influence.influence_rank(landed, load(spark, base, "accounts"))
 
 
+def influencer_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """Per stored item, landed posts naming it that were written by the 100 most influential accounts."""
+    landed = posts.latest_posts(load(spark, base, "posts"))
+    return influence.influencer_mentions(load(spark, base, "nft_items"), landed, load(spark, base, "accounts"))
+
+
 def rating_run(spark: SparkSession, base: str) -> DataFrame:
     """The whole scheduled run over a warehouse seeded with the stored history."""
     wh = _warehouse(spark, "rating_run")
