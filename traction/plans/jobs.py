@@ -222,9 +222,8 @@ def rating_run(
     """
     as_of = to_date(as_of)
     warehouse.init()
-    listed, _ = discover_listing_items(warehouse, inputs.listing_pages)
-    found, _ = discover_asset_items(warehouse, inputs.asset_pages)
-    del listed, found
+    discover_listing_items(warehouse, inputs.listing_pages)
+    discover_asset_items(warehouse, inputs.asset_pages)
     # Like every scheduled run, enrichment covers all stored items, old ones included.
     items = warehouse.table("nft_items")
     enrich_item_profiles(warehouse, items, inputs.accounts, run_id, as_of)
