@@ -145,7 +145,7 @@ def handle_post_pairs(posts: DataFrame, items: DataFrame) -> DataFrame:
     return pairs.join(broadcast_if_small(handles), "handle").select("handle", "post_id").distinct()
 
 
-# ---------------------------------------------------------------- oracle SQL (DuckDB)
+# ---------------------------------------------------------------- the same questions in SQL (DuckDB), checked by the tests
 
 # A social date as DuckDB reads it: exact shape, English abbreviations, +0000.
 _SOCIAL_TS_SQL = """

@@ -290,7 +290,7 @@ def ratings_by_item_type(ratings: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- oracle SQL (DuckDB)
+# ---------------------------------------------------------------- the same questions in SQL (DuckDB), checked by the tests
 
 # Profile and mention terms by window ranking and plain aggregates: an
 # independent formulation of the first-snapshot rule and the counts.

@@ -47,6 +47,15 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_landed(spark, base, name)
 
 
+def load_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Landed posts, spread over the cluster's cores when the files have fewer splits than cores.
+
+    Used where CPU-heavy per-row work (tokenising, pattern matching) comes
+    before any shuffle; jobs that first deduplicate posts shuffle anyway.
+    """
+    return spread(load(spark, base, "posts"), ["post_id"])
+
+
 def stored_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The stored items, profiles and mentions of the folder."""
     return load(spark, base, "nft_items"), load(spark, base, "profiles"), load(spark, base, "mentions")
@@ -254,13 +263,13 @@ def account_growth(spark: SparkSession, base: str) -> DataFrame:
 
 
 def post_dates(spark: SparkSession, base: str) -> DataFrame:
-    return posts.post_dates(load(spark, base, "posts"))
+    return posts.post_dates(load_posts(spark, base))
 
 
 def post_date_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Posts whose creation time cannot be read, written to their own table and read back."""
     path = f"{scratch_path(spark, 'post_date_quarantine')}/quarantine"
-    posts.post_date_quarantine(load(spark, base, "posts")).write.parquet(path)
+    posts.post_date_quarantine(load_posts(spark, base)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -282,7 +291,7 @@ def search_mentions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_sentiment(spark: SparkSession, base: str) -> DataFrame:
-    landed = spread(load(spark, base, "posts"), ["post_id"])
+    landed = load_posts(spark, base)
     scored = sentiment.score_sentiment(landed, load(spark, base, "opinion_words"))
     return scored.select("post_id", "pos_count", "neg_count", "sentiment")
 
@@ -315,7 +324,7 @@ def sentiment_median_approx(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_mentioned_handles_approx(spark: SparkSession, base: str) -> DataFrame:
-    return mentions.top_mentioned_handles_approx(load(spark, base, "posts"), load(spark, base, "nft_items"))
+    return mentions.top_mentioned_handles_approx(load_posts(spark, base), load(spark, base, "nft_items"))
 
 
 # ---------------------------------------------------------------- warehouse jobs
