@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traction.functions.text import WORD_TOKEN_REGEX, ngrams, word_tokens
+from traction.operators.common import cut_lineage
 
 MAX_INLINE_ENTRIES = 1000
 
@@ -127,7 +128,9 @@ def score_joined(df: DataFrame, opinion_words: DataFrame, text_col: str = "text"
     per_phrase = entries.groupBy("phrase").agg(
         F.count_if(F.col("polarity") == 1).alias("p"), F.count_if(F.col("polarity") == -1).alias("q")
     )
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    # Row ids are read by two branches (the n-gram join and the join back), so the
+    # tagged rows are checkpointed once: both see the same id for the same row.
+    keyed = cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()))
     toks = word_tokens(F.col(text_col))
     grams = F.concat(*[ngrams(toks, n) for n in sorted(lengths)]) if len(lengths) > 1 else ngrams(toks, lengths[0])
     exploded = keyed.select("_row", F.explode(grams).alias("phrase"))
