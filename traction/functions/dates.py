@@ -68,6 +68,7 @@ def days_between(as_of: _dt.date | str, c: Column | str) -> Column:
 
 
 def to_date(value: _dt.date | str) -> _dt.date:
+    """A date from a date, datetime or ISO ``yyyy-MM-dd`` text."""
     if isinstance(value, _dt.datetime):
         return value.date()
     if isinstance(value, _dt.date):

@@ -76,26 +76,32 @@ def rating_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profile_first(spark: SparkSession, base: str) -> DataFrame:
+    """Registration date and followers of each item's first stored snapshot (lowest run)."""
     return scoring.profile_first(load(spark, base, "profiles"))
 
 
 def statuses_sum(spark: SparkSession, base: str) -> DataFrame:
+    """Sum of stored status counts over all of an item's snapshots, as the rating uses it."""
     return scoring.statuses_sum(load(spark, base, "profiles"))
 
 
 def sentiment_avg(spark: SparkSession, base: str) -> DataFrame:
+    """Mean stored mention sentiment per item."""
     return scoring.sentiment_avg(load(spark, base, "mentions"))
 
 
 def mention_count(spark: SparkSession, base: str) -> DataFrame:
+    """Stored mention rows per item, repeats included."""
     return scoring.mention_count(load(spark, base, "mentions"))
 
 
 def mention_count_recent(spark: SparkSession, base: str) -> DataFrame:
+    """Stored mention rows per item dated less than seven days before the run date."""
     return scoring.mention_count_recent(load(spark, base, "mentions"), AS_OF)
 
 
 def mentions_limit(spark: SparkSession, base: str) -> DataFrame:
+    """The first 1,000 stored mentions in a fixed order (the capped input of the live scorer)."""
     return scoring.mentions_limit(load(spark, base, "mentions"), 1000)
 
 
@@ -106,27 +112,33 @@ def rate_items_capped_mentions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rate_items_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings with all profile terms from each item's newest snapshot."""
     return scoring.rate_items(*stored_tables(spark, base), as_of=AS_OF, snapshot="latest")
 
 
 def rate_items_missing_sentiment_zero(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings where items without scored mentions count as neutral."""
     return scoring.rate_items(*stored_tables(spark, base), as_of=AS_OF, missing_sentiment=0.0)
 
 
 def top_rated_items(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 highest-rated items, ranked."""
     return scoring.top_rated_items(scoring.rate_items(*stored_tables(spark, base), as_of=AS_OF), 100)
 
 
 def item_coverage_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per item type: items, and how many lack a handle, a profile or mentions, or are rated."""
     return scoring.item_coverage_report(*stored_tables(spark, base), as_of=AS_OF)
 
 
 def ratings_by_item_type(spark: SparkSession, base: str) -> DataFrame:
+    """Rating distribution per item type."""
     rated = scoring.rate_items(*stored_tables(spark, base), as_of=AS_OF, extra_item_columns=("item_type",))
     return scoring.ratings_by_item_type(rated)
 
 
 def row_count(spark: SparkSession, base: str) -> DataFrame:
+    """Row counts of the four warehouse tables."""
     from traction.sources.warehouse import row_count as _row_count
 
     return _row_count({t: load(spark, base, t) for t in ("nft_items", "profiles", "mentions", "statuses")})
@@ -140,26 +152,32 @@ def _listings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def listing_extract(spark: SparkSession, base: str) -> DataFrame:
+    """Every listing row of the captured pages: name, description and links in page order."""
     return _listings(spark, base)
 
 
 def listing_links(spark: SparkSession, base: str) -> DataFrame:
+    """Each listing row's Discord link, Twitter handle and project site (last of each class)."""
     return listings.listing_links(_listings(spark, base))
 
 
 def link_carry_forward(spark: SparkSession, base: str) -> DataFrame:
+    """Listing links with missing ones filled from the nearest row above on the same page."""
     return listings.link_carry_forward(listings.listing_links(_listings(spark, base)))
 
 
 def listing_handles_clean(spark: SparkSession, base: str) -> DataFrame:
+    """Listing handles with query strings and trailing path parts removed."""
     return listings.listing_handles_clean(listings.listing_links(_listings(spark, base)))
 
 
 def listing_items(spark: SparkSession, base: str) -> DataFrame:
+    """Listing rows shaped as items of type '1'."""
     return listings.listing_items(_listings(spark, base))
 
 
 def assign_item_ids(spark: SparkSession, base: str) -> DataFrame:
+    """A retry-stable item key for every listing row."""
     rows = _listings(spark, base).select("page_id", "pos")
     return items.assign_item_ids(rows, items.LISTING_SOURCE)
 
@@ -184,18 +202,22 @@ def asset_extract(spark: SparkSession, base: str) -> DataFrame:
 
 
 def asset_flatten(spark: SparkSession, base: str) -> DataFrame:
+    """Marketplace assets as item fields: handle, contract address, contract date."""
     return assets.asset_flatten(assets.asset_extract(_parsed_assets(spark, base)))
 
 
 def asset_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Assets with a non-empty name and handle."""
     return _passing_assets(spark, base)
 
 
 def asset_age_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Passing assets whose contract is younger than 120 days."""
     return assets.asset_age_filter(_passing_assets(spark, base), AS_OF, 120)
 
 
 def asset_page_quota(spark: SparkSession, base: str) -> DataFrame:
+    """Per crawl, whole pages in order until 100 assets have passed the filter."""
     parsed = _parsed_assets(spark, base)
     passing = assets.asset_filter(assets.asset_flatten(assets.asset_extract(parsed)))
     kept = assets.asset_page_quota(parsed, passing, 100)
@@ -206,14 +228,17 @@ def asset_page_quota(spark: SparkSession, base: str) -> DataFrame:
 
 
 def asset_items(spark: SparkSession, base: str) -> DataFrame:
+    """Passing assets shaped as items of type '2'."""
     return assets.asset_items(_passing_assets(spark, base))
 
 
 def asset_page_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Response pages that repeat an earlier page of the same crawl."""
     return assets.asset_page_repeats(load(spark, base, "asset_pages"))
 
 
 def items_union(spark: SparkSession, base: str) -> DataFrame:
+    """Listing and asset items in one items-shaped set."""
     return items.items_union(
         listings.listing_items(_listings(spark, base)), assets.asset_items(_passing_assets(spark, base))
     )
@@ -223,6 +248,7 @@ def items_union(spark: SparkSession, base: str) -> DataFrame:
 
 
 def item_handles(spark: SparkSession, base: str) -> DataFrame:
+    """The enrichment work list: every stored item's key and handle."""
     return items.item_handles(load(spark, base, "nft_items"))
 
 
@@ -233,10 +259,12 @@ def item_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shared_handle_items(spark: SparkSession, base: str) -> DataFrame:
+    """Handles shared by several stored items."""
     return items.shared_handle_items(load(spark, base, "nft_items"))
 
 
 def rerun_duplicate_items(spark: SparkSession, base: str) -> DataFrame:
+    """Projects stored more than once under different keys."""
     return items.rerun_duplicate_items(load(spark, base, "nft_items"))
 
 
@@ -244,18 +272,22 @@ def rerun_duplicate_items(spark: SparkSession, base: str) -> DataFrame:
 
 
 def profile_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored item's handle matched to its newest landed account snapshot."""
     return accounts.profile_lookup(load(spark, base, "nft_items"), load(spark, base, "accounts"))
 
 
 def failed_handle_lookups(spark: SparkSession, base: str) -> DataFrame:
+    """Stored items whose handle is missing or matches no landed account."""
     return accounts.failed_handle_lookups(load(spark, base, "nft_items"), load(spark, base, "accounts"))
 
 
 def profile_age(spark: SparkSession, base: str) -> DataFrame:
+    """Registration dates (status and account readings) and age of each landed snapshot."""
     return accounts.profile_age(load(spark, base, "accounts"), AS_OF)
 
 
 def account_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Follower change of each account between its first and latest snapshot."""
     return accounts.account_growth(load(spark, base, "accounts"))
 
 
@@ -263,6 +295,7 @@ def account_growth(spark: SparkSession, base: str) -> DataFrame:
 
 
 def post_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Each landed post's UTC creation date, the sentinel when unreadable."""
     return posts.post_dates(load_posts(spark, base))
 
 
@@ -274,6 +307,7 @@ def post_date_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 
 def item_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct (item, account, handle) triples of items with a stored profile."""
     return posts.item_accounts(load(spark, base, "nft_items"), load(spark, base, "profiles"))
 
 
@@ -283,14 +317,17 @@ def _item_accounts_and_posts(spark: SparkSession, base: str):
 
 
 def enrich_timelines(spark: SparkSession, base: str) -> DataFrame:
+    """Each item account's 20 newest landed posts."""
     return posts.enrich_timelines(*_item_accounts_and_posts(spark, base), per_account=20)
 
 
 def search_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """For each item handle, its 15 newest landed posts naming it, joined back to the items."""
     return posts.search_mentions(*_item_accounts_and_posts(spark, base), per_query=15)
 
 
 def score_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Each landed post's opinion counts and score in [-1, 1]."""
     landed = load_posts(spark, base)
     scored = sentiment.score_sentiment(landed, load(spark, base, "opinion_words"))
     return scored.select("post_id", "pos_count", "neg_count", "sentiment")
@@ -300,30 +337,37 @@ def score_sentiment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mentions_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Stored mentions collapsed to one row per item and post, with the number of copies."""
     return mentions.mentions_dedup(load(spark, base, "mentions"))
 
 
 def mention_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Daily mention rows and distinct posts per item."""
     return mentions.mention_daily_counts(load(spark, base, "mentions"))
 
 
 def sentiment_daily_avg(spark: SparkSession, base: str) -> DataFrame:
+    """Daily mean mention sentiment per item."""
     return mentions.sentiment_daily_avg(load(spark, base, "mentions"))
 
 
 def item_new_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Each stored item's own posts from the last seven days."""
     return mentions.item_new_posts(load(spark, base, "nft_items"), load(spark, base, "statuses"), AS_OF)
 
 
 def distinct_mentions_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct mentioning posts per item (HyperLogLog++)."""
     return mentions.distinct_mentions_approx(load(spark, base, "mentions"))
 
 
 def sentiment_median_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median mention sentiment per item."""
     return mentions.sentiment_median_approx(load(spark, base, "mentions"))
 
 
 def top_mentioned_handles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 item handles named by the most landed posts, estimated in one pass."""
     return mentions.top_mentioned_handles_approx(load_posts(spark, base), load(spark, base, "nft_items"))
 
 
@@ -357,11 +401,13 @@ def append_validated(spark: SparkSession, base: str) -> DataFrame:
 
 
 def discover_listing_items(spark: SparkSession, base: str) -> DataFrame:
+    """The listing discovery job: keyed, validated type-1 items appended to a fresh items table."""
     accepted, _ = jobs.discover_listing_items(_warehouse(spark, "discover_listing_items"), load(spark, base, "listing_pages"))
     return accepted
 
 
 def discover_asset_items(spark: SparkSession, base: str) -> DataFrame:
+    """The marketplace discovery job: keyed type-2 items appended to a fresh items table."""
     accepted, _ = jobs.discover_asset_items(_warehouse(spark, "discover_asset_items"), load(spark, base, "asset_pages"))
     return accepted
 
@@ -375,20 +421,24 @@ def _enrich(spark: SparkSession, base: str, reg_from: str) -> DataFrame:
 
 
 def enrich_item_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """The profile enrichment job (run 92), read back from the profiles table it appended to."""
     return _enrich(spark, base, "status")
 
 
 def enrich_profiles_account_reg(spark: SparkSession, base: str) -> DataFrame:
+    """Profile enrichment dated by the account's creation date instead of its newest status."""
     return _enrich(spark, base, "account")
 
 
 def land_posts(spark: SparkSession, base: str) -> DataFrame:
+    """Landed posts merged into a deduplicated posts table, read back."""
     wh = _warehouse(spark, "land_posts")
     landed = jobs.land_posts(wh, load(spark, base, "posts"))
     return landed.drop("created_at")
 
 
 def accounts_current_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Landed snapshots upserted into a current-accounts table, read back."""
     return jobs.accounts_current_upsert(_warehouse(spark, "accounts_current"), load(spark, base, "accounts"))
 
 
@@ -404,10 +454,12 @@ def _collect(spark: SparkSession, base: str, which: str) -> DataFrame:
 
 
 def collect_item_statuses(spark: SparkSession, base: str) -> DataFrame:
+    """The timeline job: newest posts per item account, dated and scored, appended and read back."""
     return _collect(spark, base, "statuses")
 
 
 def collect_item_mentions(spark: SparkSession, base: str) -> DataFrame:
+    """The search job: posts naming each item's handle, dated and scored, appended and read back."""
     return _collect(spark, base, "mentions")
 
 
@@ -419,6 +471,7 @@ def _ratings_for_serving(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ratings_sink(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings written to a fresh serving table (typed, checked, rounded) and read back."""
     root = scratch_path(spark, "ratings_sink")
     serving.ratings_sink(spark, _ratings_for_serving(spark, base), f"{root}/ratings", f"{root}/ratings_rejects")
     return spark.read.schema(serving.RATINGS).parquet(f"{root}/ratings")
@@ -446,6 +499,7 @@ def consume_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def message_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Rating messages the consumer cannot accept, each with its reason."""
     _, rejected = messages.consume_ratings(_topic(spark, base))
     return rejected
 
@@ -461,6 +515,7 @@ def serving_latest_rating(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_ratings_to_table(spark: SparkSession, base: str) -> DataFrame:
+    """Rating messages streamed into a serving table, read back when the stream is done."""
     root = scratch_path(spark, "stream_ratings")
     stream = messages.read_topic_stream(spark, base, glob="rating_messages.parquet")
     for query in messages.stream_ratings_to_table(stream, f"{root}/serving", f"{root}/rejects", f"{root}/checkpoint"):
@@ -481,6 +536,7 @@ def stream_mention_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_post_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Landed posts scored as a stream into a table, read back when the stream is done."""
     root = scratch_path(spark, "stream_post_sentiment")
     lexicon = sentiment.load_inline(load(spark, base, "opinion_words"))
     if lexicon is None:
