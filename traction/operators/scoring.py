@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from traction.functions.dates import days_between, to_date
+from traction.functions.dates import days_between, sentinel_date, to_date
 
 AS_OF = _dt.date(2024, 1, 30)
 
@@ -265,8 +265,6 @@ def item_coverage_report(
     items: DataFrame, profiles: DataFrame, mentions: DataFrame, as_of=AS_OF
 ) -> DataFrame:
     """Per item type: how many items can be rated, and why the others cannot."""
-    from traction.functions.dates import sentinel_date
-
     f = rating_features(items, profiles, mentions, as_of, extra_item_columns=("item_type",))
     flags = f.withColumn("rating", rating_from_features(as_of))
     is_rated = F.col("rating").isNotNull()
