@@ -63,3 +63,27 @@ def test_enrichment_rerun_appends_again(spark, sf0001, tmp_path):
     jobs.enrich_item_profiles(wh, items, accounts, run_id=92)
     assert wh.table("profiles").count() == 2 * first.count()
     assert first.count() + failed.count() == items.count()
+
+
+def test_rating_run_covers_history_and_new_items(spark, sf0001, tmp_path):
+    from traction.operators import scoring
+
+    stored = ("nft_items", "profiles", "statuses", "mentions")
+    history = {t: f"{sf0001}/{t}.parquet" for t in stored}
+    wh = Warehouse(spark, str(tmp_path / "wh"), history=history)
+    inputs = jobs.RunInputs(
+        listing_pages=queries.load(spark, sf0001, "listing_pages"),
+        asset_pages=queries.load(spark, sf0001, "asset_pages"),
+        accounts=queries.load(spark, sf0001, "accounts"),
+        posts=queries.load(spark, sf0001, "posts"),
+        opinion_words=queries.load(spark, sf0001, "opinion_words"),
+    )
+    served = jobs.rating_run(spark, wh, inputs, run_id=92, message_path=wh.path("topic"))
+    items = wh.table("nft_items")
+    new_items = items.count() - queries.load(spark, sf0001, "nft_items").count()
+    assert new_items == queries.discover_listing_items(spark, sf0001).count() + queries.discover_asset_items(spark, sf0001).count()
+    rejected = spark.read.parquet(wh.path("ratings_rejects")).count()
+    assert served.count() + rejected == items.count()
+    assert {r.run_id for r in wh.table("profiles").where("run_id = 92").select("run_id").distinct().collect()} == {92}
+    want = scoring.rate_items(items, wh.table("profiles"), wh.table("mentions")).where("rating IS NOT NULL").count()
+    assert served.where("rating IS NOT NULL").count() == want

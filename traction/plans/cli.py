@@ -1,7 +1,7 @@
 """Command line for the scheduled jobs (runs under ``spark-submit`` or plain Python).
 
     python -m traction.plans.cli rate  --tables DIR --out PATH [--as-of 2024-01-30]
-    python -m traction.plans.cli run   --tables DIR --warehouse PATH --run-id N [--as-of ...] [--seed]
+    python -m traction.plans.cli run   --tables DIR --warehouse PATH --run-id N [--as-of ...] [--history]
     python -m traction.plans.cli query NAME --tables DIR --out PATH
 
 ``--tables`` is a folder of ``<table>.parquet`` inputs. Outputs are written
@@ -33,7 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", type=int, required=True)
     run.add_argument("--as-of", default=str(scoring.AS_OF))
     run.add_argument("--database", default=None)
-    run.add_argument("--seed", action="store_true", help="first append the stored history from --tables")
+    run.add_argument("--history", action="store_true", help="attach the stored tables of --tables as read-only history")
 
     query = sub.add_parser("query", help="run one named query")
     query.add_argument("name")
@@ -51,10 +51,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "query":
         getattr(queries, args.name)(spark, args.tables).write.parquet(args.out)
     else:
-        wh = Warehouse(spark, args.warehouse, database=args.database).init()
-        if args.seed:
-            for table in ("nft_items", "profiles", "statuses", "mentions"):
-                wh.append(table, queries.load(spark, args.tables, table))
+        history = None
+        if args.history:
+            stored = ("nft_items", "profiles", "statuses", "mentions")
+            history = {t: f"{args.tables.rstrip('/')}/{t}.parquet" for t in stored}
+        wh = Warehouse(spark, args.warehouse, database=args.database, history=history).init()
         inputs = jobs.RunInputs(
             listing_pages=queries.load(spark, args.tables, "listing_pages"),
             asset_pages=queries.load(spark, args.tables, "asset_pages"),

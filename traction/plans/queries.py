@@ -571,11 +571,13 @@ def influencer_mentions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rating_run(spark: SparkSession, base: str) -> DataFrame:
-    """The whole scheduled run over a warehouse seeded with the stored history."""
-    wh = _warehouse(spark, "rating_run")
-    for table in ("nft_items", "profiles", "statuses", "mentions"):
-        wh.create_if_missing(table)
-        wh.append(table, load(spark, base, table))
+    """The whole scheduled run over a warehouse whose history is the folder's stored tables.
+
+    The stored tables are attached read-only; the run's appends go to a fresh
+    warehouse folder, so nothing is copied.
+    """
+    history = {t: f"{base.rstrip('/')}/{t}.parquet" for t in ("nft_items", "profiles", "statuses", "mentions")}
+    wh = Warehouse(spark, scratch_path(spark, "rating_run"), history=history)
     inputs = jobs.RunInputs(
         listing_pages=load(spark, base, "listing_pages"),
         asset_pages=load(spark, base, "asset_pages"),
