@@ -86,4 +86,5 @@ def test_rating_run_covers_history_and_new_items(spark, sf0001, tmp_path):
     assert served.count() + rejected == items.count()
     assert {r.run_id for r in wh.table("profiles").where("run_id = 92").select("run_id").distinct().collect()} == {92}
     want = scoring.rate_items(items, wh.table("profiles"), wh.table("mentions")).where("rating IS NOT NULL").count()
-    assert served.where("rating IS NOT NULL").count() == want
+    rejected_rated = spark.read.parquet(wh.path("ratings_rejects")).where("rating IS NOT NULL").count()
+    assert served.where("rating IS NOT NULL").count() + rejected_rated == want
