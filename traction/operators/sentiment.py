@@ -82,9 +82,39 @@ def phrase_pattern(phrases: tuple[str, ...]) -> str:
     token count cannot both match at one position, so the number of matches
     is the number of occurrences.
     """
-    separator = f"[^{WORD_CHARS}]+"
-    alternatives = "|".join(p.replace(" ", separator) for p in sorted(phrases, key=len, reverse=True))
-    return f"(?<![{WORD_CHARS}])(?=(?:{alternatives})(?![{WORD_CHARS}]))"
+    return f"(?<![{WORD_CHARS}])(?=(?:{_trie_pattern(phrases)})(?![{WORD_CHARS}]))"
+
+
+def _trie_pattern(phrases: tuple[str, ...]) -> str:
+    """An alternation of ``phrases`` factored by common prefixes (a character trie).
+
+    At a position that starts no phrase the regex engine fails after one
+    character instead of trying every phrase in turn, so matching cost
+    barely grows with the lexicon. A space stands for any run of non-word
+    characters. Phrase characters are letters, digits, ``_`` and spaces, so
+    nothing needs escaping.
+    """
+    trie: dict = {}
+    for phrase in phrases:
+        node = trie
+        for ch in phrase:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def emit(node: dict) -> str:
+        branches = []
+        for ch in sorted(node, key=lambda c: (c == "", c)):
+            if ch == "":
+                continue
+            atom = f"[^{WORD_CHARS}]+" if ch == " " else ch
+            branches.append(atom + emit(node[ch]))
+        ends_here = "" in node
+        if not branches:
+            return ""
+        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+        return f"(?:{body})?" if ends_here else body
+
+    return emit(trie)
 
 
 def _count(lowered: Column, phrases: tuple[str, ...]) -> Column:
