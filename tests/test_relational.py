@@ -31,6 +31,7 @@ CASES = [
     ("item_lookup", items.ITEM_LOOKUP_SQL),
     ("row_count", warehouse.ROW_COUNT_SQL),
     ("sql_source", warehouse.SQL_SOURCE_SQL),
+    ("stale_profile_accounts", accounts.STALE_PROFILE_ACCOUNTS_SQL),
 ]
 
 

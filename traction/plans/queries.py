@@ -286,6 +286,13 @@ def profile_age(spark: SparkSession, base: str) -> DataFrame:
     return accounts.profile_age(load(spark, base, "accounts"), AS_OF)
 
 
+def stale_profile_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Items whose newest stored profile names another account than their handle finds now."""
+    return accounts.stale_profile_accounts(
+        load(spark, base, "nft_items"), load(spark, base, "profiles"), load(spark, base, "accounts")
+    )
+
+
 def account_growth(spark: SparkSession, base: str) -> DataFrame:
     """Follower change of each account between its first and latest snapshot."""
     return accounts.account_growth(load(spark, base, "accounts"))
