@@ -9,6 +9,8 @@ they read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,6 +58,18 @@ def load_posts(spark: SparkSession, base: str) -> DataFrame:
     return spread(load(spark, base, "posts"), ["post_id"])
 
 
+def stream_source(base: str, name: str) -> tuple[str, str | None]:
+    """Folder and file filter to stream table ``name`` from.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    single ``<name>.parquet`` file is streamed from its folder, filtered by name.
+    """
+    path = f"{base.rstrip('/')}/{name}.parquet"
+    if os.path.isdir(path):
+        return path, None
+    return base, f"{name}.parquet"
+
+
 def stored_tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The stored items, profiles and mentions of the folder."""
     return load(spark, base, "nft_items"), load(spark, base, "profiles"), load(spark, base, "mentions")
@@ -524,7 +538,7 @@ def serving_latest_rating(spark: SparkSession, base: str) -> DataFrame:
 def stream_ratings_to_table(spark: SparkSession, base: str) -> DataFrame:
     """Rating messages streamed into a serving table, read back when the stream is done."""
     root = scratch_path(spark, "stream_ratings")
-    stream = messages.read_topic_stream(spark, base, glob="rating_messages.parquet")
+    stream = messages.read_topic_stream(spark, *stream_source(base, "rating_messages"))
     for query in messages.stream_ratings_to_table(stream, f"{root}/serving", f"{root}/rejects", f"{root}/checkpoint"):
         query.awaitTermination()
     return spark.read.parquet(f"{root}/serving")
@@ -533,7 +547,7 @@ def stream_ratings_to_table(spark: SparkSession, base: str) -> DataFrame:
 def stream_mention_counts(spark: SparkSession, base: str) -> DataFrame:
     """Stream posts into naming pairs, then write the per-handle counts to a table."""
     root = scratch_path(spark, "stream_mention_counts")
-    stream = post_streams.read_posts_stream(spark, base, glob="posts.parquet")
+    stream = post_streams.read_posts_stream(spark, *stream_source(base, "posts"))
     query = post_streams.stream_mention_pairs(
         stream, load(spark, base, "nft_items"), f"{root}/pairs", f"{root}/checkpoint"
     )
@@ -548,7 +562,7 @@ def stream_post_sentiment(spark: SparkSession, base: str) -> DataFrame:
     lexicon = sentiment.load_inline(load(spark, base, "opinion_words"))
     if lexicon is None:
         raise ValueError("the opinion lexicon is too large to score in a stream")
-    stream = post_streams.read_posts_stream(spark, base, glob="posts.parquet")
+    stream = post_streams.read_posts_stream(spark, *stream_source(base, "posts"))
     query = post_streams.stream_post_sentiment(stream, lexicon, f"{root}/scores", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/scores")
