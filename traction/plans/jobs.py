@@ -160,9 +160,14 @@ def collect_item_statuses(
     landed_posts: DataFrame,
     opinion_words: DataFrame,
     per_account: int = 20,
+    item_accounts: DataFrame | None = None,
 ) -> DataFrame:
-    """Each item account's newest posts, dated and scored, appended to ``statuses``."""
-    timeline = post_ops.enrich_timelines(post_ops.item_accounts(items, profiles), landed_posts, per_account)
+    """Each item account's newest posts, dated and scored, appended to ``statuses``.
+
+    ``item_accounts`` may pass precomputed (item, account, handle) triples.
+    """
+    accs = item_accounts if item_accounts is not None else post_ops.item_accounts(items, profiles)
+    timeline = post_ops.enrich_timelines(accs, landed_posts, per_account)
     scored = score_sentiment(timeline, opinion_words, text_col="twitter_status")
     rows = scored.select(
         "uuid", "twitter_user_id", "twitter_status", "status_creation_date",
@@ -180,9 +185,14 @@ def collect_item_mentions(
     landed_posts: DataFrame,
     opinion_words: DataFrame,
     per_query: int = 15,
+    item_accounts: DataFrame | None = None,
 ) -> DataFrame:
-    """Posts naming each item's handle, dated and scored, appended to ``mentions``."""
-    found = post_ops.search_mentions(post_ops.item_accounts(items, profiles), landed_posts, per_query)
+    """Posts naming each item's handle, dated and scored, appended to ``mentions``.
+
+    ``item_accounts`` may pass precomputed (item, account, handle) triples.
+    """
+    accs = item_accounts if item_accounts is not None else post_ops.item_accounts(items, profiles)
+    found = post_ops.search_mentions(accs, landed_posts, per_query)
     scored = score_sentiment(found, opinion_words, text_col="twit_text")
     rows = scored.select(
         "uuid", "twitter_user_id", "twit_text", "twit_creation_date",
@@ -230,8 +240,9 @@ def rating_run(
     # Both collection jobs read the landed posts: resolve the keyed log once.
     landed = _stage(land_posts(warehouse, inputs.posts))
     profiles = warehouse.table("profiles")
-    collect_item_statuses(warehouse, items, profiles, landed, inputs.opinion_words)
-    collect_item_mentions(warehouse, items, profiles, landed, inputs.opinion_words)
+    accs = _stage(post_ops.item_accounts(items, profiles))
+    collect_item_statuses(warehouse, items, profiles, landed, inputs.opinion_words, item_accounts=accs)
+    collect_item_mentions(warehouse, items, profiles, landed, inputs.opinion_words, item_accounts=accs)
     ratings = scoring.rate_items(
         warehouse.table("nft_items"), warehouse.table("profiles"), warehouse.table("mentions"), as_of
     ).withColumnRenamed("project_url", "url")
