@@ -88,3 +88,23 @@ def test_rating_run_covers_history_and_new_items(spark, sf0001, tmp_path):
     want = scoring.rate_items(items, wh.table("profiles"), wh.table("mentions")).where("rating IS NOT NULL").count()
     rejected_rated = spark.read.parquet(wh.path("ratings_rejects")).where("rating IS NOT NULL").count()
     assert served.where("rating IS NOT NULL").count() + rejected_rated == want
+
+
+def test_command_line_writes_a_new_output(sf0001, tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    import pyarrow.parquet as pq
+
+    out = tmp_path / "ratings"
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": repo + os.pathsep + os.environ.get("PYTHONPATH", "")}
+    done = subprocess.run(
+        [sys.executable, "-m", "traction.plans.cli", "query", "rate_items", "--tables", sf0001, "--out", str(out)],
+        env=env, capture_output=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    table = pq.read_table(str(out))
+    assert table.num_rows == pq.read_table(os.path.join(sf0001, "nft_items.parquet")).num_rows
+    assert table.column_names == ["uuid", "item_name", "twitter", "project_url", "rating"]
