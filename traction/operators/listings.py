@@ -116,6 +116,7 @@ def clean_handle(raw: Column) -> Column:
 
 
 def listing_handles_clean(links: DataFrame) -> DataFrame:
+    """Each listing row's raw handle and its cleaned form."""
     return links.select(
         "page_id", "pos", F.col("twitter").alias("raw_handle"), clean_handle(F.col("twitter")).alias("handle")
     )

@@ -39,6 +39,7 @@ def post_dates(posts: DataFrame) -> DataFrame:
 
 
 def quarantine_reason(created_at: Column) -> Column:
+    """'missing' for a NULL or blank creation text, else 'unreadable'."""
     return F.when(
         created_at.isNull() | created_at.rlike(r"^\s*$"), F.lit("missing")
     ).otherwise(F.lit("unreadable"))
@@ -156,6 +157,7 @@ THEN try_strptime(substr({c}, 5), '%b %d %H:%M:%S +0000 %Y') END
 
 
 def social_ts_sql(column: str) -> str:
+    """The social-date reading of ``column`` as DuckDB SQL."""
     return _SOCIAL_TS_SQL.format(c=column)
 
 

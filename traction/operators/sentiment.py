@@ -135,6 +135,7 @@ def inline_counts(text: Column, lexicon: InlineLexicon) -> tuple[Column, Column]
 
 
 def sentiment_from_counts(pos: Column, neg: Column) -> Column:
+    """(pos - neg) / (pos + neg), and 0.0 when there is no match."""
     total = pos + neg
     return F.when(total == 0, F.lit(0.0)).otherwise((pos - neg).cast("double") / total)
 

@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments and run the chosen command in a new session."""
     args = _parser().parse_args(argv)
     spark = build_session()
     if args.command == "rate":

@@ -29,6 +29,7 @@ def rounded_rating(rating: Column) -> Column:
 
 
 def ratings_checks() -> list[tuple[Column, str]]:
+    """Checks a serving row must pass, in order, each with its reject reason."""
     checks = [(F.col(c).isNull(), f"missing {c}") for c in ("uuid", "item_name", "url")]
     checks += [(F.char_length(c) > n, f"{c} too long") for c, n in TEXT_LIMITS.items()]
     checks.append(
@@ -43,6 +44,7 @@ def check_ratings(df: DataFrame) -> DataFrame:
 
 
 def to_serving_rows(checked: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Rows that passed the checks, in the serving layout with the rounded rating."""
     return checked.where(F.col("reason").isNull()).select(
         *extra, "uuid", "item_name", "twitter", "url", rounded_rating(F.col("rating")).alias("rating")
     )

@@ -32,6 +32,7 @@ MESSAGE_KEY = ("msg_partition", "msg_offset")
 
 
 def message_checks() -> list[tuple[Column, str]]:
+    """Checks a rating must pass to travel as a message, each with its reject reason."""
     checks = [(F.col(c).isNull(), f"missing {c}") for c in ("uuid", "item_name", "url")]
     unsafe = r"[|\r\n]"
     for c in ("uuid", "item_name", "twitter", "url"):
