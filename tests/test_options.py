@@ -108,3 +108,20 @@ def test_command_line_writes_a_new_output(sf0001, tmp_path):
     table = pq.read_table(str(out))
     assert table.num_rows == pq.read_table(os.path.join(sf0001, "nft_items.parquet")).num_rows
     assert table.column_names == ["uuid", "item_name", "twitter", "project_url", "rating"]
+
+
+def test_catalogued_keyed_table_reads_without_a_shuffle(spark, odd, tmp_path, capsys):
+    from traction.plans import jobs as job_module
+
+    wh = Warehouse(spark, str(tmp_path / "wh"), database="traction_keyed", buckets=4)
+    accounts = queries.load(spark, odd, "accounts")
+    first, second = accounts.randomSplit([0.5, 0.5], seed=3)
+    job_module.accounts_current_upsert(wh, second)
+    merged = job_module.accounts_current_upsert(wh, first)
+    plain = Warehouse(spark, str(tmp_path / "plain"))
+    want = job_module.accounts_current_upsert(plain, accounts)
+    assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    merged.explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan
+    assert "Exchange" not in plan
