@@ -102,3 +102,20 @@ def test_asset_round_trip(spark):
             assert (row.project_reg_date.isoformat() if row.project_reg_date else None) == want
     passing = {(r.page_id, r.pos) for r in assets.asset_filter(assets.asset_flatten(assets.asset_extract(parsed))).collect()}
     assert passing == {(10, 0), (10, 2), (11, 1), (11, 3)}
+
+
+def test_asset_age_filter_boundaries(spark):
+    import datetime
+
+    # Made-up contract dates around the 120-day bound (run date 2024-01-30).
+    as_of = datetime.date(2024, 1, 30)
+    rows = [
+        (1, as_of - datetime.timedelta(days=119)),
+        (2, as_of - datetime.timedelta(days=120)),
+        (3, as_of + datetime.timedelta(days=5)),
+        (4, None),
+        (5, as_of),
+    ]
+    df = spark.createDataFrame(rows, "pos int, project_reg_date date")
+    kept = {r.pos for r in assets.asset_age_filter(df, as_of, 120).collect()}
+    assert kept == {1, 3, 5}
