@@ -8,6 +8,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from traction.session import checkpoint_root
+
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple (NULL lowest).
@@ -93,6 +95,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     recomputing. The cache is dropped once the checkpoint files exist, and
     the returned frame reads only those files (its lineage is cut).
     """
+    checkpoint_root(df.sparkSession)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = cached.checkpoint(eager=True)
     cached.unpersist()

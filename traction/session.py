@@ -1,12 +1,15 @@
 """Session settings and shared scratch locations.
 
 Jobs that must write (sinks, streams, upserts, lineage cuts) write under the
-shared folder the cluster names in ``spark.checkpoint.dir``. The library never
-invents a machine-local folder: on a cluster every executor must see the path.
+shared folder the cluster names in ``spark.checkpoint.dir``. Only a session that is
+a single local process may leave it unset: on a cluster every executor must see
+the path, so the library never invents a machine-local folder there.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this application."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and re.match(r"local($|\[)", sc.master):
+        root = tempfile.mkdtemp(prefix="traction-checkpoints-")  # one process: it sees its own folders
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
