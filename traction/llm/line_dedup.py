@@ -82,14 +82,18 @@ def kept_text(text: Column, keep: Column) -> Column:
     return F.when(keep.isNull(), text).otherwise(F.array_join(chosen, "\n"))
 
 
-def deduplicate_lines(docs: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``, and ``n_lines`` and ``n_dropped`` in the struct ``lines``.
+def deduplicate_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, counts: str | None = None) -> DataFrame:
+    """``docs`` with repeated lines taken out of ``text``; all other columns stay as they are.
 
-    All other columns stay as they are. Rows without an id keep their text.
+    ``counts`` names a column to add, with ``n_lines`` (before) and ``n_dropped``.
+    Rows without an id keep their text.
     """
-    bitmaps = keep_bitmaps(docs, least_chars).select(F.col("doc_id").alias("_id"), F.struct("n_lines", "n_kept", "keep").alias("_map"))
-    joined = docs.join(bitmaps, F.col("doc_id") == F.col("_id"), "left")
-    n_lines = F.coalesce("_map.n_lines", F.size(lines_of(F.col("text")))).cast("long")
-    counts = F.struct(n_lines.alias("n_lines"), (n_lines - F.coalesce("_map.n_kept", n_lines)).cast("long").alias("n_dropped"))
-    columns = [kept_text(F.col("text"), F.col("_map.keep")).alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    return joined.select(*columns, counts.alias("lines"))
+    bitmaps = keep_bitmaps(docs, least_chars)
+    joined = docs.join(bitmaps, docs["doc_id"] == bitmaps["doc_id"], "left")
+    text = kept_text(docs["text"], bitmaps["keep"]).alias("text")
+    columns = [text if name == "text" else docs[name] for name in docs.columns]
+    if counts:
+        n_lines = F.coalesce(bitmaps["n_lines"], F.size(lines_of(docs["text"]))).cast("long")
+        dropped = n_lines - F.coalesce(bitmaps["n_kept"], n_lines)
+        columns.append(F.struct(n_lines.alias("n_lines"), dropped.cast("long").alias("n_dropped")).alias(counts))
+    return joined.select(*columns)

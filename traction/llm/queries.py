@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traction.llm import decontamination, line_dedup, packing, simhash, token_counts, token_files
+from traction.llm import (
+    decontamination, licenses, line_dedup, packing, quality_rules, secrets, simhash, token_counts, token_files, toxicity,
+)
 from traction.llm.pretokens import tokenizer_json
 from traction.operators.common import cut_lineage
 from traction.session import scratch_path
@@ -55,5 +57,40 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that an earlier document has: counts and the digest of what stays."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    found = line_dedup.deduplicate_lines(docs)
+    found = line_dedup.deduplicate_lines(docs, counts="lines")
     return found.select("doc_id", "lines.n_lines", "lines.n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The quality counts of every document and whether the rules keep it."""
+    found = quality_rules.judge(_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "log_perplexity")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids is never trained on, to measure accuracy."""
+    docs = _table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    classifier = toxicity.fit(docs, _table(spark, sf_dir, "labels").where(~held_out))
+    return toxicity.score(docs, classifier).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where secrets stand in every document: counts and digest of the known forms, and all spans."""
+    found = secrets.find_secrets(_table(spark, sf_dir, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] < secrets.KINDS.index("random"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
+        for k, name in enumerate(secrets.KINDS) if name != "random"
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(secrets.span_list(known), 256).alias("base_sha256"), secrets.span_list(F.col("spans")).alias("spans")
+    )
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that every document states, and the sentences that state them."""
+    return licenses.find_licenses(_table(spark, sf_dir, "documents"))
