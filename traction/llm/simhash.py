@@ -162,7 +162,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = RA
     """
     hashed = cut_lineage(fingerprints(docs, size))
     points = cut_lineage(hashed.groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("id")))
-    components = connected_components(linked_fingerprints(points.where("id IS NOT NULL"), radius))
+    components = connected_components(cut_lineage(linked_fingerprints(points.where("id IS NOT NULL"), radius)))
     labels = points.join(components, F.col("id") == F.col("node"), "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id")
     )
