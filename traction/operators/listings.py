@@ -27,7 +27,7 @@ class ListingMarkup:
     """The markup that marks listing rows and their fields on a captured page."""
 
     # A listing row; group 1 is its inner HTML.
-    row: str = r'(?s)<tr class="text-left text-gray-800">(.*?)</tr>'
+    row: str = r'(?s)<tr(?=\s)(?=[^>]*\sclass="text-left text-gray-800")[^>]*>(.*?)</tr>'
     # The title div, start tag to first closing tag.
     title_div: str = r'(?s)<div class="text-lg font-bold text-pink-700 dark:text-gray-300"[^>]*>.*?</div>'
     # The name inside the title div: after the tag end, a newline and three tabs, up to a comment.
@@ -37,7 +37,7 @@ class ListingMarkup:
     # The description inside its div: after a newline and four tabs, up to a newline, three tabs and the closing tag.
     description: str = '(?s)600px;">\n\t\t\t\t(.*?)\n\t\t\t</div'
     # The href of every anchor, in document order.
-    href: str = r'<a\s[^>]*?href="([^"]*)"'
+    href: str = r'<a(?=\s)[^>]*?\shref="([^"]*)"'
 
 
 MARKUP = ListingMarkup()

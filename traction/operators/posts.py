@@ -94,9 +94,8 @@ def enrich_timelines(item_accounts: DataFrame, posts: DataFrame, per_account: in
     acc = item_accounts.select(
         "uuid", "twitter_user_id", F.col("twitter_user_id").try_cast("bigint").alias("account_id")
     )
-    wanted = acc.select(F.col("account_id").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
-    own = posts.join(broadcast_if_small(wanted), "user_id", "left_semi")
-    newest = top_k_per_group(own, ["user_id"], _newest_first(), per_account)
+    # Ranked before the join, so a busy author ships only a few posts per input partition.
+    newest = top_k_per_group(posts, ["user_id"], _newest_first(), per_account)
     return acc.join(newest, acc.account_id == newest.user_id).select(
         "uuid",
         "twitter_user_id",

@@ -37,6 +37,11 @@ ASSET_RESULT_COLUMNS = (
 )
 
 
+def _unstored(warehouse: Warehouse, items: DataFrame) -> DataFrame:
+    """Items whose key no earlier run has stored; keys depend on the source, not on the run."""
+    return _stage(items.join(warehouse.table("nft_items").select("uuid"), "uuid", "left_anti").select(*items.columns))
+
+
 def _stage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once in the shared checkpoint folder (cuts lineage)."""
     return cut_lineage(df)
@@ -46,12 +51,17 @@ def _stage(df: DataFrame) -> DataFrame:
 
 
 def discover_listing_items(
-    warehouse: Warehouse, listing_pages: DataFrame, carry_links: bool = False, clean_handles: bool = False
+    warehouse: Warehouse,
+    listing_pages: DataFrame,
+    carry_links: bool = False,
+    clean_handles: bool = False,
+    only_new: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Parse captured pages into type-1 items, key them, validate and append them.
 
     Returns ``(accepted, rejected)``; rejected rows carry a ``reason``
-    ('missing item_name' for a row without a name).
+    ('missing item_name' for a row without a name). ``only_new`` leaves out items
+    that are already stored.
     """
     rows = listing_ops.listing_items(
         listing_ops.listing_extract(listing_pages), carry_links=carry_links, clean_handles=clean_handles
@@ -61,6 +71,8 @@ def discover_listing_items(
     accepted = checked.where(F.col("_reason").isNull()).drop("_reason")
     rejected = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     warehouse.create_if_missing("nft_items")
+    if only_new:
+        accepted = _unstored(warehouse, accepted)
     warehouse.append("nft_items", accepted)
     write_rejects(rejected, warehouse.path("listing_rejects"))
     return accepted.select(*LISTING_RESULT_COLUMNS), rejected
@@ -72,11 +84,12 @@ def discover_asset_items(
     quota: int | None = None,
     max_age_days: int | None = None,
     as_of=scoring.AS_OF,
+    only_new: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Parse landed responses into filtered, keyed type-2 items and append them.
 
     ``quota`` applies the per-crawl page quota; ``max_age_days`` the young-
-    contract filter. Returns ``(accepted, rejected)``; unusable bodies are
+    contract filter; ``only_new`` leaves out items that are already stored. Returns ``(accepted, rejected)``; unusable bodies are
     rejected as pages with reason 'unparseable body' (or 'missing assets array').
     """
     parsed = _stage(
@@ -97,6 +110,8 @@ def discover_asset_items(
     checked = validate(keyed, "nft_items")
     accepted = checked.where(F.col("_reason").isNull()).drop("_reason")
     warehouse.create_if_missing("nft_items")
+    if only_new:
+        accepted = _unstored(warehouse, accepted)
     warehouse.append("nft_items", accepted)
     write_rejects(rejected, warehouse.path("asset_rejects"))
     return accepted.select(*ASSET_RESULT_COLUMNS), rejected
@@ -232,8 +247,8 @@ def rating_run(
     """
     as_of = to_date(as_of)
     warehouse.init()
-    discover_listing_items(warehouse, inputs.listing_pages)
-    discover_asset_items(warehouse, inputs.asset_pages)
+    discover_listing_items(warehouse, inputs.listing_pages, only_new=True)
+    discover_asset_items(warehouse, inputs.asset_pages, only_new=True)
     # Like every scheduled run, enrichment covers all stored items, old ones included.
     items = warehouse.table("nft_items")
     enrich_item_profiles(warehouse, items, inputs.accounts, run_id, as_of)
@@ -249,5 +264,5 @@ def rating_run(
     ratings = _stage(ratings)
     serving.ratings_sink(spark, ratings, warehouse.path("ratings"), warehouse.path("ratings_rejects"))
     if message_path:
-        messages.publish_ratings(ratings, message_path)
+        write_rejects(messages.publish_ratings(ratings, message_path), warehouse.path("message_rejects"))
     return spark.read.schema(serving.RATINGS).parquet(warehouse.path("ratings"))

@@ -23,7 +23,7 @@ from traction.sources import serving
 
 # A rating field: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. No blanks, no hex, no words like "Infinity".
-NUMBER_REGEX = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+NUMBER_REGEX = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 MESSAGE_KEY = ("msg_partition", "msg_offset")
 
