@@ -54,7 +54,7 @@ RULES = {
     "Unlicense": [["unlicense"]],
 }
 CONTAINED = {"BSD-2-Clause": "BSD-3-Clause"}  # the longer licence has all sentences of the shorter
-HINT = "(?i)licen[sc]e|redistribut|permission|public domain"
+HINT = "(?i)licen[sc]e|redistribut|permission|warranty|unencumbered"  # every known sentence has one of these
 SENTENCE_END = r"[.:;]+(?=\s|$)|\n\s*\n"
 LONG_LINE = r"\n(?=\s*(?:[A-Z0-9*#/-]|$))"
 
