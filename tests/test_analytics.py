@@ -104,7 +104,8 @@ def test_pagerank_matches_brute_force(spark):
 
 def test_influence_rank_orders_accounts(spark, sf0001):
     ranked = queries.influence_rank(spark, sf0001).collect()
-    assert ranked
+    ids = {r.id for r in queries.load(spark, sf0001, "accounts").select("id").collect()}
+    assert ids <= {r.id for r in ranked}
     scores = [r.rank for r in ranked]
     assert scores == sorted(scores, reverse=True)
     assert sum(scores) == pytest.approx(1.0)

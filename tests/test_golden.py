@@ -93,14 +93,20 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf0001, name, c
         assert node not in plan, f"{name} plans {node}"
 
 
-def test_broadcast_and_spread_helpers(spark):
-    from traction.operators.common import broadcast_if_small, spread
-
-    small = spark.range(10)
-    big = spark.range(100)
-    joined = spark.range(1000).join(broadcast_if_small(small, max_rows=10), "id")
-    assert joined.count() == 10
-    assert spark.range(1000).join(broadcast_if_small(big, max_rows=10), "id").count() == 100
+def test_dimension_join_deals_a_hot_key_over_many_parts(spark):
+    from traction.operators.common import join_dimension
+
+    rows = spark.range(1000).selectExpr("id", "CASE WHEN id % 10 = 0 THEN NULL WHEN id % 10 = 1 THEN 'rare' ELSE 'hot' END AS k")
+    names = spark.createDataFrame([("hot", 1), ("unused", 2)], "k string, n int")
+    joined = join_dimension(rows, names.hint("shuffle_merge"), "k", "id", "left")
+    assert joined.columns == ["k", "id", "n"]
+    assert joined.count() == 1000 and joined.where("n = 1").count() == 800
+    assert join_dimension(rows, names, "k", "id").count() == 800
+
+
+def test_spread_only_adds_partitions(spark):
+    from traction.operators.common import spread
+
     one = spark.range(100).coalesce(1)
     assert spread(one, ["id"], min_partitions=4).rdd.getNumPartitions() == 4
     many = spark.range(100).repartition(6)

@@ -126,7 +126,7 @@ def test_stream_post_sentiment_matches_batch(spark, odd, tmp_path):
 
     staged = tmp_path / "posts"
     _split_parquet(os.path.join(odd, "posts.parquet"), str(staged), 3)
-    lexicon = sentiment.load_inline(queries.load(spark, odd, "opinion_words"))
+    lexicon = sentiment.load_lexicon(queries.load(spark, odd, "opinion_words"))
     out, ckpt = str(tmp_path / "scores"), str(tmp_path / "ckpt")
     for _ in range(2):
         stream = post_streams.read_posts_stream(spark, str(staged), max_files=1)

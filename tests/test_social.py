@@ -132,17 +132,24 @@ def test_phrases_overlap_and_repeat():
     assert brute_sentiment("to the moon, to the moon!", entries)[:2] == (2, 0)
 
 
-def test_inline_and_joined_scoring_agree(spark, odd):
+def test_a_large_lexicon_scores_alike_in_batch_and_stream(spark, tmp_path):
     from traction.operators import sentiment
-
-    posts = queries.load(spark, odd, "posts").select("post_id", "text")
-    words = queries.load(spark, odd, "opinion_words")
-    inline = sentiment.score_sentiment(posts, words)
-    joined = sentiment.score_sentiment(posts, words, max_inline=0)
-    cols = ["post_id", "text", "pos_count", "neg_count", "sentiment"]
-    assert sorted(map(tuple, inline.select(cols).collect()), key=str) == sorted(
-        map(tuple, joined.select(cols).collect()), key=str
-    )
+    from traction.streaming import posts as post_streams
+
+    # Made-up words and texts for the test.
+    words = [(f"word{i}" if i % 5 else f"word{i} twice", 1 if i % 2 else -1) for i in range(5000)]
+    texts = [(i, f"Word{i} and word{i * 7} twice, word{i + 1}!") for i in range(0, 5000, 50)]
+    lexicon = spark.createDataFrame(words, "word string, polarity int")
+    source = str(tmp_path / "posts")
+    spark.createDataFrame(texts, "post_id long, text string").write.parquet(source)
+    batch = sentiment.score_sentiment(spark.read.parquet(source), lexicon).drop("text")
+    stream = post_streams.read_posts_stream(spark, source)
+    out = str(tmp_path / "scores")
+    post_streams.stream_post_sentiment(stream, sentiment.load_lexicon(lexicon), out, str(tmp_path / "ckpt")).awaitTermination()
+    entries = {(tuple(word.split()), polarity) for word, polarity in words}
+    want = sorted((i, *brute_sentiment(text, entries)) for i, text in texts)
+    assert sorted(map(tuple, batch.collect())) == want
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == want
 
 
 def test_land_posts_is_idempotent(spark, odd, tmp_path):

@@ -31,24 +31,3 @@ def handle_tokens(text: Column | str, distinct: bool = True) -> Column:
 def word_tokens(text: Column | str) -> Column:
     """Array of word tokens of a text, in order; NULL for a NULL text."""
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(WORD_TOKEN_REGEX), 0)
-
-
-def _shifted(tokens: Column, start: int, length: Column) -> Column:
-    return F.slice(tokens, F.lit(start), F.greatest(length, F.lit(0)))
-
-
-def ngrams(tokens: Column, n: int) -> Column:
-    """All runs of ``n`` consecutive tokens, each joined by a single space.
-
-    Tokens never contain a space, so the joined text identifies the run. The
-    runs are built by zipping shifted slices of the token array, so the
-    lambdas only touch their own arguments and the work is linear in the
-    number of tokens.
-    """
-    if n == 1:
-        return tokens
-    count = F.size(tokens) - F.lit(n - 1)
-    grams = _shifted(tokens, 1, count)
-    for shift in range(1, n):
-        grams = F.zip_with(grams, _shifted(tokens, shift + 1, count), lambda a, b: F.concat(a, F.lit(" "), b))
-    return grams

@@ -71,20 +71,21 @@ def spread(df: DataFrame, keys: Sequence[str] = (), min_partitions: int | None =
     return df.repartition(target, *keys) if keys else df.repartition(target)
 
 
-# Largest dimension (rows) broadcast to every task by an explicit hint.
-BROADCAST_MAX_ROWS = 2_000_000
+# Parts over which the rows of one key are dealt in a join to a dimension.
+KEY_PARTS = 32
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table with one row per ``key``, however many rows share one key.
 
-    The check reads at most ``max_rows + 1`` rows. Above the bound the frame is
-    returned unmarked and the join stays a shuffle join (adaptive execution
-    may still broadcast it if its measured size turns out small).
+    The rows of a key, and rows without one, are dealt over ``KEY_PARTS`` parts by the
+    hash of ``spread_by``, and the dimension is repeated for every part, so a
+    shuffle join never sends a hot key to one task. Spark broadcasts the dimension
+    instead when its size in bytes is within the session's threshold.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(spread_by), F.lit(KEY_PARTS)).cast("int"))
+    repeated = dimension.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))))
+    return dealt.join(repeated, [key, "_part"], how).drop("_part")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from traction.functions.text import handle_tokens
 from traction.operators.accounts import accounts_by_handle
-from traction.operators.common import broadcast_if_small, cut_lineage
+from traction.operators.common import cut_lineage, join_dimension
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -34,21 +34,27 @@ def mention_edges(posts: DataFrame, accounts: DataFrame) -> DataFrame:
     named = posts.select(
         "post_id", F.col("user_id").alias("src"), F.explode(handle_tokens(F.col("text"))).alias("handle")
     ).where(F.col("src").isNotNull())
-    pairs = named.join(broadcast_if_small(handles), "handle").where(F.col("src") != F.col("dst"))
+    pairs = join_dimension(named, handles, "handle", "post_id").where(F.col("src") != F.col("dst"))
     return pairs.groupBy("src", "dst").agg(F.count_distinct("post_id").alias("weight"))
 
 
 def pagerank(
-    edges: DataFrame, damping: float = DAMPING, iterations: int = ITERATIONS, checkpoint_every: int = 3
+    edges: DataFrame,
+    accounts: DataFrame | None = None,
+    damping: float = DAMPING,
+    iterations: int = ITERATIONS,
+    checkpoint_every: int = 3,
 ) -> DataFrame:
-    """``id, rank`` for every node of the weighted edge list.
+    """``id, rank`` for every node of the weighted edge list and every id of ``accounts``.
 
     Each iteration's ranks are cached; every ``checkpoint_every`` iterations
     (and at the end) they are checkpointed, so a lost executor recomputes at
     most that many iterations.
     """
-    nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
-    nodes = cut_lineage(nodes)
+    ends = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id")))
+    if accounts is not None:  # also those that neither name nor are named
+        ends = ends.union(accounts.select("id").where("id IS NOT NULL"))
+    nodes = cut_lineage(ends.distinct())
     n = nodes.count()
     if n == 0:
         return nodes.withColumn("rank", F.lit(0.0))
@@ -89,7 +95,7 @@ def influence_rank(posts: DataFrame, accounts: DataFrame, damping: float = DAMPI
     single task ever holds all accounts.
     """
     edges = cut_lineage(mention_edges(posts, accounts))
-    ranks = pagerank(edges, damping, iterations)
+    ranks = pagerank(edges, accounts, damping, iterations)
     inbound = edges.groupBy(F.col("dst").alias("id")).agg(
         F.count(F.lit(1)).alias("mentioned_by"), F.sum("weight").alias("mentions")
     )
@@ -119,13 +125,12 @@ def influencer_mentions(
     """Per stored item: distinct landed posts naming its handle written by a top influencer.
 
     Influencers are the ``top`` accounts by PageRank over who names whom. The
-    influencer set is a top-n (bounded by ``top``), so it is broadcast; the
-    handle set is broadcast behind the usual row bound. Items without such
+    influencer set is a top-n (bounded by ``top``), so it is broadcast. Items without such
     posts get 0. This fills the stored ``twitter_popular_followers``-style
     signal with a measured value.
     """
     edges = cut_lineage(mention_edges(posts, accounts))
-    ranks = pagerank(edges, damping, iterations)
+    ranks = pagerank(edges, accounts, damping, iterations)
     leaders = ranks.orderBy(F.col("rank").desc(), F.col("id").asc()).limit(top).select(F.col("id").alias("user_id"))
     handles = (
         items.where(F.col("twitter").isNotNull() & (F.col("twitter") != ""))
@@ -133,7 +138,7 @@ def influencer_mentions(
         .distinct()
     )
     named = posts.select("post_id", "user_id", F.explode(handle_tokens(F.col("text"))).alias("handle"))
-    by_leaders = named.join(F.broadcast(leaders), "user_id", "left_semi").join(broadcast_if_small(handles), "handle")
+    by_leaders = join_dimension(named.join(F.broadcast(leaders), "user_id", "left_semi"), handles, "handle", "post_id")
     counts = by_leaders.groupBy("handle").agg(F.count_distinct("post_id").alias("influencer_posts"))
     return (
         items.select("uuid", "twitter", F.lower("twitter").alias("handle"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from traction.functions.dates import SENTINEL_TEXT, sentinel_date, social_timestamp, utc_date
 from traction.functions.text import handle_tokens
-from traction.operators.common import broadcast_if_small, latest_by_key, top_k_per_group
+from traction.operators.common import join_dimension, latest_by_key, top_k_per_group
 from traction.schemas import KEYED_TABLES
 
 # Order in which a repeated post's copies are preferred: newest fetch first,
@@ -108,12 +108,10 @@ def enrich_timelines(item_accounts: DataFrame, posts: DataFrame, per_account: in
 def handle_hits(posts: DataFrame, handles: DataFrame) -> DataFrame:
     """``(handle, post_id, created_ts)`` for every post naming one of ``handles``.
 
-    The distinct handles are broadcast when their count is within the
-    broadcast bound, so the exploded tokens are matched in the scan stage and
-    only hits leave it; beyond the bound it is a shuffle join on the token.
+    A common word may be a handle: its posts are matched in many tasks.
     """
     tokens = posts.select("post_id", "created_ts", F.explode(handle_tokens(F.col("text"))).alias("handle"))
-    return tokens.join(broadcast_if_small(handles.select("handle").distinct()), "handle")
+    return join_dimension(tokens, handles.select("handle").distinct(), "handle", "post_id")
 
 
 def search_mentions(item_accounts: DataFrame, posts: DataFrame, per_query: int = 15) -> DataFrame:
@@ -142,7 +140,7 @@ def handle_post_pairs(posts: DataFrame, items: DataFrame) -> DataFrame:
         .distinct()
     )
     pairs = posts.select("post_id", F.explode(handle_tokens(F.col("text"))).alias("handle"))
-    return pairs.join(broadcast_if_small(handles), "handle").select("handle", "post_id").distinct()
+    return join_dimension(pairs, handles, "handle", "post_id").select("handle", "post_id").distinct()
 
 
 # ---------------------------------------------------------------- the same questions in SQL (DuckDB), checked by the tests

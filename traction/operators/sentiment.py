@@ -11,16 +11,10 @@ of consecutive tokens; matches may overlap, so in ``not bad`` both the phrase
 and ``bad`` count. Repeated ``(entry, polarity)`` pairs count once; a word
 listed with both polarities counts on both sides.
 
-Two execution paths give identical results:
-
-* a lexicon of at most ``max_inline`` entries (the usual case: a few dozen to
-  a few thousand words) is read once, size-checked, and embedded in the
-  expression as one lookahead regular expression per polarity and phrase
-  length, whose matches are the occurrences; scoring is then a pure per-row
-  expression: no join, no shuffle, and it works unchanged on streaming
-  DataFrames;
-* a larger lexicon stays a table: the posts' n-grams are exploded and joined
-  to it on the phrase, then counted back per row.
+The lexicon becomes one lookahead regular expression per polarity and phrase
+length, whose matches are the occurrences. Scoring is then an expression over a
+single row: no join and no shuffle, alike for tables and streams and for lexicons
+of any size.
 """
 
 from __future__ import annotations
@@ -30,15 +24,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traction.functions.text import WORD_TOKEN_REGEX, ngrams, word_tokens
-from traction.operators.common import cut_lineage
-
-MAX_INLINE_ENTRIES = 1000
+from traction.functions.text import word_tokens
 
 
 def lexicon_entries(opinion_words: DataFrame) -> DataFrame:
     """Distinct ``(phrase, n, polarity)``: entries as space-joined word tokens."""
-    toks = F.regexp_extract_all(F.lower("word"), F.lit(WORD_TOKEN_REGEX), 0)
+    toks = word_tokens("word")
     return (
         opinion_words.select(toks.alias("toks"), F.col("polarity").cast("int").alias("polarity"))
         .where((F.size("toks") > 0) & F.col("polarity").isin(1, -1))
@@ -48,25 +39,19 @@ def lexicon_entries(opinion_words: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class InlineLexicon:
-    """A size-checked lexicon held as constant phrase sets per polarity."""
+class Lexicon:
+    """The opinion phrases of either polarity."""
 
     positive: tuple[str, ...]
     negative: tuple[str, ...]
 
 
-def load_inline(opinion_words: DataFrame, max_entries: int = MAX_INLINE_ENTRIES) -> InlineLexicon | None:
-    """Read the lexicon if it has at most ``max_entries`` entries, else ``None``.
-
-    Only ``max_entries + 1`` rows are ever fetched, so an unexpectedly large
-    lexicon cannot flood the driver.
-    """
-    rows = lexicon_entries(opinion_words).limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        return None
+def load_lexicon(opinion_words: DataFrame) -> Lexicon:
+    """Read the lexicon: a dictionary, which grows with the language and not with the posts."""
+    rows = lexicon_entries(opinion_words).collect()
     pos = tuple(sorted(r.phrase for r in rows if r.polarity == 1))
     neg = tuple(sorted(r.phrase for r in rows if r.polarity == -1))
-    return InlineLexicon(pos, neg)
+    return Lexicon(pos, neg)
 
 
 WORD_CHARS = r"\p{L}\p{Nd}_"
@@ -128,7 +113,7 @@ def _count(lowered: Column, phrases: tuple[str, ...]) -> Column:
     return total
 
 
-def inline_counts(text: Column, lexicon: InlineLexicon) -> tuple[Column, Column]:
+def opinion_counts(text: Column, lexicon: Lexicon) -> tuple[Column, Column]:
     """``(pos_count, neg_count)`` of a text column as pure expressions (0 for NULL text)."""
     lowered = F.lower(text)
     return _count(lowered, lexicon.positive), _count(lowered, lexicon.negative)
@@ -140,50 +125,14 @@ def sentiment_from_counts(pos: Column, neg: Column) -> Column:
     return F.when(total == 0, F.lit(0.0)).otherwise((pos - neg).cast("double") / total)
 
 
-def score_inline(df: DataFrame, lexicon: InlineLexicon, text_col: str = "text") -> DataFrame:
-    """Add ``pos_count, neg_count, sentiment`` per row without any join."""
-    pos, neg = inline_counts(F.col(text_col), lexicon)
+def score_texts(df: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
+    """Add ``pos_count, neg_count, sentiment`` per row."""
+    pos, neg = opinion_counts(F.col(text_col), lexicon)
     return df.withColumns({"pos_count": pos, "neg_count": neg}).withColumn(
         "sentiment", sentiment_from_counts(F.col("pos_count"), F.col("neg_count"))
     )
 
 
-def score_joined(df: DataFrame, opinion_words: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``pos_count, neg_count, sentiment`` by joining exploded n-grams to the lexicon table.
-
-    For lexicons too large to inline. Every input row is kept (rows without
-    a match score 0.0); repeated input rows are scored separately.
-    """
-    entries = lexicon_entries(opinion_words)
-    lengths = [r.n for r in entries.select("n").distinct().collect()] or [1]
-    per_phrase = entries.groupBy("phrase").agg(
-        F.count_if(F.col("polarity") == 1).alias("p"), F.count_if(F.col("polarity") == -1).alias("q")
-    )
-    # Row ids are read by two branches (the n-gram join and the join back), so the
-    # tagged rows are checkpointed once: both see the same id for the same row.
-    keyed = cut_lineage(df.withColumn("_row", F.monotonically_increasing_id()))
-    toks = word_tokens(F.col(text_col))
-    grams = F.concat(*[ngrams(toks, n) for n in sorted(lengths)]) if len(lengths) > 1 else ngrams(toks, lengths[0])
-    exploded = keyed.select("_row", F.explode(grams).alias("phrase"))
-    counts = exploded.join(per_phrase, "phrase").groupBy("_row").agg(
-        F.sum("p").cast("bigint").alias("pos_count"), F.sum("q").cast("bigint").alias("neg_count")
-    )
-    scored = keyed.join(counts, "_row", "left").drop("_row")
-    return (
-        scored.withColumn("pos_count", F.coalesce("pos_count", F.lit(0).cast("bigint")))
-        .withColumn("neg_count", F.coalesce("neg_count", F.lit(0).cast("bigint")))
-        .withColumn("sentiment", sentiment_from_counts(F.col("pos_count"), F.col("neg_count")))
-    )
-
-
-def score_sentiment(
-    df: DataFrame, opinion_words: DataFrame, text_col: str = "text", max_inline: int = MAX_INLINE_ENTRIES
-) -> DataFrame:
-    """Add ``pos_count, neg_count, sentiment`` to every row of ``df``.
-
-    Inlines the lexicon when it is small enough, else joins against it.
-    """
-    lexicon = load_inline(opinion_words, max_inline)
-    if lexicon is not None:
-        return score_inline(df, lexicon, text_col)
-    return score_joined(df, opinion_words, text_col)
+def score_sentiment(df: DataFrame, opinion_words: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``pos_count, neg_count, sentiment`` to every row of ``df``."""
+    return score_texts(df, load_lexicon(opinion_words), text_col)

@@ -8,23 +8,25 @@ The scores behave like a ratio of positive to negative opinion words, so the
 model has two stages:
 
 1. a linear regression on L1-normalised token counts (all tokens) finds the
-   tokens that carry opinion: those whose weight exceeds ``threshold``;
+   tokens that carry opinion: those of at least ``min_df`` texts whose weight
+   exceeds ``threshold``;
 2. a second linear regression on L1-normalised counts of only those opinion
    tokens, which matches the ratio form (neutral words no longer dilute it).
 
 Tokens are the lower-cased, whitespace-separated words of a text, so words
-in any script and emoji are features too. Predictions are clipped to
+in any script and emoji are features too. They are hashed into a fixed number of
+features, so no vocabulary is kept, whatever the number of texts. Predictions are clipped to
 [-1, 1]. Fitting is deterministic: the held-out split is by a hash of the
-post id, and the regressions are solved exactly (normal equations) when
-the features number at most 4096, else by L-BFGS over a fixed partitioning.
+post id, and both regressions are solved by L-BFGS.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, Normalizer, RegexTokenizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer, VectorSlicer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,52 +34,44 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class ModelSettings:
-    min_df: float = 3.0
+    features: int = 1 << 18
+    min_df: int = 3
     threshold: float = 2.0
     reg_param: float = 1e-4
     holdout_fraction_pct: int = 20
 
 
-def _tokenizer() -> RegexTokenizer:
-    return RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\s+", toLowercase=True)
+def _token_counts(settings: ModelSettings) -> list:
+    return [
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\s+", toLowercase=True),
+        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=settings.features),
+    ]
 
 
-def _regression(settings: ModelSettings) -> LinearRegression:
-    # The exact normal-equation solver for up to 4096 features, L-BFGS beyond.
-    return LinearRegression(featuresCol="features", labelCol="label", regParam=settings.reg_param, solver="auto")
+def _regression(counts: str, settings: ModelSettings) -> list:
+    return [
+        Normalizer(inputCol=counts, outputCol="features", p=1.0),
+        LinearRegression(featuresCol="features", labelCol="label", regParam=settings.reg_param, solver="l-bfgs"),
+    ]
 
 
 def fit_sentiment_model(train: DataFrame, settings: ModelSettings = ModelSettings()) -> PipelineModel:
     """Fit the two-stage model on ``text, label`` rows."""
-    first = Pipeline(
-        stages=[
-            _tokenizer(),
-            CountVectorizer(inputCol="tokens", outputCol="counts", minDF=settings.min_df),
-            Normalizer(inputCol="counts", outputCol="features", p=1.0),
-            _regression(settings),
-        ]
-    ).fit(train)
-    vocabulary = first.stages[1].vocabulary
-    weights = first.stages[-1].coefficients.toArray()
-    opinion = sorted(tok for tok, w in zip(vocabulary, weights) if abs(w) > settings.threshold)
-    if not opinion:
-        opinion = sorted(vocabulary)
-    counter = CountVectorizerModel.from_vocabulary(opinion, inputCol="tokens", outputCol="counts")
-    return Pipeline(
-        stages=[
-            _tokenizer(),
-            counter,
-            Normalizer(inputCol="counts", outputCol="features", p=1.0),
-            _regression(settings),
-        ]
-    ).fit(train)
+    frequency = IDF(inputCol="counts", outputCol="weighted")
+    first = Pipeline(stages=[*_token_counts(settings), frequency, *_regression("counts", settings)]).fit(train)
+    frequent = np.array(first.stages[2].docFreq) >= settings.min_df
+    opinion = np.flatnonzero(frequent & (np.abs(first.stages[-1].coefficients.toArray()) > settings.threshold))
+    if not len(opinion):
+        return Pipeline(stages=[*_token_counts(settings), *_regression("counts", settings)]).fit(train)
+    chosen = VectorSlicer(inputCol="counts", outputCol="opinions", indices=opinion.tolist())
+    return Pipeline(stages=[*_token_counts(settings), chosen, *_regression("opinions", settings)]).fit(train)
 
 
 def predict(model: PipelineModel, texts: DataFrame) -> DataFrame:
     """Add ``predicted`` in [-1, 1] to rows with a ``text`` column."""
     scored = model.transform(texts)
     clipped = F.greatest(F.least(F.col("prediction"), F.lit(1.0)), F.lit(-1.0))
-    return scored.withColumn("predicted", clipped).drop("tokens", "counts", "features", "prediction")
+    return scored.withColumn("predicted", clipped).drop("tokens", "counts", "opinions", "features", "prediction")
 
 
 def training_rows(mentions: DataFrame) -> DataFrame:

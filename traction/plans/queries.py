@@ -559,9 +559,7 @@ def stream_mention_counts(spark: SparkSession, base: str) -> DataFrame:
 def stream_post_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Landed posts scored as a stream into a table, read back when the stream is done."""
     root = scratch_path(spark, "stream_post_sentiment")
-    lexicon = sentiment.load_inline(load(spark, base, "opinion_words"))
-    if lexicon is None:
-        raise ValueError("the opinion lexicon is too large to score in a stream")
+    lexicon = sentiment.load_lexicon(load(spark, base, "opinion_words"))
     stream = post_streams.read_posts_stream(spark, *stream_source(base, "posts"))
     query = post_streams.stream_post_sentiment(stream, lexicon, f"{root}/scores", f"{root}/checkpoint")
     query.awaitTermination()

@@ -40,6 +40,14 @@ def build_session(
     return builder.getOrCreate()
 
 
+def keep_stream_state_on_disk(spark: SparkSession) -> None:
+    """Let streams started from now on keep their state in RocksDB, so memory does not bound it."""
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this application."""
     sc = spark.sparkContext

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from traction.operators.common import first_failing, latest_by_key
 from traction.schemas import RATING_MESSAGES
+from traction.session import keep_stream_state_on_disk
 from traction.sources import serving
 
 # A rating field: optional sign, digits with an optional fraction (or a bare
@@ -184,6 +185,7 @@ def stream_ratings_to_table(
     through Spark's file sink, which commits every micro-batch exactly once:
     stopping and restarting at any point neither loses nor repeats a row.
     """
+    keep_stream_state_on_disk(messages.sparkSession)
     routed = route_messages(messages.dropDuplicates(list(MESSAGE_KEY)))
     accepted = serving.to_serving_rows(routed, extra=MESSAGE_KEY)
     rejected = routed.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason")

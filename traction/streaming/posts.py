@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traction.functions.text import handle_tokens
-from traction.operators.common import broadcast_if_small
-from traction.operators.sentiment import InlineLexicon, score_inline
+from traction.operators.common import join_dimension
+from traction.operators.sentiment import Lexicon, score_texts
 from traction.schemas import POSTS
+from traction.session import keep_stream_state_on_disk
 
 
 def read_posts_stream(
@@ -47,9 +48,10 @@ def stream_mention_pairs(
     commits each micro-batch exactly once, so a restart from the checkpoint
     never double counts. ``mention_counts`` turns the pairs into counts.
     """
+    keep_stream_state_on_disk(posts.sparkSession)
     pairs = posts.select("post_id", F.explode(handle_tokens(F.col("text"))).alias("handle"))
     named = (
-        pairs.join(broadcast_if_small(item_handles_table(items)), "handle")
+        join_dimension(pairs, item_handles_table(items), "handle", "post_id")
         .dropDuplicates(["handle", "post_id"])
         .select("handle", "post_id")
     )
@@ -66,14 +68,14 @@ def mention_counts(pairs: DataFrame) -> DataFrame:
 
 
 def stream_post_sentiment(
-    posts: DataFrame, lexicon: InlineLexicon, table_path: str, checkpoint: str, available_now: bool = True
+    posts: DataFrame, lexicon: Lexicon, table_path: str, checkpoint: str, available_now: bool = True
 ):
     """Score posts as they land and append ``post_id, pos_count, neg_count, sentiment``.
 
-    Scoring is a per-row expression (the lexicon is inlined), so the stream is
+    Scoring is a per-row expression (the lexicon is part of it), so the stream is
     stateless; the file sink with a checkpoint writes every row exactly once.
     """
-    scored = score_inline(posts, lexicon).select("post_id", "pos_count", "neg_count", "sentiment")
+    scored = score_texts(posts, lexicon).select("post_id", "pos_count", "neg_count", "sentiment")
     writer = scored.writeStream.format("parquet").option("checkpointLocation", checkpoint).option(
         "path", table_path
     )
