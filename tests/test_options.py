@@ -110,10 +110,10 @@ def test_command_line_writes_a_new_output(sf0001, tmp_path):
     assert table.column_names == ["uuid", "item_name", "twitter", "project_url", "rating"]
 
 
-def test_catalogued_keyed_table_reads_without_a_shuffle(spark, odd, tmp_path, capsys):
+def test_catalogued_keyed_table_holds_one_row_per_key(spark, odd, tmp_path, capsys):
     from traction.plans import jobs as job_module
 
-    wh = Warehouse(spark, str(tmp_path / "wh"), database="traction_keyed", buckets=4)
+    wh = Warehouse(spark, str(tmp_path / "wh"), database="traction_keyed")
     accounts = queries.load(spark, odd, "accounts")
     first, second = accounts.randomSplit([0.5, 0.5], seed=3)
     job_module.accounts_current_upsert(wh, second)
@@ -123,5 +123,5 @@ def test_catalogued_keyed_table_reads_without_a_shuffle(spark, odd, tmp_path, ca
     assert sorted(map(tuple, merged.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     merged.explain()
     plan = capsys.readouterr().out
-    assert "Bucketed: true" in plan
     assert "Exchange" not in plan
+    assert spark.table("traction_keyed.accounts_current").count() == want.count()

@@ -40,3 +40,14 @@ def test_items_are_stored_once_over_two_runs(spark, sf0001, tmp_path):
     items, profiles = wh.table("nft_items"), wh.table("profiles")
     assert items.count() == items.select("uuid").distinct().count() > 0
     assert profiles.count() == profiles.select("uuid", "run_id").distinct().count() > 0
+
+
+def test_a_post_leaves_quarantine_when_a_readable_copy_lands(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    # Made-up posts for the test: post 1 gets a readable time with its second copy, post 2 never.
+    row = "SELECT {}L AS post_id, 5L AS user_id, 'text' AS text, '{}' AS created_at, 'en' AS lang, TIMESTAMP'2024-01-{} 00:00:00' AS fetched_at"
+    jobs.land_posts(wh, spark.sql(row.format(1, "junk", "01") + " UNION ALL " + row.format(2, "junk", "01")))
+    assert {r.post_id for r in wh.table("posts_quarantine").collect()} == {1, 2}
+    landed = jobs.land_posts(wh, spark.sql(row.format(1, "Tue Jan 30 20:19:24 +0000 2024", "02")))
+    assert {r.post_id for r in wh.table("posts_quarantine").collect()} == {2}
+    assert {r.post_id: r.created_ts is not None for r in landed.collect()} == {1: True, 2: False}

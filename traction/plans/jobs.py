@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,19 +145,15 @@ def land_posts(warehouse: Warehouse, posts: DataFrame) -> DataFrame:
     One row per post_id (the preferred copy: newest fetch, then greater text,
     then greater creation text); rerunning over the same input leaves both
     tables unchanged. Posts whose preferred copy has no readable creation
-    time also go to ``posts_quarantine`` with their raw ``created_at``.
+    time are in ``posts_quarantine`` with their raw ``created_at``, and leave it
+    when a readable copy lands.
     """
     parsed = post_ops.with_creation_time(
         posts.select("post_id", "user_id", "text", "created_at", "lang", "fetched_at")
     )
-    winners = post_ops.latest_posts_from(parsed).persist(StorageLevel.MEMORY_AND_DISK)
-    landed = warehouse.merge_latest("posts_landed", winners, ["post_id"], post_ops.POST_COPY_ORDER)
-    quarantine = winners.where(F.col("created_ts").isNull()).select(
-        "post_id", "user_id", "created_at", post_ops.quarantine_reason(F.col("created_at")).alias("reason"), "fetched_at"
-    )
-    keys, order = warehouse.keyed["posts_quarantine"]
-    warehouse.merge_latest("posts_quarantine", quarantine, keys, order)
-    winners.unpersist()
+    landed = warehouse.merge_latest("posts_landed", parsed, ["post_id"], post_ops.POST_COPY_ORDER)
+    unreadable = landed.where(F.col("created_ts").isNull())
+    warehouse.replace("posts_quarantine", unreadable.withColumn("reason", post_ops.quarantine_reason(F.col("created_at"))))
     return landed
 
 
@@ -252,8 +247,7 @@ def rating_run(
     # Like every scheduled run, enrichment covers all stored items, old ones included.
     items = warehouse.table("nft_items")
     enrich_item_profiles(warehouse, items, inputs.accounts, run_id, as_of)
-    # Both collection jobs read the landed posts: resolve the keyed log once.
-    landed = _stage(land_posts(warehouse, inputs.posts))
+    landed = land_posts(warehouse, inputs.posts)
     profiles = warehouse.table("profiles")
     accs = _stage(post_ops.item_accounts(items, profiles))
     collect_item_statuses(warehouse, items, profiles, landed, inputs.opinion_words, item_accounts=accs)

@@ -204,7 +204,7 @@ CURRENT_ACCOUNTS = T.StructType(
 )
 
 # Keyed tables: key columns, and the order whose greatest row is a key's current
-# row (NULL lowest). Such tables are logs of merged batches read through that rule.
+# row (NULL lowest).
 KEYED_TABLES = {
     "posts_landed": (("post_id",), ("fetched_at", "text", "created_at")),
     "posts_quarantine": (("post_id",), ("fetched_at", "created_at")),
