@@ -115,6 +115,11 @@ def test_spread_only_adds_partitions(spark):
 
 @pytest.mark.parametrize("name", ["rate_items", "item_coverage_report", "search_mentions"])
 def test_job_count_does_not_grow_with_items(spark, sf0001, sf001, name):
+    # Adaptive execution adds a job when it turns a join into a broadcast, which depends on timing.
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    usual = {key: spark.conf.get(key) for key in fixed}
+    for key, value in fixed.items():
+        spark.conf.set(key, value)
     tracker = spark.sparkContext.statusTracker()
     counts = []
     for i, base in enumerate((sf0001, sf001)):
@@ -123,6 +128,8 @@ def test_job_count_does_not_grow_with_items(spark, sf0001, sf001, name):
         getattr(queries, name)(spark, base).write.format("noop").mode("overwrite").save()
         counts.append(len(tracker.getJobIdsForGroup(group)))
     spark.sparkContext.setJobGroup("", "")
+    for key, value in usual.items():
+        spark.conf.set(key, value)
     assert counts[0] == counts[1]
 
 

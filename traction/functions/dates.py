@@ -62,9 +62,9 @@ def social_date(c: Column | str, sentinel: bool = True) -> Column:
     return F.coalesce(d, sentinel_date()) if sentinel else d
 
 
-def days_between(as_of: _dt.date | str, c: Column | str) -> Column:
-    """Whole days from a date column to ``as_of`` (negative for later dates)."""
-    return F.datediff(F.lit(to_date(as_of)), _col(c))
+def days_between(as_of: _dt.date | str | Column, c: Column | str) -> Column:
+    """Whole days from a date column to ``as_of``, a date or a date column (negative for later dates)."""
+    return F.datediff(as_of if isinstance(as_of, Column) else F.lit(to_date(as_of)), _col(c))
 
 
 def to_date(value: _dt.date | str) -> _dt.date:

@@ -18,14 +18,17 @@ from traction.functions.dates import to_date
 from traction.operators import (
     accounts,
     assets,
+    history,
     influence,
     items,
     listings,
     mentions,
     posts,
+    projects,
     scoring,
     sentiment,
     sentiment_model,
+    signals,
 )
 from traction.operators.common import spread
 from traction.plans import jobs
@@ -605,3 +608,43 @@ def rating_run(spark: SparkSession, base: str) -> DataFrame:
         opinion_words=load(spark, base, "opinion_words"),
     )
     return jobs.rating_run(spark, wh, inputs, RUN_ID, AS_OF, message_path=wh.path("rating_topic"))
+
+
+# ---------------------------------------------------------------- projects, their market and their signals
+
+
+def resolve_projects(spark: SparkSession, base: str) -> DataFrame:
+    """The project that each stored item belongs to."""
+    return projects.resolve_projects(load(spark, base, "nft_items"))
+
+
+def collection_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Assets, sales and traded volume per collection contract."""
+    return assets.collection_sales(load(spark, base, "asset_pages"))
+
+
+def rating_history(spark: SparkSession, base: str) -> DataFrame:
+    """The rating of every stored item on each day of the run history."""
+    return history.rating_history(*stored_tables(spark, base))
+
+
+def item_popular_followers(spark: SparkSession, base: str) -> DataFrame:
+    """How many other popular projects follow each stored item's account."""
+    return signals.item_popular_followers(*[load(spark, base, t) for t in ("nft_items", "accounts", "followers")])
+
+
+def fill_item_signals(spark: SparkSession, base: str) -> DataFrame:
+    """Store the items with their signal columns filled, and return these columns as stored."""
+    stored = load(spark, base, "nft_items")
+    filled = signals.fill_item_signals(
+        stored,
+        load(spark, base, "accounts"),
+        item_new_posts(spark, base),
+        item_popular_followers(spark, base),
+        influencer_mentions(spark, base).select("uuid", "influencer_posts"),
+    )
+    path = scratch_path(spark, "fill_item_signals")
+    filled.write.parquet(path)
+    return spark.read.schema(filled.schema).parquet(path).select(
+        "uuid", "twitter_user_id", "new_twits", "twitter_popular_followers", "twitter_mentions", "additional_functionality"
+    )

@@ -100,6 +100,25 @@ ASSET_BODY = T.StructType(
     ]
 )
 
+# The keys that tell an asset's sales.
+SALES_BODY = T.StructType(
+    [
+        _f(
+            "assets",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        _f("id", S),
+                        _f("asset_contract", T.StructType([_f("address", S)])),
+                        _f("last_sale", T.StructType([_f("total_price", S), _f("event_timestamp", S)])),
+                    ]
+                )
+            ),
+        ),
+        _f("_corrupt_record", S),
+    ]
+)
+
 # ---------------------------------------------------------------- warehouse
 
 ITEMS = T.StructType(
@@ -238,11 +257,16 @@ WAREHOUSE_TABLES = {
     "mentions": MENTIONS,
 }
 
+POST_AUTHORS = T.StructType([_f("user_id", L), _f("screen_name", S), _f("fetched_at", TS)])
+FOLLOWERS = T.StructType([_f("account_id", L), _f("follower_id", L), _f("fetched_at", TS)])
+
 LANDED_TABLES = {
     "listing_pages": LISTING_PAGES,
     "asset_pages": ASSET_PAGES,
     "accounts": ACCOUNTS,
     "posts": POSTS,
+    "post_authors": POST_AUTHORS,
+    "followers": FOLLOWERS,
     "rating_messages": RATING_MESSAGES,
     "opinion_words": OPINION_WORDS,
 }

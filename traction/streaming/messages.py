@@ -193,3 +193,21 @@ def stream_ratings_to_table(
         _file_stream(accepted, serving_path, f"{checkpoint}/serving", available_now),
         _file_stream(rejected, rejects_path, f"{checkpoint}/rejects", available_now),
     ]
+
+
+def stream_ratings_to_database(
+    messages: DataFrame, url: str, table: str, properties: dict, rejects_path: str, checkpoint: str
+):
+    """Continuously append consumed ratings to a database table over JDBC; returns the ``StreamingQuery``.
+
+    A batch that fails halfway is delivered again, so a row can arrive twice;
+    readers take the newest row per item. Rejected messages go to ``rejects_path``.
+    """
+    keep_stream_state_on_disk(messages.sparkSession)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        serving.to_serving_rows(batch).write.jdbc(url, table, mode="append", properties=properties)
+        batch.where(F.col("reason").isNotNull()).select(*MESSAGE_KEY, "reason").write.mode("append").parquet(rejects_path)
+
+    routed = route_messages(messages.dropDuplicates(list(MESSAGE_KEY)))
+    return routed.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint).start()
