@@ -96,3 +96,14 @@ def test_item_signals(spark, base):
         words = set(re.findall("[a-z0-9_]+", (item.description or "").lower()))
         offered = sorted(words & {"game", "gaming", "performance", "series", "stacking", "staking"})
         assert r.additional_functionality == (",".join(offered) or None)
+
+
+def test_rating_run_counts(spark, sf0001):
+    got = {r.stage: (r.appended, r.rejected) for r in queries.rating_run_counts(spark, sf0001).collect()}
+    assert list(got) == ["listing_items", "asset_items", "profiles", "statuses", "mentions", "messages", "ratings"]
+    assert got["listing_items"][0] == queries.discover_listing_items(spark, sf0001).count()
+    assert got["asset_items"][0] == queries.discover_asset_items(spark, sf0001).count()
+    items = queries.load(spark, sf0001, "nft_items").count() + got["listing_items"][0] + got["asset_items"][0]
+    assert sum(got["profiles"]) == sum(got["messages"]) == items
+    assert sum(got["ratings"]) == got["messages"][0]
+    assert min(got["statuses"][0], got["mentions"][0]) > 0

@@ -21,7 +21,7 @@ from traction.operators import items as item_ops
 from traction.operators import listings as listing_ops
 from traction.operators import posts as post_ops
 from traction.operators import scoring
-from traction.operators.common import cut_lineage
+from traction.operators.common import cut_lineage, first_failing
 from traction.operators.sentiment import score_sentiment
 from traction.sources import serving
 from traction.sources.warehouse import Warehouse, validate, write_rejects
@@ -256,7 +256,36 @@ def rating_run(
         warehouse.table("nft_items"), warehouse.table("profiles"), warehouse.table("mentions"), as_of
     ).withColumnRenamed("project_url", "url")
     ratings = _stage(ratings)
-    serving.ratings_sink(spark, ratings, warehouse.path("ratings"), warehouse.path("ratings_rejects"))
-    if message_path:
+    if message_path:  # then only what travels as a message is served
         write_rejects(messages.publish_ratings(ratings, message_path), warehouse.path("message_rejects"))
+        ratings = ratings.where(first_failing(messages.message_checks()).isNull())
+    serving.ratings_sink(spark, ratings, warehouse.path("ratings"), warehouse.path("ratings_rejects"))
     return spark.read.schema(serving.RATINGS).parquet(warehouse.path("ratings"))
+
+
+def run_counts(warehouse: Warehouse, message_path: str) -> DataFrame:
+    """``stage, appended, rejected``: the rows that runs wrote to this warehouse, in the order of the stages.
+
+    History attached to the warehouse does not count, so in a new warehouse
+    folder these are the rows of its only run.
+    """
+    def stored(path: str) -> DataFrame:
+        return warehouse.spark.read.parquet(path)
+
+    items = stored(warehouse.path("nft_items"))
+    stages = [
+        ("listing_items", items.where("item_type = '1'"), "listing_rejects"),
+        ("asset_items", items.where("item_type = '2'"), "asset_rejects"),
+        ("profiles", stored(warehouse.path("profiles")), "failed_lookups"),
+        ("statuses", stored(warehouse.path("statuses")), "statuses_rejects"),
+        ("mentions", stored(warehouse.path("mentions")), "mentions_rejects"),
+        ("messages", stored(message_path), "message_rejects"),
+        ("ratings", stored(warehouse.path("ratings")), "ratings_rejects"),
+    ]
+    # One row per stage without counts, so that stages without rows are listed too.
+    rows = warehouse.spark.createDataFrame([(k, s[0], 0, 0) for k, s in enumerate(stages)], "nth int, stage string, a int, r int")
+    for k, (stage, appended, rejects) in enumerate(stages):
+        for table, a, r in ((appended, 1, 0), (stored(warehouse.path(rejects)), 0, 1)):
+            rows = rows.union(table.select(F.lit(k), F.lit(stage), F.lit(a), F.lit(r)))
+    counts = rows.groupBy("nth", "stage").agg(F.sum("a").alias("appended"), F.sum("r").alias("rejected"))
+    return counts.orderBy("nth").drop("nth")

@@ -592,12 +592,7 @@ def influencer_mentions(spark: SparkSession, base: str) -> DataFrame:
     return influence.influencer_mentions(load(spark, base, "nft_items"), landed, load(spark, base, "accounts"))
 
 
-def rating_run(spark: SparkSession, base: str) -> DataFrame:
-    """The whole scheduled run over a warehouse whose history is the folder's stored tables.
-
-    The stored tables are attached read-only; the run's appends go to a fresh
-    warehouse folder, so nothing is copied.
-    """
+def _run(spark: SparkSession, base: str) -> tuple[Warehouse, DataFrame]:
     history = {t: f"{base.rstrip('/')}/{t}.parquet" for t in ("nft_items", "profiles", "statuses", "mentions")}
     wh = Warehouse(spark, scratch_path(spark, "rating_run"), history=history)
     inputs = jobs.RunInputs(
@@ -607,7 +602,22 @@ def rating_run(spark: SparkSession, base: str) -> DataFrame:
         posts=load(spark, base, "posts"),
         opinion_words=load(spark, base, "opinion_words"),
     )
-    return jobs.rating_run(spark, wh, inputs, RUN_ID, AS_OF, message_path=wh.path("rating_topic"))
+    return wh, jobs.rating_run(spark, wh, inputs, RUN_ID, AS_OF, message_path=wh.path("rating_topic"))
+
+
+def rating_run(spark: SparkSession, base: str) -> DataFrame:
+    """The whole scheduled run over a warehouse whose history is the folder's stored tables.
+
+    The stored tables are attached read-only; the run's appends go to a fresh
+    warehouse folder, so nothing is copied.
+    """
+    return _run(spark, base)[1]
+
+
+def rating_run_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rows that each stage of the whole run appended and rejected."""
+    wh, _ = _run(spark, base)
+    return jobs.run_counts(wh, wh.path("rating_topic"))
 
 
 # ---------------------------------------------------------------- projects, their market and their signals
