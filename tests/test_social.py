@@ -163,3 +163,20 @@ def test_land_posts_is_idempotent(spark, odd, tmp_path):
     assert first == again
     latest = _latest_posts(odd)
     assert len(first) == len(latest)
+
+
+@pytest.mark.parametrize(
+    "collect,find,text,score",
+    [
+        ("collect_item_statuses", "enrich_timelines", "twitter_status", "status_sentiment"),
+        ("collect_item_mentions", "search_mentions", "twit_text", "twit_sentiment"),
+    ],
+)
+def test_collected_rows_are_the_found_posts_with_their_scores(spark, odd, collect, find, text, score):
+    found = getattr(queries, find)(spark, odd)
+    rows = getattr(queries, collect)(spark, odd).collect()
+    assert sorted((r.uuid, r.twitter_user_id, r.post_id, r[text]) for r in rows) == sorted(
+        (r.uuid, r.twitter_user_id, r.post_id, r[text]) for r in found.collect()
+    )
+    again = queries.sentiment.score_sentiment(found, queries.load(spark, odd, "opinion_words"), text).collect()
+    assert {(r.post_id, r[score]) for r in rows} == {(r.post_id, r.sentiment) for r in again}
