@@ -35,7 +35,8 @@ def hashed_lines(docs: DataFrame, least_chars: int, folder: str) -> DataFrame:
     lines = docs.where("doc_id IS NOT NULL").select("doc_id", lines_of(F.translate("text", UPPER, LOWER)).alias("lines"))
     rows = lines.select("doc_id", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("position", "line"))
     keyed = rows.select("doc_id", "n_lines", "position", F.when(F.length(key) >= least_chars, key).alias("key"))
-    hashes = [F.when(F.col("key").isNotNull(), h) for h in (F.xxhash64("key"), F.xxhash64("key", F.lit(1)))]
+    # A column before the key seeds its hash; one after it would only hash the first hash again.
+    hashes = [F.when(F.col("key").isNotNull(), h) for h in (F.xxhash64("key"), F.xxhash64(F.lit(1), "key"))]
     keyed.select("doc_id", "n_lines", "position", hashes[0].alias("h1"), hashes[1].alias("h2")).write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
