@@ -4,11 +4,15 @@ An n-gram is one integer: a hash of its language and then its characters, ten bi
 each. Shortening an n-gram or splitting off its last character is a shift or a
 mask, in Spark as in numpy. The model is two sorted arrays for each length, one of
 n-grams and one of their probabilities, searched by bisection.
+
+Marks of tables, markup and noise are outside the alphabet: however often a corpus
+has them, they never become likely, so texts full of them stay improbable.
 """
 
 from __future__ import annotations
 
 import zlib
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,18 +23,27 @@ from pyspark.sql import functions as F
 from traction.llm.pretokens import slices
 
 ORDER, BITS = 4, 10
+OUTSIDE, SYMBOLS = 0, "#*$%&|<>"
 EDGE = 1  # stands before each text; never predicted
+UNKNOWN = -BITS * np.log(2)  # log probability of a character that the model does not know
 MOST_GRAMS = 8_000_000
 
 
-def characters(text: str, folded: int = 0) -> np.ndarray:
-    """Codes 2..1023: Latin letters have codes of their own, all others share the rest.
+@lru_cache(maxsize=2)
+def alphabet(folded: int = 0) -> np.ndarray:
+    """The code of every code point: Latin letters have codes 2..1023 of their own, all others share the rest.
 
-    ``folded`` halves the number of codes as many times.
+    ``folded`` halves the number of codes as many times. ``SYMBOLS`` have the code ``OUTSIDE``.
     """
-    points = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
-    codes = np.where(points < 0x250, points + 2, 0x252 + points % (1023 - 0x252))
-    return 2 + (codes - 2) % ((1 << (BITS - folded)) - 2) if folded else codes
+    points = np.arange(0x110000)
+    codes = np.where(points < 0x250, points, 0x250 + points % (1023 - 0x252))
+    codes = 2 + codes % ((1 << (BITS - folded)) - 2)
+    codes[[ord(c) for c in SYMBOLS]] = OUTSIDE
+    return codes
+
+
+def characters(text: str, folded: int = 0) -> np.ndarray:
+    return alphabet(folded)[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), "<u4")]
 
 
 def language_key(lang: str | None) -> int:
@@ -50,11 +63,15 @@ def grams(texts: list[str], langs: list[str | None], folded: int = 0) -> tuple[n
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
-    """``gram`` and ``n``: how often each n-gram of the highest order occurs, over all texts."""
+    """``gram`` and ``n``: how often each n-gram of the highest order occurs, over all texts.
+
+    Symbols count as what stands before a character, not as characters to predict.
+    """
 
     def counted(batches):
         for batch in slices(batches, 1000):
-            found, times = np.unique(grams(batch["text"].to_pylist(), batch["lang"].to_pylist())[0], return_counts=True)
+            keys, _ = grams(batch["text"].to_pylist(), batch["lang"].to_pylist())
+            found, times = np.unique(keys[last_code(keys) != OUTSIDE], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["gram", "n"])
 
     texts = docs.where("text <> ''").select("text", "lang")
@@ -69,7 +86,8 @@ class Model(NamedTuple):
 
     def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
         """Of the last character of each n-gram given those before it."""
-        total, open_ = np.zeros(len(keys)), np.arange(len(keys))
+        outside = last_code(keys) == OUTSIDE
+        total, open_ = np.where(outside, UNKNOWN, 0.0), np.flatnonzero(~outside)
         for length in range(ORDER, 0, -1):
             found, logs, contexts, left = self.levels[length - 1]
             gram = shortened(keys[open_], length)
@@ -82,7 +100,7 @@ class Model(NamedTuple):
             context = without_last(gram)
             at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
             total[open_] += np.where(contexts[at] == context, left[at], 0.0)
-        total[open_] -= BITS * np.log(2)  # a character that no text has
+        total[open_] += UNKNOWN
         return total
 
 
@@ -92,6 +110,10 @@ def shortened(keys: np.ndarray, length: int) -> np.ndarray:
     return language | keys & ((1 << (length * BITS)) - 1)
 
 
+def last_code(keys: np.ndarray) -> np.ndarray:
+    return keys & ((1 << BITS) - 1)
+
+
 def without_last(keys: np.ndarray) -> np.ndarray:
     language = keys >> (ORDER * BITS) << (ORDER * BITS)
     return language | (keys - language) >> BITS

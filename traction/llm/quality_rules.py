@@ -16,7 +16,7 @@ from traction.llm import ngram_model
 from traction.llm.pretokens import slices
 from traction.operators.common import cut_lineage
 
-SYMBOLS, BLANKS = "#*$%&|<>", " \t\n\x0b\x0c\r"
+BLANKS = " \t\n\x0b\x0c\r"
 REPEAT_WORDS, LEAST_WORDS, MOST_REPEATED = 8, 20, 30
 BAND = 3.0
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -48,7 +48,7 @@ def counts_of(text: str | None) -> tuple[int, int, int, int, int]:
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip()]
     return (
-        len(words), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, SYMBOLS)),
+        len(words), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, ngram_model.SYMBOLS)),
         len(lines) - len(set(lines)), repeated_words(words),
     )
 
