@@ -18,7 +18,7 @@ from traction.operators.common import cut_lineage
 
 BLANKS = " \t\n\x0b\x0c\r"
 REPEAT_WORDS, LEAST_WORDS, MOST_REPEATED = 8, 20, 30
-BAND = 3.0
+BAND = 8.0  # wide enough for good texts in two languages
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
