@@ -31,7 +31,7 @@ PLANTED = {
     100: None,
     101: "",
     102: "too short",
-    108: prose(108).replace(" ", " ## "),
+    108: prose(108).replace(" ", " ####### "),
     103: f"{prose(103)}\n{PASSAGE}",
     104: LONG,
     105: LONG.replace(" ", " extra ", 1),
