@@ -1,6 +1,8 @@
 """Licences in texts, recognised sentence by sentence.
 
-Each sentence of a text, normalised, is looked up among known licence sentences. A
+Known licence sentences are looked up in the normalised text. They begin and end
+where a sentence or a line does, and may run across marks and line ends, since
+notices are wrapped, stand in source comments and have colons and abbreviations. A
 licence is then an ordered rule over sentence identifiers: its sentences must
 follow each other among the known sentences of the text, whatever else stands
 between them. Everything is a column expression.
@@ -31,6 +33,8 @@ SENTENCES = {
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl2-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
     "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "cc-by-nc": "licensed under cc by nc 4 0",
     "cc-by-sa": "licensed under cc by sa 4 0",
@@ -45,8 +49,8 @@ RULES = {
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
     "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]],
     "Apache-2.0": [["apache-notice"], ["apache-header", "apache-comply"]],
-    "GPL-3.0": [["gpl3-notice"], ["gpl-free"]],
-    "GPL-2.0": [["gpl2-free"]],
+    "GPL-3.0": [["gpl3-notice"], ["gpl-free"], ["gpl-terms"]],
+    "GPL-2.0": [["gpl2-free"], ["gpl2-terms"]],
     "MPL-2.0": [["mpl-notice"]],
     "CC-BY-NC-4.0": [["cc-by-nc"]],
     "CC-BY-SA-4.0": [["cc-by-sa"]],
@@ -55,14 +59,22 @@ RULES = {
 }
 CONTAINED = {"BSD-2-Clause": "BSD-3-Clause"}  # the longer licence has all sentences of the shorter
 HINT = "(?i)licen[sc]e|redistribut|permission|warranty|unencumbered"  # every known sentence has one of these
-SENTENCE_END = r"[.:;]+(?=\s|$)|\n\s*\n"
-LONG_LINE = r"\n(?=\s*(?:[A-Z0-9*#/-]|$))"
+# Where a sentence may begin or end: at a mark before a blank, at an empty line, at the
+# ends of a comment, and before a line that starts anew, also with the mark of a comment.
+SENTENCE_END = r"[.:;]+(?=\s|$)|\n\s*\n|/\*|\*/|<!--|-->"
+NEW_LINE = r"""\n(?=\s*(?:[A-Z0-9*#/%;!"'<>-]|$))(?:\s*(?:dnl|REM)\b)?|\n\s*(?:dnl|rem)\b"""
+EDGE = "\x01"
+# The longest first, as some sentences begin like others.
+KNOWN = "|".join(s.replace(" ", "[ \n]") for s in sorted(SENTENCES.values(), key=len, reverse=True))
 
 
-def sentences(text: Column) -> Column:
-    """Normalised sentences: they end at a mark before a blank, at an empty line, or before a line that starts anew."""
-    parts = F.split(text, f"{SENTENCE_END}|{LONG_LINE}", -1)
-    return F.transform(parts, lambda s: F.btrim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")))
+def known_sentences(text: Column) -> Column:
+    """The known sentences of a text, normalised, in order."""
+    edges = F.lower(F.regexp_replace(text, f"{SENTENCE_END}|{NEW_LINE}", EDGE))
+    words = F.btrim(F.regexp_replace(edges, f"[^a-z0-9{EDGE}]+", " "))
+    lines = F.btrim(F.regexp_replace(words, f" ?{EDGE}[ {EDGE}]*", "\n"), F.lit(" \n"))
+    found = F.regexp_extract_all(lines, F.lit(f"(?<![^\n])(?:{KNOWN})(?![^\n])"), F.lit(0))
+    return F.transform(found, lambda s: F.translate(s, "\n", " "))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
@@ -73,8 +85,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """
     names, known = list(SENTENCES), F.array(*map(F.lit, SENTENCES.values()))
     numbered = F.array(*map(F.lit, names))
-    matching = F.filter(sentences(F.col("text")), lambda s: s.isin(*SENTENCES.values()))
-    ids = F.transform(matching, lambda s: F.get(numbered, F.array_position(known, s).cast("int") - 1))
+    ids = F.transform(known_sentences(F.col("text")), lambda s: F.get(numbered, F.array_position(known, s).cast("int") - 1))
     found = docs.select("doc_id", F.when(F.col("text").rlike(HINT), ids).alias("sentences"))
     found = found.select("doc_id", F.coalesce("sentences", F.array().cast("array<string>")).alias("sentences"))
     sequence = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
