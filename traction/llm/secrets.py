@@ -1,8 +1,9 @@
 """Secrets in texts: known forms, and strings that look random.
 
-Known forms are patterns. Other secrets give themselves away by their letters: two
-Markov models, one of random strings and one of ordinary identifiers, are compared
-by the log likelihood ratio of each long string. Everything is a column expression.
+Known forms are patterns. Other secrets give themselves away by their letters: Markov
+models of random strings, one for each alphabet, are compared with one of ordinary
+strings by the log likelihood ratio of each long string. The models do not depend on
+the texts, so many secrets in them hide none. Everything is a column expression.
 """
 
 from __future__ import annotations
@@ -10,9 +11,11 @@ from __future__ import annotations
 import json
 import math
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traction.llm import string_samples
 from traction.session import scratch_path
 
 ASSIGNED = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -66,10 +69,11 @@ def found_strings(docs: DataFrame, folder: str) -> DataFrame:
     return docs.sparkSession.read.parquet(folder)
 
 
-def labelled_samples(found: DataFrame) -> DataFrame:
-    """``value`` and ``random``: secrets of known forms are random strings, other long strings ordinary ones."""
-    secret = found.select(F.explode("known.value").alias("value"), F.lit(True).alias("random"))
-    return secret.union(found.select(F.explode("long.value"), F.lit(False)))
+def labelled_samples(spark: SparkSession, alphabet: str) -> DataFrame:
+    """``value`` and ``random``: random strings over ``alphabet``, and ordinary ones."""
+    values = [string_samples.ordinary_strings(), string_samples.random_strings(alphabet)]
+    columns = {"value": values[0] + values[1], "random": [False] * len(values[0]) + [True] * len(values[1])}
+    return spark.createDataFrame(pa.table(columns))
 
 
 def _codes(value: Column) -> Column:
@@ -106,12 +110,12 @@ def log_ratio(value: Column, ratios: list[float]) -> Column:
 def find_secrets(docs: DataFrame, least_log_ratio: float = LEAST_LOG_RATIO) -> DataFrame:
     """``doc_id`` and ``spans`` (``start``, ``kind``, ``stop``, ``value``), in order, of every row of ``docs``.
 
-    ``kind`` is a position in ``KINDS``. Null texts have no spans. The models are
-    trained on the strings of ``docs`` itself.
+    ``kind`` is a position in ``KINDS``. Null texts have no spans. A long string
+    is found if the model of any alphabet makes it likelier by ``least_log_ratio``.
     """
     found = found_strings(docs, scratch_path(docs.sparkSession, "strings"))
-    ratios = train(labelled_samples(found))
-    random = F.filter("long", lambda s: log_ratio(s["value"], ratios) >= least_log_ratio)
+    models = [train(labelled_samples(docs.sparkSession, alphabet)) for alphabet in string_samples.ALPHABETS]
+    random = F.filter("long", lambda s: F.greatest(*[log_ratio(s["value"], m) for m in models]) >= least_log_ratio)
     return found.select("doc_id", F.array_sort(F.concat("known", random)).alias("spans"))
 
 
