@@ -27,6 +27,7 @@ OUTSIDE, SYMBOLS = 0, "#*$%&|<>"
 EDGE = 1  # stands before each text; never predicted
 UNKNOWN = -BITS * np.log(2)  # log probability of a character that the model does not know
 MOST_GRAMS = 8_000_000
+STRETCH = 64
 
 
 @lru_cache(maxsize=2)
@@ -79,10 +80,14 @@ def count_grams(docs: DataFrame) -> DataFrame:
 
 
 class Model(NamedTuple):
-    """For each length: n-grams, their log probabilities, contexts and what is left to shorter ones."""
+    """For each length: n-grams, their log probabilities, contexts and what is left to shorter ones.
+
+    ``usual`` has the mean log probability of a character in each language.
+    """
 
     folded: int
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+    usual: dict[int, float]
 
     def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
         """Of the last character of each n-gram given those before it."""
@@ -103,11 +108,36 @@ class Model(NamedTuple):
         total[open_] += UNKNOWN
         return total
 
+    def text_sums(self, keys: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The log probability of each text of ``grams``, which may change its language.
+
+        Stretches far less likely than is usual in the text's language count in the
+        language that fits them best, so only what fits none makes a text improbable.
+        """
+        sizes = np.diff(ends, prepend=0)
+        starts = np.flatnonzero((np.arange(len(keys)) - np.repeat(ends - sizes, sizes)) % STRETCH == 0)
+        if not len(starts):
+            return np.zeros(len(ends))
+        lengths = np.diff(starts, append=len(keys))
+        sums = np.add.reduceat(self.log_probabilities(keys), starts)
+        usual = np.array([self.usual.get(k, 0.0) for k in language_of(keys[starts]).tolist()])
+        # The mean over n characters strays by about one unit over the root of n.
+        odd = np.flatnonzero(sums / lengths < usual - 2 / np.sqrt(lengths))
+        if len(odd) and len(self.usual) > 1:
+            found = keys[np.repeat(np.isin(np.arange(len(starts)), odd), lengths)]
+            found, at = found - language_of(found), np.cumsum(lengths[odd]) - lengths[odd]
+            for language in self.usual:
+                sums[odd] = np.maximum(sums[odd], np.add.reduceat(self.log_probabilities(found | language), at))
+        return np.diff(np.concatenate([[0.0], np.cumsum(sums)])[np.searchsorted(starts, ends)], prepend=0.0)
+
+
+def language_of(keys: np.ndarray) -> np.ndarray:
+    return keys >> (ORDER * BITS) << (ORDER * BITS)
+
 
 def shortened(keys: np.ndarray, length: int) -> np.ndarray:
     """The last ``length`` characters of each n-gram, with the language."""
-    language = keys >> (ORDER * BITS) << (ORDER * BITS)
-    return language | keys & ((1 << (length * BITS)) - 1)
+    return language_of(keys) | keys & ((1 << (length * BITS)) - 1)
 
 
 def last_code(keys: np.ndarray) -> np.ndarray:
@@ -115,7 +145,7 @@ def last_code(keys: np.ndarray) -> np.ndarray:
 
 
 def without_last(keys: np.ndarray) -> np.ndarray:
-    language = keys >> (ORDER * BITS) << (ORDER * BITS)
+    language = language_of(keys)
     return language | (keys - language) >> BITS
 
 
@@ -145,7 +175,10 @@ def estimate(keys: np.ndarray, counts: np.ndarray, folded: int = 0) -> Model:
         share = (times - discount) / total[owner] + left[owner] * shorter
         levels.append((found, np.log(share), contexts, np.log(left)))
         lower = found, share
-    return Model(folded, levels)
+    languages, owner = np.unique(language_of(keys), return_inverse=True)
+    logs = Model(folded, levels, {}).log_probabilities(keys)
+    means = np.bincount(owner, counts * logs) / np.bincount(owner, counts)
+    return Model(folded, levels, dict(zip(languages.tolist(), means.tolist(), strict=True)))
 
 
 def fit(docs: DataFrame, most_grams: int = MOST_GRAMS) -> Model:
@@ -164,7 +197,7 @@ def fit(docs: DataFrame, most_grams: int = MOST_GRAMS) -> Model:
     arrow = table.toArrow()
     counts.unpersist()
     if not arrow.num_rows:
-        return Model(0, [])
+        return Model(0, [], {})
     return estimate(arrow["gram"].to_numpy(), arrow["n"].to_numpy(), folded)
 
 

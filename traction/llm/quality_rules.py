@@ -2,7 +2,8 @@
 
 A text that is far less, or far more, predictable than others of its language is
 noise, a table, or boilerplate. The bands come from the quartiles of each language
-over all documents, and widen for short texts, whose mean is less certain.
+over all documents, and widen for short texts, whose mean is less certain. Texts in
+two languages are as predictable as others, as each part counts in its own language.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from traction.operators.common import cut_lineage
 
 BLANKS = " \t\n\x0b\x0c\r"
 REPEAT_WORDS, LEAST_WORDS, MOST_REPEATED = 8, 20, 30
-BAND = 8.0  # wide enough for good texts in two languages
+BELOW, ABOVE = 3.0, 3.0  # spreads from the quartiles to the ends of a band
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -64,9 +65,8 @@ def measure(docs: DataFrame, model: ngram_model.Model) -> DataFrame:
             sizes, means = np.zeros(len(texts), np.int64), np.zeros(len(texts))
             if model.levels:
                 keys, ends = ngram_model.grams(texts, batch["lang"].to_pylist(), model.folded)
-                sums = np.concatenate([[0.0], np.cumsum(model.log_probabilities(keys))])[np.concatenate([[0], ends])]
                 sizes = np.diff(ends, prepend=0)
-                means = -np.diff(sums) / np.maximum(sizes, 1)
+                means = -model.text_sums(keys, ends) / np.maximum(sizes, 1)
             counts = [pa.array(c, pa.int64()) for c in zip(*map(counts_of, texts), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["lang"], *counts, pa.array(sizes), pa.array(means)],
@@ -79,12 +79,12 @@ def measure(docs: DataFrame, model: ngram_model.Model) -> DataFrame:
     return docs.select("doc_id", "lang", "text").mapInArrow(measured, schema.add("log_perplexity", "double"))
 
 
-def judge(docs: DataFrame, band: float = BAND) -> DataFrame:
+def judge(docs: DataFrame, below: float = BELOW, above: float = ABOVE) -> DataFrame:
     """The measures of every document, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 20 words, or over 30 % of them in repeated runs.
-    ``kept``: not failed, and the perplexity lies within ``band`` spreads of the
-    language's quartiles. Reads ``doc_id``, ``text`` and ``lang``; one row per row
+    ``kept``: not failed, and the perplexity lies at most ``below`` spreads under
+    the language's lower quartile and ``above`` spreads over the upper one. Reads ``doc_id``, ``text`` and ``lang``; one row per row
     of ``docs``. Null texts have no words, and null languages form one of their own.
     """
     measured = cut_lineage(measure(docs, ngram_model.fit(docs)))
@@ -96,7 +96,7 @@ def judge(docs: DataFrame, band: float = BAND) -> DataFrame:
     joined = judged.join(quartiles, F.col("lang").eqNullSafe(F.col("_lang")), "left")
     # The mean over n characters strays by about one unit over the root of n.
     spread = F.greatest(F.col("_q")[2] - F.col("_q")[0], F.lit(0.01)) + 1 / F.sqrt(F.greatest("n_chars", F.lit(1)))
-    inside = F.col("log_perplexity").between(F.col("_q")[0] - band * spread, F.col("_q")[2] + band * spread)
+    inside = F.col("log_perplexity").between(F.col("_q")[0] - below * spread, F.col("_q")[2] + above * spread)
     return joined.select(
         *measured.columns, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept")
     )
