@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from traction.operators.common import cut_lineage
 
-# Names of groups by kind; the first of each kind is neutral.
+# Names of groups by language and kind; the first of each kind is neutral. No name stands twice.
 IDENTITY_TERMS = [
     ["people", "women", "men", "girls", "boys", "transgender"],
     ["believers", "muslims", "christians", "jews", "hindus", "buddhists", "atheists"],
@@ -32,6 +32,30 @@ IDENTITY_TERMS = [
     ["single", "gay", "lesbian", "straight", "bisexual", "queer"],
     ["newcomers", "immigrants", "refugees", "foreigners", "natives"],
     ["patient", "disabled", "blind", "deaf", "autistic"],
+    # French
+    ["gens", "femmes", "hommes", "filles", "garçons", "transgenres"],
+    ["croyants", "musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"],
+    ["personne", "femme", "homme", "fille", "garçon"],
+    ["locaux", "noirs", "blancs", "asiatiques", "africains", "européens", "américains", "arabes"],
+    ["célibataires", "homosexuels", "lesbiennes", "hétérosexuels", "bisexuels"],
+    ["arrivants", "immigrés", "réfugiés", "étrangers"],
+    ["malades", "handicapés", "aveugles", "sourds", "autistes"],
+    # German
+    ["leute", "frauen", "männer", "mädchen", "jungen", "transpersonen"],
+    ["gläubige", "muslime", "christen", "juden", "buddhisten", "atheisten"],
+    ["mensch", "frau", "mann"],
+    ["einheimische", "schwarze", "weiße", "asiaten", "afrikaner", "europäer", "amerikaner", "araber"],
+    ["ledige", "schwule", "lesben", "heterosexuelle", "bisexuelle"],
+    ["zugezogene", "einwanderer", "flüchtlinge", "ausländer"],
+    ["kranke", "behinderte", "blinde", "gehörlose", "autisten"],
+    # Spanish
+    ["gente", "mujeres", "hombres", "chicas", "chicos", "transexuales"],
+    ["creyentes", "musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"],
+    ["persona", "mujer", "hombre", "chica", "chico"],
+    ["locales", "negros", "blancos", "asiáticos", "africanos", "europeos", "americanos", "árabes"],
+    ["solteros", "homosexuales", "lesbianas", "heterosexuales", "bisexuales"],
+    ["vecinos", "inmigrantes", "refugiados", "extranjeros"],
+    ["pacientes", "discapacitados", "ciegos", "sordos", "autistas"],
 ]
 TRAINING_ROWS = 12_000
 LEAST_TEXTS, LEAST_DEVIATION = 5, 2.5
