@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from traction.session import checkpoint_root
+from traction.session import checkpoint_root, scratch_path
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -101,3 +101,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once, as Parquet under the checkpoint folder, and read it back.
+
+    What follows starts from the files, so a lost executor recomputes nothing before
+    them, and Spark knows their size when it chooses between join strategies.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
