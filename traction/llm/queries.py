@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traction.llm import (
-    decontamination, licenses, line_dedup, packing, quality_rules, secrets, simhash, token_counts, token_files, toxicity,
+    clustering, decontamination, hard_negatives, licenses, line_dedup, packing, quality_rules, secrets, simhash,
+    token_counts, token_files, toxicity,
 )
 from traction.llm.pretokens import tokenizer_json
 from traction.operators.common import cut_lineage
@@ -94,3 +95,14 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that every document states, and the sentences that state them."""
     return licenses.find_licenses(_table(spark, sf_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every embedding, its distance to the centroid, and how tight the clusters are."""
+    return clustering.cluster(_table(spark, sf_dir, "embeddings"))
+
+
+def embedding_hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth embedding; every seventh has its label moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(_table(spark, sf_dir, "embeddings").withColumn("label", moved), F.col("vec_id") % 50 == 0)
