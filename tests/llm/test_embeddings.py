@@ -109,3 +109,25 @@ def test_tree_over_many_chunks_and_blocks(spark, monkeypatch):
     for row in mine(df, df.vec_id % 50 == 0).collect():
         groups[row.anchor_id].append(tuple(row))
     assert sorted(r for g in groups.values() for r in g) == plain_negatives(rows)
+
+
+@pytest.mark.parametrize("same", [True, False])
+def test_tree_passes_over_branches_and_loses_nothing(same):
+    rng = np.random.default_rng(4)
+    centers = rng.integers(-90, 90, (30, 6))
+    points = np.concatenate([centers[rng.integers(0, 30, 4000)] + rng.integers(-4, 5, (4000, 6)), np.repeat(centers[:1], 900, axis=0)])
+    ids, labels = np.arange(len(points)), rng.integers(0, 3, len(points))
+    tree = hard_negatives.Tree(points, ids, labels, float((points**2).sum(axis=1).max()))
+    asked = np.arange(0, len(points), 400)
+    products = points[asked] @ points.T
+    least, most = products.max(axis=1) // 2, products.max(axis=1) * 9 // 10
+    best = hard_negatives.Best(points[asked], asked, labels[asked], least, most, 4, same)
+    seen = []
+    best.offer = lambda rows, part, *rest: (seen.append(len(rows) * len(part)), hard_negatives.Best.offer(best, rows, part, *rest))
+    tree.search(best, np.arange(len(asked)))
+    for n, anchor in enumerate(asked):
+        fits = (labels == labels[anchor]) == same
+        fits &= (products[n] >= least[n]) & (products[n] <= most[n]) & (ids != anchor)
+        expected = sorted((-s, i) for s, i in zip(products[n][fits].tolist(), ids[fits].tolist(), strict=True))[:4]
+        assert [(-s, i) for s, i in zip(best.scores[n].tolist(), best.others[n].tolist(), strict=True) if s != hard_negatives.NOTHING] == expected
+    assert sum(seen) < 0.7 * len(asked) * len(points)

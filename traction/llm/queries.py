@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traction.llm import (
-    clustering, decontamination, hard_negatives, licenses, line_dedup, packing, quality_rules, secrets, simhash,
-    token_counts, token_files, toxicity,
+    clustering, decontamination, hard_negatives, licenses, line_dedup, packing, passages, quality_rules, secrets,
+    simhash, token_counts, token_files, toxicity,
 )
 from traction.llm.pretokens import tokenizer_json
 from traction.operators.common import cut_lineage
@@ -106,3 +106,9 @@ def embedding_hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hard negatives for every fiftieth embedding; every seventh has its label moved on by one."""
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives.hard_negatives(_table(spark, sf_dir, "embeddings").withColumn("label", moved), F.col("vec_id") % 50 == 0)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without passages of 50 bytes or more that an earlier one has: counts and digest."""
+    found = passages.without_repeats(_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
