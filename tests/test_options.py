@@ -83,10 +83,13 @@ def test_rating_run_covers_history_and_new_items(spark, sf0001, tmp_path):
     new_items = items.count() - queries.load(spark, sf0001, "nft_items").count()
     assert new_items == queries.discover_listing_items(spark, sf0001).count() + queries.discover_asset_items(spark, sf0001).count()
     rejected = spark.read.parquet(wh.path("ratings_rejects")).count()
-    assert served.count() + rejected == items.count()
+    unsent = spark.read.parquet(wh.path("message_rejects")).count()  # ratings that cannot travel are not served
+    assert served.count() + rejected + unsent == items.count()
     assert {r.run_id for r in wh.table("profiles").where("run_id = 92").select("run_id").distinct().collect()} == {92}
     want = scoring.rate_items(items, wh.table("profiles"), wh.table("mentions")).where("rating IS NOT NULL").count()
-    rejected_rated = spark.read.parquet(wh.path("ratings_rejects")).where("rating IS NOT NULL").count()
+    rejected_rated = sum(
+        spark.read.parquet(wh.path(t)).where("rating IS NOT NULL").count() for t in ("ratings_rejects", "message_rejects")
+    )
     assert served.where("rating IS NOT NULL").count() + rejected_rated == want
 
 

@@ -105,12 +105,12 @@ def enrich_timelines(item_accounts: DataFrame, posts: DataFrame, per_account: in
     )
 
 
-def handle_hits(posts: DataFrame, handles: DataFrame) -> DataFrame:
-    """``(handle, post_id, created_ts)`` for every post naming one of ``handles``.
+def handle_hits(posts: DataFrame, handles: DataFrame, *columns: str) -> DataFrame:
+    """``(handle, post_id, created_ts)`` and these ``columns`` for every post naming one of ``handles``.
 
     A common word may be a handle: its posts are matched in many tasks.
     """
-    tokens = posts.select("post_id", "created_ts", F.explode(handle_tokens(F.col("text"))).alias("handle"))
+    tokens = posts.select("post_id", "created_ts", *columns, F.explode(handle_tokens(F.col("text"))).alias("handle"))
     return join_dimension(tokens, handles.select("handle").distinct(), "handle", "post_id")
 
 

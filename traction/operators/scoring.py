@@ -127,7 +127,8 @@ def mention_count_recent(mentions: DataFrame, as_of=AS_OF, days: int = 7) -> Dat
     )
 
 
-def _mention_terms(mentions: DataFrame, as_of, days: int = 7) -> DataFrame:
+def mention_terms(mentions: DataFrame, as_of=AS_OF, days: int = 7) -> DataFrame:
+    """Mean sentiment, mention rows and recent mention rows per item."""
     return mentions.groupBy("uuid").agg(
         F.avg("twit_sentiment").alias("avg_twits_sentiment"),
         F.count(F.lit(1)).alias("total_tweets"),
@@ -164,9 +165,14 @@ def rating_features(
     Items without profiles get NULL profile terms; items without mentions get a
     NULL mean and 0 for both counts.
     """
-    as_of = to_date(as_of)
+    return features_from_terms(items, profiles, mention_terms(mentions, as_of), snapshot, extra_item_columns)
+
+
+def features_from_terms(
+    items: DataFrame, profiles: DataFrame, m: DataFrame, snapshot: str = "first", extra_item_columns: tuple[str, ...] = ()
+) -> DataFrame:
+    """As ``rating_features``, for ``mention_terms`` that are already counted per item."""
     p = _profile_terms(profiles, snapshot)
-    m = _mention_terms(mentions, as_of)
     base = items.select(*ITEM_COLUMNS, *extra_item_columns)
     return (
         base.join(p, "uuid", "left")

@@ -9,6 +9,7 @@ they read back.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,17 @@ from traction.functions.dates import to_date
 from traction.operators import (
     accounts,
     assets,
+    backtest,
+    bursts,
+    consolidation,
+    followers,
+    handles,
     history,
     influence,
     items,
     listings,
     mentions,
+    names,
     posts,
     projects,
     scoring,
@@ -30,7 +37,7 @@ from traction.operators import (
     sentiment_model,
     signals,
 )
-from traction.operators.common import spread
+from traction.operators.common import spread, stored
 from traction.plans import jobs
 from traction.session import scratch_path
 from traction.sources import serving
@@ -38,6 +45,7 @@ from traction.sources.landed import read_landed
 from traction.sources.warehouse import Warehouse
 from traction.streaming import messages
 from traction.streaming import posts as post_streams
+from traction.streaming import ratings as rating_streams
 
 # The run number given to profile snapshots written by this run.
 RUN_ID = 92
@@ -658,3 +666,62 @@ def fill_item_signals(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.schema(filled.schema).parquet(path).select(
         "uuid", "twitter_user_id", "new_twits", "twitter_popular_followers", "twitter_mentions", "additional_functionality"
     )
+
+
+# ---------------------------------------------------------------- people and markets around projects
+
+
+def handle_owner_at_mention(spark: SparkSession, base: str) -> DataFrame:
+    """The account that held each named handle when the post was written."""
+    landed = posts.latest_posts(load(spark, base, "posts"))
+    return handles.handle_owner_at_mention(landed, load(spark, base, "accounts"), load(spark, base, "post_authors"))
+
+
+def mention_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of posts about a project by several people without a long pause."""
+    return bursts.mention_bursts(posts.latest_posts(load(spark, base, "posts")), load(spark, base, "nft_items"))
+
+
+def follower_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Followers that each account won and lost between successive listings."""
+    return followers.follower_changes(load(spark, base, "followers"))
+
+
+def shared_audience(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of projects of whose followers at least a tenth follow both."""
+    return followers.shared_audience(*[load(spark, base, t) for t in ("nft_items", "accounts", "followers")])
+
+
+def similar_project_names(spark: SparkSession, base: str) -> DataFrame:
+    """Stored project names that differ by one or two letters."""
+    projects_of = stored(resolve_projects(spark, base), "projects")
+    return names.similar_project_names(load(spark, base, "nft_items"), projects_of)
+
+
+def rating_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Per day of the history that a week of sales follows, how well ratings rank the items' sales."""
+    last_day = to_date(AS_OF) - datetime.timedelta(days=backtest.DAYS_AHEAD)
+    states = stored(assets.asset_states(load(spark, base, "asset_pages")), "asset-states")
+    return backtest.rating_backtest(
+        load(spark, base, "nft_items"), rating_history(spark, base), states, history.FIRST_DAY, last_day
+    )
+
+
+def consolidate_projects(spark: SparkSession, base: str) -> DataFrame:
+    """Fold the stored evidence into consolidated tables of one key per project, and rate the projects."""
+    members = stored(resolve_projects(spark, base), "projects")
+    tables = [
+        stored(consolidation.consolidated(load(spark, base, t), members, t), f"consolidated-{t}") for t in consolidation.EVIDENCE
+    ]
+    return consolidation.project_report(load(spark, base, "nft_items"), members, *tables, as_of=AS_OF)
+
+
+def stream_item_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Stream posts into a table of scored posts, then bring the table of current ratings up to date."""
+    root = scratch_path(spark, "stream_item_ratings")
+    lexicon = sentiment.load_lexicon(load(spark, base, "opinion_words"))
+    stream = post_streams.read_posts_stream(spark, *stream_source(base, "posts"))
+    rating_streams.stream_scored_posts(stream, lexicon, f"{root}/scored", f"{root}/checkpoint").awaitTermination()
+    scored = spark.read.parquet(f"{root}/scored")
+    rated = rating_streams.current_ratings(scored, load(spark, base, "nft_items"), load(spark, base, "profiles"), AS_OF)
+    return stored(rated, "current-ratings")
