@@ -1,7 +1,8 @@
 """Token ids in files of independent compressed frames with a seek table at the end.
 
 Each document is one zstandard frame of little-endian unsigned 32-bit ids. A
-skippable frame with the document ids follows, then the seek table of the public
+skippable frame with the document ids, and a byte for each that marks missing ones,
+follows, then the seek table of the public
 zstandard seekable format: compressed size, decompressed size and checksum of
 every frame. A reader fetches the table and then decompresses only the frames of
 the documents it wants. Any zstandard tool can decompress a whole file.
@@ -39,7 +40,7 @@ def checksum(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) & 0xFFFFFFFF
 
 
-def write_frames(out, docs: Iterator[tuple[int, bytes]]) -> tuple[int, int]:
+def write_frames(out, docs: Iterator[tuple[int | None, bytes]]) -> tuple[int, int]:
     """Write one file of ``(doc_id, ids)``; its numbers of documents and ids."""
     compressor = zstandard.ZstdCompressor(level=1)
     table, doc_ids, total = [], [], 0
@@ -49,7 +50,7 @@ def write_frames(out, docs: Iterator[tuple[int, bytes]]) -> tuple[int, int]:
         table.append((len(frame), len(ids), checksum(ids)))
         doc_ids.append(doc_id)
         total += len(ids) // 4
-    names = np.array(doc_ids, "<i8").tobytes()
+    names = np.array([i or 0 for i in doc_ids], "<i8").tobytes() + bytes(i is None for i in doc_ids)
     out.write(struct.pack("<II", DOC_IDS_FRAME, len(names)) + names)
     table.append((len(names) + 8, 0, checksum(b"")))
     entries = np.array(table, ENTRY).tobytes()
@@ -58,7 +59,7 @@ def write_frames(out, docs: Iterator[tuple[int, bytes]]) -> tuple[int, int]:
     return len(doc_ids), total
 
 
-def read_frames(file, wanted: set[int] | None = None) -> Iterator[tuple[int, int, bytes]]:
+def read_frames(file, wanted: set[int] | None = None) -> Iterator[tuple[int | None, int, bytes]]:
     """``(doc_id, ids before it in the file, ids)``, decompressing only the ``wanted`` documents."""
     size = file.seek(0, io.SEEK_END)
     file.seek(size - 9)
@@ -70,10 +71,11 @@ def read_frames(file, wanted: set[int] | None = None) -> Iterator[tuple[int, int
     ends = np.cumsum(table["packed"], dtype=np.int64)
     starts = ends - table["packed"]
     file.seek(int(starts[-1]) + 8)
-    doc_ids = np.frombuffer(file.read(int(table["packed"][-1]) - 8), "<i8")
+    doc_ids = np.frombuffer(file.read(8 * (frames - 1)), "<i8").tolist()
+    doc_ids = [None if missing else i for i, missing in zip(doc_ids, file.read(frames - 1), strict=True)]
     before = np.cumsum(table["plain"], dtype=np.int64) - table["plain"]
     decompressor = zstandard.ZstdDecompressor()
-    for k, doc_id in enumerate(doc_ids.tolist()):
+    for k, doc_id in enumerate(doc_ids):
         if wanted is not None and doc_id not in wanted:
             continue
         file.seek(int(starts[k]))
@@ -88,7 +90,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str
 
     Returns the manifest, one row per file, which is also stored in the folder.
     Null texts are empty. Rows that share an id follow each other, ordered by
-    text; rows without an id cannot be addressed and are left out. Other columns
+    text; rows without an id come after all others, by a hash of their text. Other columns
     are ignored. ``folder`` must be reachable from every executor.
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
@@ -112,10 +114,9 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str
         row = {"part": TaskContext.get().partitionId(), "path": name, "n_docs": n_docs, "n_ids": n_ids}
         yield pa.RecordBatch.from_pylist([row], MANIFEST_ARROW)
 
-    ordered = (
-        docs.select("doc_id", "text").where("doc_id IS NOT NULL")
-        .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    )
+    # However many rows have no id, the hash deals them over files.
+    order = [F.col("doc_id").asc_nulls_last(), F.when(F.col("doc_id").isNull(), F.xxhash64("text")).asc()]
+    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order, "text")
     ordered.mapInArrow(written, MANIFEST).write.parquet(f"{folder}/manifest")
     return docs.sparkSession.read.parquet(f"{folder}/manifest")
 
