@@ -2,13 +2,14 @@
 
 import datetime
 import json
+import os
 import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from traction.operators import scoring
+from traction.operators import influence, scoring, signals
 from traction.plans import queries
 
 
@@ -89,6 +90,10 @@ def test_item_signals(spark, base):
     items = rows(spark, base, "nft_items")
     got = {r.uuid: r for r in queries.fill_item_signals(spark, base).collect()}
     assert set(got) == {r.uuid for r in items}
+    for query, count, column in (
+        (queries.item_new_posts, "new_twits", "new_twits"), (queries.influencer_mentions, "influencer_posts", "twitter_mentions")
+    ):
+        assert {u: r[column] for u, r in got.items()} == {r.uuid: r[count] for r in query(spark, base).collect()}
     for item in items:
         account, r = owner.get(item.uuid), got[item.uuid]
         assert r.twitter_user_id == account
@@ -98,6 +103,27 @@ def test_item_signals(spark, base):
         assert r.additional_functionality == (",".join(offered) or None)
 
 
+def test_signals_leave_other_columns_as_they_are(spark, base):
+    items = queries.load(spark, base, "nft_items")
+    counts = items.select("uuid", F.lit(3).cast("bigint").alias("n"))
+    filled = signals.fill_item_signals(items, queries.load(spark, base, "accounts"), counts, counts, counts)
+    assert filled.columns == items.columns
+    computed = ("twitter_user_id", "new_twits", "twitter_popular_followers", "twitter_mentions", "additional_functionality")
+    assert sorted(map(str, filled.drop(*computed).collect())) == sorted(map(str, items.drop(*computed).collect()))
+
+
+def test_authors_without_a_landed_account_can_be_influential(spark):
+    """Made-up posts: everyone names an author who is only known from their own posts."""
+    posts = spark.createDataFrame([(i, i, "hear @Sage") for i in range(1, 6)] + [(9, 99, "good")], "post_id long, user_id long, text string")
+    accounts = queries.load(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), "accounts").where("false")
+    authors = spark.createDataFrame([(99, "sage", datetime.datetime(2024, 1, 1))], "user_id long, screen_name string, fetched_at timestamp")
+    assert influence.mention_edges(posts, accounts).count() == 0
+    edges = influence.mention_edges(posts, accounts, authors)
+    assert {(r.src, r.dst) for r in edges.collect()} == {(i, 99) for i in range(1, 6)}
+    top = influence.pagerank(edges).orderBy(F.desc("rank")).first()
+    assert top.id == 99
+
+
 def test_rating_run_counts(spark, sf0001):
     got = {r.stage: (r.appended, r.rejected) for r in queries.rating_run_counts(spark, sf0001).collect()}
     assert list(got) == ["listing_items", "asset_items", "profiles", "statuses", "mentions", "messages", "ratings"]

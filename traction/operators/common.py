@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -88,6 +89,36 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, key: str, spread_by: s
     return dealt.join(repeated, [key, "_part"], how).drop("_part")
 
 
+# The most frequent keys, this many at most, are hot if they have over this many rows.
+HOT_KEYS, HOT_ROWS = 1000, 1000
+
+
+def join_skewed(rows: DataFrame, other: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Inner join of ``rows`` to a table with few rows per ``key``, some of which ``rows`` may have very often.
+
+    The rows of hot keys are dealt over ``KEY_PARTS`` parts by the hash of
+    ``spread_by``, and only what ``other`` has for these keys is repeated. The list of
+    hot keys has ``HOT_KEYS`` entries at most, which makes it safe to broadcast.
+    """
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > HOT_ROWS)
+    hot = F.broadcast(counts.orderBy(F.desc("_n"), key).limit(HOT_KEYS).select(key, F.lit(True).alias("_hot")))
+    part = F.pmod(F.xxhash64(spread_by), F.lit(KEY_PARTS)).cast("int")
+    dealt = rows.join(hot, key, "left").withColumn("_part", F.when(F.col("_hot"), part).otherwise(0)).drop("_hot")
+    parts = F.sequence(F.lit(0), F.when(F.col("_hot"), F.lit(KEY_PARTS - 1)).otherwise(0))
+    repeated = other.join(hot, key, "left").withColumn("_part", F.explode(parts)).drop("_hot")
+    return dealt.join(repeated, [key, "_part"]).drop("_part")
+
+
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` for several writes, kept on the executors until the last; lost parts are computed anew."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
 

@@ -22,15 +22,23 @@ from pyspark.sql import functions as F
 
 from traction.functions.text import handle_tokens
 from traction.operators.accounts import accounts_by_handle
-from traction.operators.common import cut_lineage, join_dimension
+from traction.operators.common import cut_lineage, join_dimension, latest_by_key
 
 DAMPING = 0.85
 ITERATIONS = 10
 
 
-def mention_edges(posts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """``src, dst, weight``: distinct posts by ``src`` naming account ``dst`` (no self edges)."""
+def mention_edges(posts: DataFrame, accounts: DataFrame, authors: DataFrame | None = None) -> DataFrame:
+    """``src, dst, weight``: distinct posts by ``src`` naming account ``dst`` (no self edges).
+
+    ``authors`` (``user_id, screen_name, fetched_at``) name the accounts of handles that
+    no landed account has.
+    """
     handles = accounts_by_handle(accounts).select("handle", F.col("id").alias("dst"))
+    if authors is not None:
+        seen = authors.select(F.lower("screen_name").alias("handle"), F.col("user_id").alias("dst"), "fetched_at")
+        newest = latest_by_key(seen.where("handle IS NOT NULL AND dst IS NOT NULL"), ["handle"], ["fetched_at", "dst"])
+        handles = handles.union(newest.select("handle", "dst").join(handles, "handle", "left_anti"))
     named = posts.select(
         "post_id", F.col("user_id").alias("src"), F.explode(handle_tokens(F.col("text"))).alias("handle")
     ).where(F.col("src").isNotNull())
@@ -121,6 +129,7 @@ def influencer_mentions(
     top: int = TOP_INFLUENCERS,
     damping: float = DAMPING,
     iterations: int = ITERATIONS,
+    authors: DataFrame | None = None,
 ) -> DataFrame:
     """Per stored item: distinct landed posts naming its handle written by a top influencer.
 
@@ -129,7 +138,7 @@ def influencer_mentions(
     posts get 0. This fills the stored ``twitter_popular_followers``-style
     signal with a measured value.
     """
-    edges = cut_lineage(mention_edges(posts, accounts))
+    edges = cut_lineage(mention_edges(posts, accounts, authors))
     ranks = pagerank(edges, accounts, damping, iterations)
     leaders = ranks.orderBy(F.col("rank").desc(), F.col("id").asc()).limit(top).select(F.col("id").alias("user_id"))
     handles = (

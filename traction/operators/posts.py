@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from traction.functions.dates import SENTINEL_TEXT, sentinel_date, social_timestamp, utc_date
 from traction.functions.text import handle_tokens
-from traction.operators.common import join_dimension, latest_by_key, top_k_per_group
+from traction.operators.common import join_dimension, join_skewed, latest_by_key, top_k_per_group
 from traction.schemas import KEYED_TABLES
 
 # Order in which a repeated post's copies are preferred: newest fetch first,
@@ -89,14 +89,15 @@ def enrich_timelines(item_accounts: DataFrame, posts: DataFrame, per_account: in
     """Each item account's ``per_account`` newest posts: the stand-in for a timeline fetch.
 
     ``posts`` is the deduplicated frame of ``latest_posts``. Unreadable dates
-    rank after readable ones; ties go to the greater post_id.
+    rank after readable ones; ties go to the greater post_id. An account may stand
+    for very many items, such as the assets of its collection.
     """
     acc = item_accounts.select(
         "uuid", "twitter_user_id", F.col("twitter_user_id").try_cast("bigint").alias("account_id")
     )
     # Ranked before the join, so a busy author ships only a few posts per input partition.
-    newest = top_k_per_group(posts, ["user_id"], _newest_first(), per_account)
-    return acc.join(newest, acc.account_id == newest.user_id).select(
+    newest = top_k_per_group(posts, ["user_id"], _newest_first(), per_account).withColumnRenamed("user_id", "account_id")
+    return join_skewed(acc, newest, "account_id", "uuid").select(
         "uuid",
         "twitter_user_id",
         "post_id",
@@ -117,7 +118,8 @@ def handle_hits(posts: DataFrame, handles: DataFrame, *columns: str) -> DataFram
 def search_mentions(item_accounts: DataFrame, posts: DataFrame, per_query: int = 15) -> DataFrame:
     """For each item handle, its ``per_query`` newest naming posts, joined back to every item with it.
 
-    ``twitter_user_id`` is the item's account, not the post's author.
+    ``twitter_user_id`` is the item's account, not the post's author. Both inputs are
+    read twice, so they should be stored tables.
     """
     keyed = item_accounts.where(F.col("twitter").isNotNull()).withColumn("handle", F.lower("twitter"))
     hits = handle_hits(posts, keyed.select("handle"))

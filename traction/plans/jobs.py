@@ -2,9 +2,9 @@
 
 Each job reads DataFrames, writes to a ``Warehouse`` and returns what it
 wrote. Where one computed frame feeds several sinks (accepted rows, rejects,
-the returned result), it is checkpointed to the shared checkpoint folder
-first, so the input is parsed once and a lost executor recomputes from the
-checkpoint, not from the raw pages.
+the returned result), it is stored in the shared checkpoint folder
+first, so the input is parsed once and a lost executor starts again from the
+stored rows, not from the raw pages.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from traction.operators import items as item_ops
 from traction.operators import listings as listing_ops
 from traction.operators import posts as post_ops
 from traction.operators import scoring
-from traction.operators.common import cut_lineage, first_failing
+from traction.operators.common import first_failing, stored
 from traction.operators.sentiment import score_sentiment
 from traction.sources import serving
 from traction.sources.warehouse import Warehouse, validate, write_rejects
@@ -42,8 +42,8 @@ def _unstored(warehouse: Warehouse, items: DataFrame) -> DataFrame:
 
 
 def _stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once in the shared checkpoint folder (cuts lineage)."""
-    return cut_lineage(df)
+    """Compute ``df`` once into the shared checkpoint folder and read it from there."""
+    return stored(df, "stage")
 
 
 # ---------------------------------------------------------------- discovery
@@ -132,7 +132,8 @@ def enrich_item_profiles(
     Returns ``(profiles, failed)``. Rerunning with the same ``run_id`` appends
     the same rows again; nothing is deduplicated.
     """
-    profiles, failed = acc_ops.enrich_profiles(items, accounts, to_date(as_of), run_id, reg_from)
+    looked = _stage(acc_ops.lookup_handles(items, accounts))
+    profiles, failed = acc_ops.enriched_profiles(looked, to_date(as_of), run_id, reg_from)
     warehouse.create_if_missing("profiles")
     warehouse.append_validated("profiles", profiles, key="uuid")
     write_rejects(failed, warehouse.path("failed_lookups"))
@@ -201,7 +202,7 @@ def collect_item_mentions(
 
     ``item_accounts`` may pass precomputed (item, account, handle) triples.
     """
-    accs = item_accounts if item_accounts is not None else post_ops.item_accounts(items, profiles)
+    accs = item_accounts if item_accounts is not None else _stage(post_ops.item_accounts(items, profiles))
     found = post_ops.search_mentions(accs, landed_posts, per_query)
     scored = score_sentiment(found, opinion_words, text_col="twit_text")
     rows = scored.select(
@@ -257,7 +258,7 @@ def rating_run(
     ).withColumnRenamed("project_url", "url")
     ratings = _stage(ratings)
     if message_path:  # then only what travels as a message is served
-        write_rejects(messages.publish_ratings(ratings, message_path), warehouse.path("message_rejects"))
+        messages.publish_ratings(ratings, message_path, rejects_path=warehouse.path("message_rejects"))
         ratings = ratings.where(first_failing(messages.message_checks()).isNull())
     serving.ratings_sink(spark, ratings, warehouse.path("ratings"), warehouse.path("ratings_rejects"))
     return spark.read.schema(serving.RATINGS).parquet(warehouse.path("ratings"))

@@ -188,7 +188,7 @@ def listing_links(spark: SparkSession, base: str) -> DataFrame:
 
 def link_carry_forward(spark: SparkSession, base: str) -> DataFrame:
     """Listing links with missing ones filled from the nearest row above on the same page."""
-    return listings.link_carry_forward(listings.listing_links(_listings(spark, base)))
+    return listings.link_carry_forward(stored(listings.listing_links(_listings(spark, base)), "listing-links"))
 
 
 def listing_handles_clean(spark: SparkSession, base: str) -> DataFrame:
@@ -243,7 +243,8 @@ def asset_age_filter(spark: SparkSession, base: str) -> DataFrame:
 
 def asset_page_quota(spark: SparkSession, base: str) -> DataFrame:
     """Per crawl, whole pages in order until 100 assets have passed the filter."""
-    parsed = _parsed_assets(spark, base)
+    parsed = _parsed_assets(spark, base).select("page_id", "crawl_id", "page_no", "parse_error", F.struct("j.assets").alias("j"))
+    parsed = stored(parsed, "asset-pages")  # bodies are parsed once
     passing = assets.asset_filter(assets.asset_flatten(assets.asset_extract(parsed)))
     kept = assets.asset_page_quota(parsed, passing, 100)
     return kept.select(
@@ -355,7 +356,8 @@ def enrich_timelines(spark: SparkSession, base: str) -> DataFrame:
 
 def search_mentions(spark: SparkSession, base: str) -> DataFrame:
     """For each item handle, its 15 newest landed posts naming it, joined back to the items."""
-    return posts.search_mentions(*_item_accounts_and_posts(spark, base), per_query=15)
+    acc, landed = _item_accounts_and_posts(spark, base)
+    return posts.search_mentions(stored(acc, "item-accounts"), stored(landed, "posts"), per_query=15)
 
 
 def score_sentiment(spark: SparkSession, base: str) -> DataFrame:
@@ -477,6 +479,8 @@ def accounts_current_upsert(spark: SparkSession, base: str) -> DataFrame:
 def _collect(spark: SparkSession, base: str, which: str) -> DataFrame:
     wh = _warehouse(spark, f"collect_{which}")
     landed = posts.latest_posts(load(spark, base, "posts"))
+    if which == "mentions":  # the search reads posts twice
+        landed = stored(landed, "posts")
     args = (wh, load(spark, base, "nft_items"), load(spark, base, "profiles"), landed, load(spark, base, "opinion_words"))
     if which == "statuses":
         jobs.collect_item_statuses(*args)
@@ -512,8 +516,7 @@ def ratings_sink(spark: SparkSession, base: str) -> DataFrame:
 def publish_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Publish ratings as messages, then read the messages back and decode them."""
     root = scratch_path(spark, "publish_ratings")
-    rejected = messages.publish_ratings(_ratings_for_serving(spark, base), f"{root}/messages")
-    rejected.write.parquet(f"{root}/rejects")
+    messages.publish_ratings(_ratings_for_serving(spark, base), f"{root}/messages", rejects_path=f"{root}/rejects")
     sent = spark.read.parquet(f"{root}/messages")
     decoded = messages.decode_messages(sent)
     return decoded.select("uuid", "item_name", "twitter", "url", "rating")
@@ -597,7 +600,9 @@ def influence_rank(spark: SparkSession, base: str) -> DataFrame:
 def influencer_mentions(spark: SparkSession, base: str) -> DataFrame:
     """Per stored item, landed posts naming it that were written by the 100 most influential accounts."""
     landed = posts.latest_posts(load(spark, base, "posts"))
-    return influence.influencer_mentions(load(spark, base, "nft_items"), landed, load(spark, base, "accounts"))
+    return influence.influencer_mentions(
+        load(spark, base, "nft_items"), landed, load(spark, base, "accounts"), authors=load(spark, base, "post_authors")
+    )
 
 
 def _run(spark: SparkSession, base: str) -> tuple[Warehouse, DataFrame]:

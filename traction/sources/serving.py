@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traction.operators.common import first_failing
+from traction.operators.common import computed_once, first_failing
 from traction.schemas import RATINGS, RATINGS_DDL
 
 # Character limits of the serving table's text columns.
@@ -64,11 +64,10 @@ def ratings_sink(spark: SparkSession, ratings: DataFrame, path: str, rejects_pat
     created if missing and only appended to, so a rerun adds its rows again.
     """
     create_ratings_table(spark, path)
-    checked = check_ratings(ratings)
-    to_serving_rows(checked).write.mode("append").parquet(path)
-    rejected = checked.where(F.col("reason").isNotNull())
-    rejected.write.mode("append").parquet(rejects_path)
-    return rejected
+    with computed_once(check_ratings(ratings)) as checked:
+        to_serving_rows(checked).write.mode("append").parquet(path)
+        checked.where(F.col("reason").isNotNull()).write.mode("append").parquet(rejects_path)
+    return check_ratings(ratings).where(F.col("reason").isNotNull())
 
 
 def ratings_sink_jdbc(ratings: DataFrame, url: str, table: str, properties: dict) -> DataFrame:

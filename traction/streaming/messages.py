@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traction.operators.common import first_failing, latest_by_key
+from traction.operators.common import computed_once, first_failing, latest_by_key
 from traction.schemas import RATING_MESSAGES
 from traction.session import keep_stream_state_on_disk
 from traction.sources import serving
@@ -56,22 +56,25 @@ def encode_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def publish_ratings(
-    ratings: DataFrame, path: str | None = None, kafka_options: dict | None = None
+    ratings: DataFrame, path: str | None = None, kafka_options: dict | None = None, rejects_path: str | None = None
 ) -> DataFrame:
-    """Write one message per accepted rating; returns the rejected rows.
+    """Write one message per accepted rating; returns the rejected rows, and appends them to ``rejects_path`` if given.
 
     With ``kafka_options`` (``kafka.bootstrap.servers``, ``topic``) messages go to
     Kafka (the connector must be on the classpath); otherwise they are appended
     as Parquet under ``path``.
     """
-    messages, rejected = encode_ratings(ratings)
-    if kafka_options:
-        messages.write.format("kafka").options(**kafka_options).save()
-    elif path:
-        messages.write.mode("append").parquet(path)
-    else:
+    if not (path or kafka_options):
         raise ValueError("give a path or Kafka options")
-    return rejected
+    with computed_once(ratings) as rows:
+        messages, rejected = encode_ratings(rows)
+        if kafka_options:
+            messages.write.format("kafka").options(**kafka_options).save()
+        else:
+            messages.write.mode("append").parquet(path)
+        if rejects_path:
+            rejected.write.mode("append").parquet(rejects_path)
+    return encode_ratings(ratings)[1]
 
 
 # ---------------------------------------------------------------- consume
