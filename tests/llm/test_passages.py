@@ -48,7 +48,7 @@ def made_up(seed=3):
     return list(enumerate(texts, 10))
 
 
-@pytest.mark.parametrize("most_phrases, segment, slice_bytes", [(10_000, 1 << 17, 1 << 22), (2, 64, 500)])
+@pytest.mark.parametrize("most_phrases, segment, slice_bytes", [(50_000, 1 << 17, 1 << 20), (2, 64, 500)])
 def test_shared_passages_of_all_lengths(spark, monkeypatch, most_phrases, segment, slice_bytes):
     for name, value in {"MOST_PHRASES": most_phrases, "SEGMENT": segment, "SLICE_BYTES": slice_bytes}.items():
         monkeypatch.setattr(passages, name, value)
@@ -68,8 +68,8 @@ def test_rows_without_id_and_empty_table(spark):
 
 def test_suffix_order():
     data = np.random.default_rng(0).integers(0, 3, 400).astype(np.uint8) * 127
-    for length in (1, 3, 8, 13, 50):
-        ranks = passages.suffix_ranks(data, length)
+    for length in (1, 3, 8, 13, 50, 120):
+        ranks = passages.suffix_ranks(data, np.arange(len(data) - length + 1), length)
         windows = [bytes(data[i : i + length]) for i in range(len(data) - length + 1)]
         order = {w: n for n, w in enumerate(sorted(set(windows)))}
         found = {w: int(r) for w, r in zip(windows, ranks, strict=True)}

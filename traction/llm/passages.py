@@ -32,8 +32,8 @@ from traction.operators.common import stored
 
 LENGTH, TRIGGER = 50, 16
 SEGMENT = 1 << 17  # windows hashed at once
-MOST_PHRASES = 10_000  # of one trigger, to be sorted in one task
-SLICE_BYTES = 1 << 22
+MOST_PHRASES = 50_000  # of one trigger, about 4 MB, to be sorted in one task
+SLICE_BYTES = 1 << 20
 COVERED, UNSURE, CROWDED = 0, 1, 2
 
 
@@ -68,14 +68,23 @@ class Parser:
 
     def lowest(self, hashed: np.ndarray) -> np.ndarray:
         """Where the lowest hash of each window stands; the first one if several are equal."""
-        width, at = self.length - self.trigger + 1, np.arange(len(hashed), dtype=np.int32)
-        covered = 1
+        # The upper half of a hash decides, and the place in the lower half settles ties.
+        packed = (hashed & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashed), dtype=np.uint64)
+        covered, width = 1, self.length - self.trigger + 1
         while covered < width:
             step = min(covered, width - covered)
-            right = hashed[step:] < hashed[:-step]
-            hashed, at = np.where(right, hashed[step:], hashed[:-step]), np.where(right, at[step:], at[:-step])
+            packed = np.minimum(packed[:-step], packed[step:])
             covered += step
-        return at
+        return (packed & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+    def within(self, ends: np.ndarray, first: int, size: int) -> np.ndarray:
+        """Which of the ``size`` windows from ``first`` on lie in one text: those before its last bytes."""
+        near = np.arange(*np.searchsorted(ends, [first + 1, first + size + self.length]))
+        start, stop = np.maximum(ends[near] - self.length + 1, ends[near - 1]), ends[near]
+        crossing = np.zeros(size + 1, np.int32)
+        np.add.at(crossing, np.clip(start - first, 0, size), 1)
+        np.add.at(crossing, np.clip(stop - first, 0, size), -1)
+        return np.cumsum(crossing[:-1]) == 0
 
     def phrases(self, data: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Text number, first window, number of windows, trigger and phrase hash of every phrase.
@@ -85,17 +94,17 @@ class Parser:
         for first in range(0, len(data) - self.length + 1, self.segment):
             part = data[first : first + self.segment + self.length - 1]
             one, two = (h.over(part) for h in self.hashes)
-            start = np.arange(len(part) - self.trigger + 1)
-            triggers = _mixed(self.hashes[0].of(one, start, start + self.trigger))
+            size = len(part) - self.trigger + 1
+            triggers = _mixed((one[self.trigger :] - one[:size]) * self.hashes[0].power[:size])
             at = self.lowest(triggers)
-            text = np.searchsorted(ends, np.arange(first, first + len(at)), side="right") - 1
-            inside = np.flatnonzero(np.arange(first, first + len(at)) + self.length <= ends[text + 1])
+            inside = np.flatnonzero(self.within(ends, first, len(at)))
             if len(inside):
-                new = np.r_[True, (np.diff(inside) > 1) | (np.diff(at[inside]) != 0)]
-                start, count = inside[new], np.diff(np.r_[np.flatnonzero(new), len(inside)])
+                new = np.flatnonzero(np.r_[True, (np.diff(inside) > 1) | (np.diff(at[inside]) != 0)])
+                start, count = inside[new], np.diff(np.r_[new, len(inside)])
                 stop = start + count + self.length - 1
                 whole = _mixed(self.hashes[0].of(one, start, stop)) + self.hashes[1].of(two, start, stop)
-                yield text[start], first + start - ends[text[start]], count, triggers[at[start]], _mixed(whole)
+                text = np.searchsorted(ends, first + start, side="right") - 1
+                yield text, first + start - ends[text], count, triggers[at[start]], _mixed(whole)
 
 
 def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -169,16 +178,28 @@ def _with_bytes(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("doc", "text", "phrases").mapInArrow(cut, "doc long, first long, windows int, trigger long, state int, bytes binary")
 
 
-def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
-    """The place of every suffix in sorted order, by its first ``length`` bytes; equal ones share it."""
+def suffix_ranks(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Numbers that order the suffixes at ``starts`` by their first ``length`` bytes; equal ones get the same.
+
+    Ranks of short stretches are packed side by side into ranks of longer ones.
+    """
     ranks, known = data.astype(np.uint64), 1
     while known < length:
-        step = min(known, length - known)
-        # The second half starts where the first ends, or overlaps it to end at ``length``.
-        pair = ranks[:-step] * (ranks.max() + np.uint64(1)) + ranks[step:]
-        known += step
-        ranks = pair if known <= 4 else np.unique(pair, return_inverse=True)[1].astype(np.uint64)
-    return ranks
+        if known > 1:
+            ranks = np.unique(ranks, return_inverse=True)[1].astype(np.uint64)
+        bits = max(1, int(ranks.max()).bit_length())
+        parts = min(64 // bits, -(-length // known))
+        reach = min(length, parts * known)
+        packed = np.zeros(len(starts) if reach == length else len(data) - reach + 1, np.uint64)
+        for part in range(parts):
+            offset = min(part * known, reach - known)  # the last part may overlap the one before, to end at ``reach``
+            packed = (packed << np.uint64(bits)) | (
+                ranks[starts + offset] if reach == length else ranks[offset : offset + len(packed)]
+            )
+        if reach == length:
+            return packed
+        ranks, known = packed, reach
+    return ranks[starts]
 
 
 def _compared(unsure: DataFrame, length: int) -> DataFrame:
@@ -190,12 +211,12 @@ def _compared(unsure: DataFrame, length: int) -> DataFrame:
             count = np.diff(ends) - length + 1
             row = np.repeat(np.arange(len(count)), count)
             inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            ranks = suffix_ranks(data, length)[ends[row] + inside]
+            ranks = suffix_ranks(data, ends[row] + inside, length)
             doc, first = values(table["doc"])[row], values(table["first"])[row] + inside
-            order = np.lexsort((doc, ranks))
+            order = np.argsort(ranks)
             new = np.flatnonzero(np.r_[True, np.diff(ranks[order]) != 0])
             earliest = np.empty_like(doc)
-            earliest[order] = np.repeat(doc[order][new], np.diff(np.r_[new, len(order)]))
+            earliest[order] = np.repeat(np.minimum.reduceat(doc[order], new), np.diff(np.r_[new, len(order)]))
             hit = np.flatnonzero(earliest < doc)
             if len(hit):
                 new = np.r_[True, (np.diff(row[hit]) != 0) | (np.diff(inside[hit]) != 1)]
