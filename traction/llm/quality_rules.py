@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traction.llm import ngram_model
 from traction.llm.pretokens import slices
-from traction.operators.common import cut_lineage
+from traction.operators.common import stored
 
 BLANKS = " \t\n\x0b\x0c\r"
 REPEAT_WORDS, LEAST_WORDS, MOST_REPEATED = 8, 20, 30
 BELOW, ABOVE = 3.0, 3.0  # spreads from the quartiles to the ends of a band
+BLOCK = 8_000_000  # characters scored with one part of the model
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -54,29 +56,53 @@ def counts_of(text: str | None) -> tuple[int, int, int, int, int]:
     )
 
 
-def measure(docs: DataFrame, model: ngram_model.Model) -> DataFrame:
-    """``doc_id``, ``lang``, the ``COUNTS``, ``n_chars`` and ``log_perplexity`` per character of every row."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def in_blocks(docs: DataFrame, most: int = BLOCK) -> DataFrame:
+    """``doc_id``, ``lang``, ``text``, the ``COUNTS`` and ``block`` of every row, stored.
 
-    def measured(batches):
-        model = shared.value
+    A block has about ``most`` characters, or one longer text. Its rows come from few
+    tasks, as neighbours share most of their character sequences.
+    """
+
+    def counted(batches):
+        run, size = TaskContext.get().partitionId() << 32, 0
         for batch in slices(batches):
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            sizes, means = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-            if model.levels:
-                keys, ends = ngram_model.grams(texts, batch["lang"].to_pylist(), model.folded)
-                sizes = np.diff(ends, prepend=0)
-                means = -model.text_sums(keys, ends) / np.maximum(sizes, 1)
+            texts = batch["text"].to_pylist()
+            ends = size + np.cumsum([len(t or "") for t in texts])
+            size = int(ends[-1])
             counts = [pa.array(c, pa.int64()) for c in zip(*map(counts_of, texts), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["lang"], *counts, pa.array(sizes), pa.array(means)],
-                ["doc_id", "lang", *COUNTS, "n_chars", "log_perplexity"],
-            )
+            yield pa.RecordBatch.from_arrays([*batch.columns, *counts, pa.array(run + ends // most)], [*batch.schema.names, *COUNTS, "run"])
 
-    schema = docs.select("doc_id", "lang").schema
-    for name in (*COUNTS, "n_chars"):
+    rows = docs.select("doc_id", "lang", "text")
+    schema = docs.select("doc_id", "lang", "text").schema
+    for name in (*COUNTS, "run"):
         schema = schema.add(name, "long")
-    return docs.select("doc_id", "lang", "text").mapInArrow(measured, schema.add("log_perplexity", "double"))
+    rows = stored(rows.mapInArrow(counted, schema), "documents-in-runs")
+    blocks = 1 + (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // most
+    return rows.withColumn("block", F.pmod(F.xxhash64("run"), F.lit(blocks))).drop("run")
+
+
+def measure(docs: DataFrame, most: int = BLOCK) -> DataFrame:
+    """``doc_id``, ``lang``, the ``COUNTS``, ``n_chars`` and ``log_perplexity`` per character of every row.
+
+    The values do not depend on ``most``, the characters in a block.
+    """
+    texts = in_blocks(docs, most)
+    grams = stored(ngram_model.count_grams(texts), "ngrams-of-blocks")
+    model, usual = ngram_model.fit(grams)
+
+    def measured(rows: pa.Table, entries: pa.Table) -> pa.Table:
+        part = ngram_model.part_of(entries, usual)
+        sizes, sums = np.zeros(rows.num_rows, np.int64), np.zeros(rows.num_rows)
+        texts = [t or "" for t in rows["text"].to_pylist()]
+        for owners, keys, ends in ngram_model.grams(texts, rows["lang"].to_pylist()):
+            np.add.at(sizes, owners, np.diff(ends, prepend=0))
+            np.add.at(sums, owners, part.text_sums(keys, ends))
+        found = rows.select(["doc_id", "lang", *COUNTS]).append_column("n_chars", pa.array(sizes))
+        return found.append_column("log_perplexity", pa.array(-sums / np.maximum(sizes, 1)))
+
+    schema = texts.select("doc_id", "lang", *COUNTS).schema.add("n_chars", "long").add("log_perplexity", "double")
+    parts = ngram_model.parts_for_blocks(model, grams)
+    return texts.groupBy("block").cogroup(parts.groupBy("block")).applyInArrow(measured, schema)
 
 
 def judge(docs: DataFrame, below: float = BELOW, above: float = ABOVE) -> DataFrame:
@@ -87,7 +113,7 @@ def judge(docs: DataFrame, below: float = BELOW, above: float = ABOVE) -> DataFr
     the language's lower quartile and ``above`` spreads over the upper one. Reads ``doc_id``, ``text`` and ``lang``; one row per row
     of ``docs``. Null texts have no words, and null languages form one of their own.
     """
-    measured = cut_lineage(measure(docs, ngram_model.fit(docs)))
+    measured = stored(measure(docs), "perplexities")
     base_failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     judged = measured.withColumn("base_failed", base_failed)
     quartiles = judged.where("NOT base_failed").groupBy(F.col("lang").alias("_lang")).agg(
