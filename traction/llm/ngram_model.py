@@ -88,23 +88,35 @@ def _joined(owners: list[int], parts: list[np.ndarray], langs: list[str | None])
     return np.array(owners), keys[predicted], np.cumsum(sizes - ORDER + 1)
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
+def to_frame(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def from_frame(frame: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(frame.as_buffer()).read_next_batch()
+
+
+def count_grams(frames: DataFrame) -> DataFrame:
     """``block``, ``gram`` and ``n``: how often each block of texts has each n-gram of the highest order.
 
+    ``frames`` has Arrow batches with ``text`` and ``lang``, and the ``block`` of each.
     Symbols count as what stands before a character, not as characters to predict.
     """
 
     def counted(batches):
-        for batch in batches:
-            blocks = batch["block"].to_numpy()
-            for block in np.unique(blocks):
-                rows = batch.filter(pa.array(blocks == block))
-                for _, keys, _ in grams(rows["text"].to_pylist(), rows["lang"].to_pylist()):
+        for rows in batches:
+            for block, frame in zip(rows["block"].to_pylist(), rows["frame"], strict=True):
+                batch = from_frame(frame)
+                texts = [t or "" for t in batch["text"].to_pylist()]
+                for _, keys, _ in grams(texts, batch["lang"].to_pylist(), 4 * PIECE):
                     found, times = np.unique(keys[last_code(keys) != OUTSIDE], return_counts=True)
                     same = pa.array(np.full(len(found), block))
                     yield pa.RecordBatch.from_arrays([same, pa.array(found), pa.array(times)], ["block", "gram", "n"])
 
-    found = texts.where("text <> ''").select("block", "text", "lang").mapInArrow(counted, "block long, gram long, n long")
+    found = frames.select("block", "frame").mapInArrow(counted, "block long, gram long, n long")
     return found.groupBy("block", "gram").agg(F.sum("n").alias("n"))
 
 

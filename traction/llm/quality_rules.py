@@ -10,18 +10,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traction.llm import ngram_model
-from traction.llm.pretokens import slices
 from traction.operators.common import stored
 
 BLANKS = " \t\n\x0b\x0c\r"
 REPEAT_WORDS, LEAST_WORDS, MOST_REPEATED = 8, 20, 30
 BELOW, ABOVE = 3.0, 3.0  # spreads from the quartiles to the ends of a band
-BLOCK = 8_000_000  # characters scored with one part of the model
+BLOCK = 16_000_000  # characters scored with one part of the model
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -57,28 +57,30 @@ def counts_of(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def in_blocks(docs: DataFrame, most: int = BLOCK) -> DataFrame:
-    """``doc_id``, ``lang``, ``text``, the ``COUNTS`` and ``block`` of every row, stored.
+    """All rows in compressed Arrow frames (column ``frame``), and the ``block`` of each frame, stored.
 
-    A block has about ``most`` characters, or one longer text. Its rows come from few
-    tasks, as neighbours share most of their character sequences.
+    A frame has about a quarter of ``most`` characters at most, or one longer text, and a
+    block has about ``most``. Frames keep both the files and the shuffle of texts small.
     """
 
-    def counted(batches):
-        run, size = TaskContext.get().partitionId() << 32, 0
-        for batch in slices(batches):
-            texts = batch["text"].to_pylist()
-            ends = size + np.cumsum([len(t or "") for t in texts])
-            size = int(ends[-1])
-            counts = [pa.array(c, pa.int64()) for c in zip(*map(counts_of, texts), strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *counts, pa.array(run + ends // most)], [*batch.schema.names, *COUNTS, "run"])
-
-    rows = docs.select("doc_id", "lang", "text")
-    schema = docs.select("doc_id", "lang", "text").schema
-    for name in (*COUNTS, "run"):
-        schema = schema.add(name, "long")
-    rows = stored(rows.mapInArrow(counted, schema), "documents-in-runs")
-    blocks = 1 + (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // most
-    return rows.withColumn("block", F.pmod(F.xxhash64("run"), F.lit(blocks))).drop("run")
+    def framed(batches):
+        number = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            lengths = pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+            ends = np.cumsum(lengths, dtype=np.int64)
+            starts = np.flatnonzero(np.diff(ends // max(1, most // 4), prepend=-1))
+            for start, stop in zip(starts, [*starts[1:], batch.num_rows], strict=True):
+                size = int(lengths[start:stop].sum())
+                frame = ngram_model.to_frame(batch.slice(start, stop - start))
+                yield pa.RecordBatch.from_pydict({"number": [number], "n_chars": [size], "frame": [frame]})
+                number += 1
+
+    frames = docs.select("doc_id", "lang", "text").mapInArrow(framed, "number long, n_chars long, frame binary")
+    frames = stored(frames, "framed-documents")
+    blocks = 1 + (frames.agg(F.sum("n_chars")).first()[0] or 0) // most
+    return frames.select("frame", F.pmod(F.xxhash64("number"), F.lit(blocks)).alias("block"))
 
 
 def measure(docs: DataFrame, most: int = BLOCK) -> DataFrame:
@@ -86,23 +88,30 @@ def measure(docs: DataFrame, most: int = BLOCK) -> DataFrame:
 
     The values do not depend on ``most``, the characters in a block.
     """
-    texts = in_blocks(docs, most)
-    grams = stored(ngram_model.count_grams(texts), "ngrams-of-blocks")
+    frames = in_blocks(docs, most)
+    grams = stored(ngram_model.count_grams(frames), "ngrams-of-blocks")
     model, usual = ngram_model.fit(grams)
+    schema = docs.select("doc_id", "lang").schema
+    for name in (*COUNTS, "n_chars"):
+        schema = schema.add(name, "long")
+    schema = schema.add("log_perplexity", "double")
 
     def measured(rows: pa.Table, entries: pa.Table) -> pa.Table:
-        part = ngram_model.part_of(entries, usual)
-        sizes, sums = np.zeros(rows.num_rows, np.int64), np.zeros(rows.num_rows)
-        texts = [t or "" for t in rows["text"].to_pylist()]
-        for owners, keys, ends in ngram_model.grams(texts, rows["lang"].to_pylist()):
-            np.add.at(sizes, owners, np.diff(ends, prepend=0))
-            np.add.at(sums, owners, part.text_sums(keys, ends))
-        found = rows.select(["doc_id", "lang", *COUNTS]).append_column("n_chars", pa.array(sizes))
-        return found.append_column("log_perplexity", pa.array(-sums / np.maximum(sizes, 1)))
-
-    schema = texts.select("doc_id", "lang", *COUNTS).schema.add("n_chars", "long").add("log_perplexity", "double")
+        part, found = ngram_model.part_of(entries, usual), []
+        for frame in rows["frame"]:
+            batch = ngram_model.from_frame(frame)
+            texts = [t or "" for t in batch["text"].to_pylist()]
+            sizes, sums = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+            for owners, keys, ends in ngram_model.grams(texts, batch["lang"].to_pylist()):
+                np.add.at(sizes, owners, np.diff(ends, prepend=0))
+                np.add.at(sums, owners, part.text_sums(keys, ends))
+            counts = [pa.array(c, pa.int64()) for c in zip(*map(counts_of, texts), strict=True)]
+            columns = [batch["doc_id"], batch["lang"], *counts, pa.array(sizes), pa.array(-sums / np.maximum(sizes, 1))]
+            found.append(pa.RecordBatch.from_arrays(columns, schema.names))
+        return pa.Table.from_batches(found)
+
     parts = ngram_model.parts_for_blocks(model, grams)
-    return texts.groupBy("block").cogroup(parts.groupBy("block")).applyInArrow(measured, schema)
+    return frames.groupBy("block").cogroup(parts.groupBy("block")).applyInArrow(measured, schema)
 
 
 def judge(docs: DataFrame, below: float = BELOW, above: float = ABOVE) -> DataFrame:
