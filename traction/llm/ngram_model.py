@@ -251,20 +251,27 @@ def fit(counts: DataFrame) -> tuple[DataFrame, dict[int, float]]:
 
 
 def parts_for_blocks(model: DataFrame, counts: DataFrame) -> DataFrame:
-    """``block``, ``length`` and ``entries``: for each block all n-grams, in any language, that continue its sequences."""
+    """For each ``block`` all n-grams, in any language, that continue its sequences.
+
+    Columns: ``length`` and the arrays ``grams``, ``logs`` and ``left``. Sorted arrays of
+    plain numbers take a fraction of the bytes that rows or structures would.
+    """
     contexts = F.array(*(_context(length) for length in range(1, ORDER + 1)))
     wanted = counts.select("block", F.explode(contexts).alias("context")).distinct()
     context = F.element_at(contexts, F.col("length"))
-    known = model.groupBy(context.alias("context"), "length").agg(F.collect_list(F.struct("gram", "log", "left")).alias("entries"))
-    return join_skewed(wanted, known, "context", "block").select("block", "length", "entries")
+    entry = F.struct("gram", F.col("log").cast("float").alias("log"), F.col("left").cast("float").alias("left"))
+    known = model.groupBy(context.alias("context"), "length").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    arrays = [F.col(f"entries.{field}").alias(name) for field, name in (("gram", "grams"), ("log", "logs"), ("left", "left"))]
+    known = known.select("context", "length", *arrays)
+    return join_skewed(wanted, known, "context", "block").select("block", "length", "grams", "logs", "left")
 
 
 def part_of(rows: pa.Table, usual: dict[int, float]) -> Part:
     """The sorted arrays of one block, from its rows of ``parts_for_blocks``."""
     lengths, levels = rows["length"].to_numpy(), []
     for length in range(1, ORDER + 1):
-        chosen = rows["entries"].filter(pa.array(lengths == length)).combine_chunks()
-        found, logs, left = (column.to_numpy() for column in chosen.flatten().flatten())
+        chosen = rows.filter(pa.array(lengths == length))
+        found, logs, left = (chosen[name].combine_chunks().flatten().to_numpy() for name in ("grams", "logs", "left"))
         order = np.argsort(found)
         found, logs, left = found[order], logs[order], left[order]
         contexts, first = np.unique(without_last(found), return_index=True)
