@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from traction.functions.text import handle_tokens
 from traction.operators.accounts import accounts_by_handle
-from traction.operators.common import cut_lineage, join_dimension, latest_by_key
+from traction.operators.common import cut_lineage, join_few, latest_by_key
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -42,7 +42,7 @@ def mention_edges(posts: DataFrame, accounts: DataFrame, authors: DataFrame | No
     named = posts.select(
         "post_id", F.col("user_id").alias("src"), F.explode(handle_tokens(F.col("text"))).alias("handle")
     ).where(F.col("src").isNotNull())
-    pairs = join_dimension(named, handles, "handle", "post_id").where(F.col("src") != F.col("dst"))
+    pairs = join_few(named, handles, "handle", "post_id").where(F.col("src") != F.col("dst"))
     return pairs.groupBy("src", "dst").agg(F.count_distinct("post_id").alias("weight"))
 
 
@@ -147,7 +147,7 @@ def influencer_mentions(
         .distinct()
     )
     named = posts.select("post_id", "user_id", F.explode(handle_tokens(F.col("text"))).alias("handle"))
-    by_leaders = join_dimension(named.join(F.broadcast(leaders), "user_id", "left_semi"), handles, "handle", "post_id")
+    by_leaders = join_few(named.join(F.broadcast(leaders), "user_id", "left_semi"), handles, "handle", "post_id")
     counts = by_leaders.groupBy("handle").agg(F.count_distinct("post_id").alias("influencer_posts"))
     return (
         items.select("uuid", "twitter", F.lower("twitter").alias("handle"))
