@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from traction.operators import common
+from traction.operators import common, names
 
 
 def _plan(df) -> str:
@@ -26,6 +26,12 @@ def test_a_repeated_dimension_is_not_broadcast_beyond_the_threshold(spark, low_t
     assert joined.count() == rows.where("key < 5000").count()
 
 
+def test_name_remainders_are_not_broadcast(spark):
+    found = names.similar_pairs(spark.createDataFrame([("silentcats",), ("silentbats",), ("goldenowls",)], "name string"))
+    assert "BroadcastHashJoin" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [("silentbats", "silentcats", 1)]
+
+
 @pytest.mark.parametrize("words", [1, common.FIELD_WORDS])
 def test_join_few_finds_every_match(spark, monkeypatch, words):
     monkeypatch.setattr(common, "FIELD_WORDS", words)

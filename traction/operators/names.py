@@ -53,13 +53,15 @@ def _long_pairs(names: DataFrame) -> DataFrame:
                 for shift in range(-EDITS, EDITS + 1)
             ]
     asked = names.select(F.col("name").alias("long"), F.explode(F.array_distinct(F.array(*places))).alias("key"))
-    return held.join(asked, "key").where("short <> long").select(F.least("short", "long").alias("name_a"), F.greatest("short", "long").alias("name_b"))
+    return held.hint("merge").join(asked, "key").where("short <> long").select(F.least("short", "long").alias("name_a"), F.greatest("short", "long").alias("name_b"))
 
 
 def similar_pairs(names: DataFrame, long: int = LONG) -> DataFrame:
     """``name_a, name_b, distance`` of all pairs of different ``name`` values within two edits."""
     listed = names.where(F.length("name") < long + EDITS).select("name", F.explode(_remainders(F.col("name"))).alias("key"))
-    short = listed.select(F.col("name").alias("name_a"), "key").join(listed.select(F.col("name").alias("name_b"), "key"), "key")
+    # A name has hundreds of remainders, which Spark's estimates miss: never broadcast them.
+    one, other = (listed.select(F.col("name").alias(f"name_{side}"), "key") for side in "ab")
+    short = one.hint("merge").join(other, "key")
     pairs = short.where("name_a < name_b").select("name_a", "name_b").union(_long_pairs(names.where(F.length("name") >= long)))
     return pairs.distinct().withColumn("distance", F.levenshtein("name_a", "name_b", EDITS)).where("distance > 0")
 
