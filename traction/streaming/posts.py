@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traction.functions.text import handle_tokens
-from traction.operators.common import join_dimension
+from traction.operators.common import join_few
 from traction.operators.sentiment import Lexicon, score_texts
 from traction.schemas import POSTS
 from traction.session import keep_stream_state_on_disk
@@ -51,7 +51,7 @@ def stream_mention_pairs(
     keep_stream_state_on_disk(posts.sparkSession)
     pairs = posts.select("post_id", F.explode(handle_tokens(F.col("text"))).alias("handle"))
     named = (
-        join_dimension(pairs, item_handles_table(items), "handle", "post_id")
+        join_few(pairs, item_handles_table(items), "handle", "post_id")
         .dropDuplicates(["handle", "post_id"])
         .select("handle", "post_id")
     )
