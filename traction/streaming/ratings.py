@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traction.functions.text import handle_tokens
-from traction.operators.common import join_dimension
+from traction.operators.common import join_dimension, join_few
 from traction.operators.posts import latest_posts_from, with_creation_time
 from traction.operators.scoring import AS_OF, features_from_terms, mention_terms, rating_from_features
 from traction.operators.sentiment import Lexicon, score_texts
@@ -36,7 +36,7 @@ def current_ratings(scored: DataFrame, items: DataFrame, profiles: DataFrame, as
         F.explode(handle_tokens(F.col("text"))).alias("handle"),
     )
     keyed = items.select("*", F.lower("twitter").alias("handle"))
-    named = join_dimension(posts, keyed.select("handle").where("handle IS NOT NULL").distinct(), "handle", "post_id")
+    named = join_few(posts, keyed.select("handle").where("handle IS NOT NULL").distinct(), "handle", "post_id")
     by_handle = mention_terms(named.withColumnRenamed("handle", "uuid"), as_of).withColumnRenamed("uuid", "handle")
     by_item = join_dimension(keyed.select("uuid", "handle"), by_handle, "handle", "uuid").drop("handle")
     return features_from_terms(items, profiles, by_item).select(
