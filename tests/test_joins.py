@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from traction.operators import common, names
+from traction.operators import common, names, posts
+from traction.operators.sentiment import Lexicon
 
 
 def _plan(df) -> str:
@@ -39,3 +40,15 @@ def test_join_few_finds_every_match(spark, monkeypatch, words):
     dimension = spark.createDataFrame([(f"w{k}",) for k in range(0, 600, 5)] + [(None,)], "word string")
     found = common.join_few(rows, dimension, "word", "n")
     assert sorted(r.n for r in found.collect()) == [k for k in range(3000) if k % 300 % 5 == 0]
+
+
+def test_posts_are_scored_before_they_meet_the_items(spark):
+    landed = spark.createDataFrame(
+        [(1, 7, "good @cats"), (2, 7, "bad good bad bad"), (3, 8, "good")], "post_id long, user_id long, text string"
+    ).withColumns({"created_ts": F.lit(None).cast("timestamp"), "created_date": F.lit(None).cast("date")})
+    accounts = spark.createDataFrame([("a", "7", "cats"), ("b", "7", "Cats")], "uuid string, twitter_user_id string, twitter string")
+    lexicon = Lexicon(("good",), ("bad",))
+    timeline = posts.enrich_timelines(accounts, landed, lexicon=lexicon)
+    assert sorted((r.uuid, r.post_id, r.sentiment) for r in timeline.collect()) == [("a", 1, 1.0), ("a", 2, -0.5), ("b", 1, 1.0), ("b", 2, -0.5)]
+    found = posts.search_mentions(accounts, landed, lexicon=lexicon)
+    assert sorted((r.uuid, r.post_id, r.sentiment) for r in found.collect()) == [("a", 1, 1.0), ("b", 1, 1.0)]
