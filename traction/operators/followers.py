@@ -40,7 +40,8 @@ def shared_audience(items: DataFrame, accounts: DataFrame, followers: DataFrame,
     accounts that similar also share one of their rarer followers: all but the
     ``least_percent`` of each account's followers who follow the most projects. Only
     these name candidates, so someone who follows every project pairs up nothing.
-    Candidates are then counted exactly.
+    Candidates that can still be similar, if all their other followers are common too,
+    are then counted exactly.
     """
     owned = lookup_handles(items, accounts).where("matched").select(F.col("id").alias("account_id")).distinct()
     audience = current_followers(followers).where("account_id <> follower_id").join(owned, "account_id", "left_semi")
@@ -49,17 +50,22 @@ def shared_audience(items: DataFrame, accounts: DataFrame, followers: DataFrame,
     audience = join_dimension(join_dimension(audience, sizes, "account_id", "follower_id"), follows, "follower_id", "account_id")
     audience = stored(audience.select("account_id", "follower_id", "size", "follows"), "audience")
 
-    # Per account, the number of projects that its last rare follower follows.
+    # Per account, the number of projects that its last rare follower follows, and its followers beyond.
     steps = audience.groupBy("account_id", "size", "follows").agg(F.count("*").alias("n"))
     rarer = F.sum("n").over(Window.partitionBy("account_id").orderBy("follows")) - F.col("n")
     needed = F.col("size") - F.ceil(F.col("size") * least_percent / 100) + 1
-    limits = steps.withColumn("rarer", rarer).where(F.col("rarer") < needed).groupBy("account_id").agg(F.max("follows").alias("limit"))
+    limits = steps.withColumn("rarer", rarer).where(F.col("rarer") < needed).groupBy("account_id").agg(
+        F.max("follows").alias("limit"), F.min(F.col("size") - F.col("rarer") - F.col("n")).alias("rest")
+    )
     rare = join_dimension(audience, limits, "account_id", "follower_id").where("follows <= limit")
 
-    one = rare.select("follower_id", F.struct("size", "account_id").alias("small"))
-    other = rare.select("follower_id", F.struct("size", "account_id").alias("large"))
+    one = rare.select("follower_id", F.struct("size", "account_id", "rest").alias("small"))
+    other = rare.select("follower_id", F.struct("size", "account_id", "rest").alias("large"))
     alike = one.join(other, "follower_id").where((F.col("small") < F.col("large")) & (F.col("small.size") * 100 >= F.col("large.size") * least_percent))
-    candidates = alike.select("small", "large").distinct()
+    most = F.count("*") + F.greatest("small.rest", "large.rest")
+    possible = alike.groupBy("small", "large").agg(most.alias("most"))
+    least = (F.col("small.size") + F.col("large.size") - F.col("most")) * least_percent
+    candidates = possible.where(F.col("most") * 100 >= least).select("small", "large")
     # The smaller audience of a pair is looked up in the larger one.
     listed = candidates.withColumn("account_id", F.col("small.account_id")).join(audience.select("account_id", "follower_id"), "account_id")
     common = listed.withColumn("account_id", F.col("large.account_id")).join(
