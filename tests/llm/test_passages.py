@@ -6,6 +6,7 @@ import os
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from traction.llm import passages, queries
 
@@ -58,6 +59,21 @@ def test_shared_passages_of_all_lengths(spark, monkeypatch, most_phrases, segmen
     assert found == plain(rows, 20)
 
 
+def test_only_triggers_with_very_many_phrases_are_crowded(spark, monkeypatch):
+    """However many tasks the phrases of a trigger lie in, their number decides."""
+    df = spark.createDataFrame([(i, (t or "").encode()) for i, t in made_up()], "doc long, text binary")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for most in (1_000, 2):
+            monkeypatch.setattr(passages, "MOST_PHRASES", most)
+            rows = passages.judged(passages.parse(df, 20)).where(f"state <> {passages.COVERED}")
+            found = rows.groupBy("trigger").agg(F.count("*").alias("n"), F.collect_set("state").alias("states")).collect()
+            assert len(found) > 20
+            assert all(r.states == [passages.CROWDED if r.n > most else passages.UNSURE] for r in found)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_rows_without_id_and_empty_table(spark):
     text = "a passage that is long enough to be found again, whatever comes behind it"
     df = spark.createDataFrame([(None, text), (1, text), (1, text), (2, text), (3, None)], "doc_id int, text string")

@@ -34,7 +34,7 @@ LENGTH, TRIGGER = 50, 16
 SEGMENT = 1 << 17  # windows hashed at once
 MOST_PHRASES = 50_000  # of one trigger, about 4 MB, to be sorted in one task
 SLICE_BYTES = 1 << 20
-COVERED, UNSURE, CROWDED = 0, 1, 2
+COVERED, UNSURE, CROWDED, AT_EDGE = 0, 1, 2, 3
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -134,7 +134,7 @@ def judged(phrases: DataFrame) -> DataFrame:
 
     COVERED: an earlier document has the phrase. UNSURE: it is the first, but other
     documents have the trigger. CROWDED: so it is, but the trigger has very many
-    phrases, or more of them than this task can see.
+    phrases.
     """
     order = ["trigger", "phrase", "doc", "first"]
 
@@ -148,15 +148,22 @@ def judged(phrases: DataFrame) -> DataFrame:
         covered = doc > np.repeat(doc[start], np.diff(np.r_[start, len(doc)]))
         group = np.flatnonzero(new_trigger)
         shared = np.minimum.reduceat(doc, group) < np.maximum.reduceat(doc, group)
-        crowded = np.add.reduceat(~covered, group) > MOST_PHRASES
-        crowded[[0, -1]] = True  # the neighbouring tasks may have more of these
-        shared, crowded = (np.repeat(x, np.diff(np.r_[group, len(doc)])) for x in (shared | crowded, crowded))
-        state = np.where(covered, COVERED, np.where(crowded, CROWDED, UNSURE)).astype(np.int32)
+        open_state = np.where(np.add.reduceat(~covered, group) > MOST_PHRASES, CROWDED, UNSURE)
+        open_state[[0, -1]] = AT_EDGE  # the neighbouring tasks may have more of these
+        shared |= open_state == AT_EDGE
+        shared, open_state = (np.repeat(x, np.diff(np.r_[group, len(doc)])) for x in (shared, open_state))
+        state = np.where(covered, COVERED, open_state).astype(np.int32)
         found = table.append_column("state", pa.array(state)).filter(pa.array(shared))
         yield from found.select(["doc", "first", "windows", "trigger", "state"]).to_batches()
 
     ordered = phrases.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.mapInArrow(judge, "doc long, first long, windows int, trigger long, state int")
+    found = stored(ordered.mapInArrow(judge, "doc long, first long, windows int, trigger long, state int"), "phrases")
+    # A task has two triggers at its edges, so this list is short.
+    at_edge = found.where(F.col("state") == AT_EDGE).groupBy("trigger").agg(
+        F.when(F.count("*") > MOST_PHRASES, CROWDED).otherwise(UNSURE).alias("settled")
+    )
+    state = F.when(F.col("state") == AT_EDGE, F.col("settled")).otherwise(F.col("state"))
+    return found.join(F.broadcast(at_edge), "trigger", "left").select("doc", "first", "windows", "trigger", state.alias("state"))
 
 
 def _with_bytes(docs: DataFrame, length: int) -> DataFrame:
@@ -269,7 +276,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("binary").alias("text")
     )
-    found = stored(judged(parse(texts, length)), "phrases")
+    found = judged(parse(texts, length))
     size = F.col("windows") + (length - 1)
     open_ones = found.where(F.col("state") != COVERED).groupBy("doc").agg(
         F.collect_list(F.struct("first", "windows", "trigger", "state")).alias("phrases")
