@@ -1,5 +1,7 @@
 """Joins whose sizes Spark cannot see for itself. All rows are made up for the tests."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +54,13 @@ def test_posts_are_scored_before_they_meet_the_items(spark):
     assert sorted((r.uuid, r.post_id, r.sentiment) for r in timeline.collect()) == [("a", 1, 1.0), ("a", 2, -0.5), ("b", 1, 1.0), ("b", 2, -0.5)]
     found = posts.search_mentions(accounts, landed, lexicon=lexicon)
     assert sorted((r.uuid, r.post_id, r.sentiment) for r in found.collect()) == [("a", 1, 1.0), ("b", 1, 1.0)]
+
+
+def test_latest_row_carries_each_column_once(spark):
+    """The greatest row wins, NULL lowest, and its text is not copied for the comparison."""
+    rows = [(1, 5, "b", "x"), (1, 5, "c", None), (1, None, "z", "y"), (2, None, None, "w"), (2, None, "a", "v")]
+    df = spark.createDataFrame(rows, "id int, at int, text string, lang string")
+    found = common.latest_by_key(df, ["id"], ["at", "text"])
+    assert sorted(map(tuple, found.collect())) == [(1, 5, "c", None), (2, None, "a", "v")]
+    combined = re.search(r"functions=\[partial_.*", _plan(found)).group()
+    assert len(re.findall(r"\btext#", combined)) == 1
