@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traction.llm import ngram_model
-from traction.operators.common import stored
+from traction.operators.common import stored, stored_by
 
 BLANKS = " \t\n\x0b\x0c\r"
 REPEAT_WORDS, LEAST_WORDS, MOST_REPEATED = 8, 20, 30
 BELOW, ABOVE = 3.0, 3.0  # spreads from the quartiles to the ends of a band
 BLOCK = 16_000_000  # characters scored with one part of the model
+BUCKETS = 4  # buckets for each block, so that few blocks share one
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -57,14 +58,17 @@ def counts_of(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def in_blocks(docs: DataFrame, most: int = BLOCK) -> DataFrame:
-    """All rows in compressed Arrow frames (column ``frame``), and the ``block`` of each frame, stored.
+    """All rows in compressed Arrow frames (column ``frame``), and the ``block`` of each frame, stored by block.
 
     A frame has about a quarter of ``most`` characters at most, or one longer text, and a
-    block has about ``most``. Frames keep both the files and the shuffle of texts small.
+    block has about ``most``. The table is bucketed by block, so the texts of a block are
+    read where they are scored: they are on disk once and never shuffled.
     """
+    blocks = 1 + (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // most
+    stride = round(0.618 * blocks)  # sends the runs of one task, and those of its neighbours, to different blocks
 
     def framed(batches):
-        number = TaskContext.get().partitionId() << 32
+        partition, before = TaskContext.get().partitionId(), 0
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -72,15 +76,13 @@ def in_blocks(docs: DataFrame, most: int = BLOCK) -> DataFrame:
             ends = np.cumsum(lengths, dtype=np.int64)
             starts = np.flatnonzero(np.diff(ends // max(1, most // 4), prepend=-1))
             for start, stop in zip(starts, [*starts[1:], batch.num_rows], strict=True):
-                size = int(lengths[start:stop].sum())
+                block = (partition + before // most * stride) % blocks
+                before += int(lengths[start:stop].sum())
                 frame = ngram_model.to_frame(batch.slice(start, stop - start))
-                yield pa.RecordBatch.from_pydict({"number": [number], "n_chars": [size], "frame": [frame]})
-                number += 1
+                yield pa.RecordBatch.from_pydict({"block": [block], "frame": [frame]})
 
-    frames = docs.select("doc_id", "lang", "text").mapInArrow(framed, "number long, n_chars long, frame binary")
-    frames = stored(frames, "framed-documents")
-    blocks = 1 + (frames.agg(F.sum("n_chars")).first()[0] or 0) // most
-    return frames.select("frame", F.pmod(F.xxhash64("number"), F.lit(blocks)).alias("block"))
+    frames = docs.select("doc_id", "lang", "text").mapInArrow(framed, "block long, frame binary")
+    return stored_by(frames, "block", BUCKETS * blocks, "framed-documents")
 
 
 def measure(docs: DataFrame, most: int = BLOCK) -> DataFrame:
