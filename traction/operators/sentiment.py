@@ -11,8 +11,8 @@ of consecutive tokens; matches may overlap, so in ``not bad`` both the phrase
 and ``bad`` count. Repeated ``(entry, polarity)`` pairs count once; a word
 listed with both polarities counts on both sides.
 
-The lexicon becomes one lookahead regular expression per polarity and phrase
-length, whose matches are the occurrences. Scoring is then an expression over a
+A text is split into tokens once, and the tokens are looked up among the
+phrases. Scoring is then an expression over a
 single row: no join and no shuffle, alike for tables and streams and for lexicons
 of any size.
 """
@@ -54,69 +54,27 @@ def load_lexicon(opinion_words: DataFrame) -> Lexicon:
     return Lexicon(pos, neg)
 
 
-WORD_CHARS = r"\p{L}\p{Nd}_"
-
-
-def phrase_pattern(phrases: tuple[str, ...]) -> str:
-    """A regex matching, at each token start, any of ``phrases`` (all of one token count).
-
-    Phrase words must be whole tokens (no word character before or after),
-    and any run of non-word characters separates them, exactly as the
-    tokenizer splits a text. The match is a zero-width lookahead, so
-    overlapping occurrences are all found; two distinct phrases of the same
-    token count cannot both match at one position, so the number of matches
-    is the number of occurrences.
-    """
-    return f"(?<![{WORD_CHARS}])(?=(?:{_trie_pattern(phrases)})(?![{WORD_CHARS}]))"
-
-
-def _trie_pattern(phrases: tuple[str, ...]) -> str:
-    """An alternation of ``phrases`` factored by common prefixes (a character trie).
-
-    At a position that starts no phrase the regex engine fails after one
-    character instead of trying every phrase in turn, so matching cost
-    barely grows with the lexicon. A space stands for any run of non-word
-    characters. Phrase characters are letters, digits, ``_`` and spaces, so
-    nothing needs escaping.
-    """
-    trie: dict = {}
-    for phrase in phrases:
-        node = trie
-        for ch in phrase:
-            node = node.setdefault(ch, {})
-        node[""] = {}
-
-    def emit(node: dict) -> str:
-        branches = []
-        for ch in sorted(node, key=lambda c: (c == "", c)):
-            if ch == "":
-                continue
-            atom = f"[^{WORD_CHARS}]+" if ch == " " else ch
-            branches.append(atom + emit(node[ch]))
-        ends_here = "" in node
-        if not branches:
-            return ""
-        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
-        return f"(?:{body})?" if ends_here else body
-
-    return emit(trie)
-
-
-def _count(lowered: Column, phrases: tuple[str, ...]) -> Column:
+def _count(tokens: Column, phrases: tuple[str, ...]) -> Column:
+    """How often any of ``phrases`` starts at one of the ``tokens``."""
     by_length: dict[int, list[str]] = {}
     for p in phrases:
         by_length.setdefault(len(p.split(" ")), []).append(p)
     total = F.lit(0).cast("bigint")
-    for n in sorted(by_length):
-        hits = F.size(F.regexp_extract_all(lowered, F.lit(phrase_pattern(tuple(by_length[n]))), 0))
-        total = total + F.coalesce(hits, F.lit(0)).cast("bigint")
+    for n, found in sorted(by_length.items()):
+        if n == 1:
+            hits = F.filter(tokens, lambda t: t.isin(found))
+        else:  # most tokens start no phrase, so few are joined to their successors
+            firsts = sorted({p.split(" ")[0] for p in found})
+            hits = F.filter(
+                tokens, lambda t, i: t.isin(firsts) & F.array_join(F.slice(tokens, i + 1, n), " ").isin(found)
+            )
+        total = total + F.coalesce(F.array_size(hits), F.lit(0)).cast("bigint")
     return total
 
 
-def opinion_counts(text: Column, lexicon: Lexicon) -> tuple[Column, Column]:
-    """``(pos_count, neg_count)`` of a text column as pure expressions (0 for NULL text)."""
-    lowered = F.lower(text)
-    return _count(lowered, lexicon.positive), _count(lowered, lexicon.negative)
+def opinion_counts(tokens: Column, lexicon: Lexicon) -> tuple[Column, Column]:
+    """``(pos_count, neg_count)`` of a column of word tokens as pure expressions (0 for NULL)."""
+    return _count(tokens, lexicon.positive), _count(tokens, lexicon.negative)
 
 
 def sentiment_from_counts(pos: Column, neg: Column) -> Column:
@@ -127,8 +85,9 @@ def sentiment_from_counts(pos: Column, neg: Column) -> Column:
 
 def score_texts(df: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFrame:
     """Add ``pos_count, neg_count, sentiment`` per row."""
-    pos, neg = opinion_counts(F.col(text_col), lexicon)
-    return df.withColumns({"pos_count": pos, "neg_count": neg}).withColumn(
+    pos, neg = opinion_counts(F.col("_tokens"), lexicon)
+    counted = df.withColumn("_tokens", word_tokens(text_col)).withColumns({"pos_count": pos, "neg_count": neg})
+    return counted.drop("_tokens").withColumn(
         "sentiment", sentiment_from_counts(F.col("pos_count"), F.col("neg_count"))
     )
 
