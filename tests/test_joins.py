@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from traction.operators import common, names, posts
-from traction.operators.sentiment import Lexicon
+from traction.operators.sentiment import Lexicon, score_texts
 
 
 def _plan(df) -> str:
@@ -64,3 +64,22 @@ def test_latest_row_carries_each_column_once(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 5, "c", None), (2, None, "a", "v")]
     combined = re.search(r"functions=\[partial_.*", _plan(found)).group()
     assert len(re.findall(r"\btext#", combined)) == 1
+
+
+def test_only_repeated_posts_are_combined(spark):
+    """Posts with one copy, a NULL key included, pass by the aggregate that compares texts."""
+    rows = [(1, 5, "b"), (1, 6, "a"), (2, 5, "c"), (None, 5, "d"), (3, 5, "e"), (3, 5, "f"), (3, None, "g"), (4, None, None)]
+    df = spark.createDataFrame(rows, "post_id long, fetched_at int, text string").withColumn("created_at", F.lit("x"))
+    found = posts.latest_posts_from(df)
+    assert {(r.post_id, r.text) for r in found.collect()} == {(1, "a"), (2, "c"), (None, "d"), (3, "f"), (4, None)}
+    assert found.count() == 5
+    single = found._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "text#" in single and not re.search(r"Aggregate.*text#", single)
+
+
+def test_a_text_is_split_once_for_scoring(spark):
+    lexicon = Lexicon(("good", "not bad", "to the moon"), ("bad", "rug pull"))
+    df = spark.createDataFrame([("Not bad, not  BAD!",), ("to the moon to the",), (None,), ("badly rug-pull",)], "text string")
+    scored = score_texts(df, lexicon)
+    assert [(r.pos_count, r.neg_count, r.sentiment) for r in scored.collect()] == [(2, 2, 0.0), (1, 0, 1.0), (0, 0, 0.0), (0, 1, -1.0)]
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
